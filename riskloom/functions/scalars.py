@@ -48,8 +48,12 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def round_half_even(c: str | Column, places: int) -> Column:
-    """Round to `places` decimals with ties to the even digit (0.125 -> 0.12)."""
-    return F.bround(col_of(c).cast("double"), places)
+    """Round to `places` decimals with ties to the even digit (0.125 -> 0.12).
+
+    Works on the binary value, as NumPy and DuckDB do: rint(x * 10^places) / 10^places.
+    """
+    scale = float(10**places)
+    return F.rint(col_of(c).cast("double") * F.lit(scale)) / F.lit(scale)
 
 
 def signed_log(c: str | Column) -> Column:

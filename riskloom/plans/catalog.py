@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import features
+from riskloom.operators import features, profiling
 from riskloom.session import use_utc
-from riskloom.sources.tables import table_path
-from riskloom.sources.transactions import load_transactions
+from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.transactions import load_transactions, read_transactions
 
 
 def transactions_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,129 @@ def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_at_snapshot(spark: SparkSession, data_dir: str, snapshot_date: str = "2024-05-15") -> DataFrame:
     """Recency, frequency and monetary value per customer at a caller's snapshot date."""
     return features.rfm(transactions_of(spark, data_dir), snapshot=features.snapshot_at(snapshot_date))
+
+
+# ---------------------------------------------------------------- exploratory profile
+
+
+def raw_transactions_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_transactions(spark, table_path(data_dir, "transactions"))
+
+
+def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of the transaction table: one row per column with its type and the table's size."""
+    return profiling.table_overview(raw_transactions_of(spark, data_dir))
+
+
+def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction columns against the data dictionary."""
+    return profiling.column_catalog(raw_transactions_of(spark, data_dir), read_table(spark, data_dir, "column_dictionary"))
+
+
+def time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest transaction time and the whole days between."""
+    return profiling.time_span(transactions_of(spark, data_dir))
+
+
+def portfolio_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, transactions, activity per customer, fraud, debits and credits."""
+    return profiling.portfolio_facts(transactions_of(spark, data_dir))
+
+
+def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of Amount and Value."""
+    return profiling.describe(transactions_of(spark, data_dir))
+
+
+def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of Amount and Value with sketch quartiles."""
+    return profiling.approx_describe(transactions_of(spark, data_dir))
+
+
+def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skewness of Amount and Value with a shape label."""
+    return profiling.skew_profile(transactions_of(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixty-bin histograms of amount, positive amount, its logarithm and value."""
+    return profiling.amount_histogram(transactions_of(spark, data_dir))
+
+
+def customer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty-bin histograms of transactions and spend per customer, with medians."""
+    return profiling.customer_histogram(transactions_of(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each value of the four categorical columns."""
+    return profiling.value_counts(transactions_of(spark, data_dir))
+
+
+def cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct values of each text column."""
+    return profiling.cardinality(raw_transactions_of(spark, data_dir))
+
+
+def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of each text column."""
+    return profiling.approx_cardinality(raw_transactions_of(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns."""
+    return profiling.correlation_matrix(transactions_of(spark, data_dir))
+
+
+def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric column's correlation with the fraud flag."""
+    return profiling.target_correlation(transactions_of(spark, data_dir))
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-value count and share per column."""
+    return profiling.missing_values(raw_transactions_of(spark, data_dir))
+
+
+def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile fences and outliers of Amount and Value."""
+    return profiling.iqr_outliers(transactions_of(spark, data_dir))
+
+
+def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of Amount and Value."""
+    return profiling.box_summary(transactions_of(spark, data_dir))
+
+
+def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile's per-customer activity table."""
+    return profiling.customer_stats(transactions_of(spark, data_dir))
+
+
+def fraud_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraudulent against legitimate transactions."""
+    return profiling.fraud_comparison(transactions_of(spark, data_dir))
+
+
+def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per product category, riskiest first."""
+    return profiling.fraud_rate_by_category(transactions_of(spark, data_dir))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five transactions by a stable order."""
+    return profiling.preview(raw_transactions_of(spark, data_dir))
+
+
+def approx_customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch median amount per customer."""
+    return profiling.approx_customer_medians(transactions_of(spark, data_dir))
+
+
+def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of Recency, Frequency and Monetary over customers."""
+    r = features.rfm(transactions_of(spark, data_dir))
+    return profiling.summary_stats(profiling.long_values(r, ["Recency", "Frequency", "Monetary"])).orderBy(
+        profiling.column_order(["Recency", "Frequency", "Monetary"])
+    )
