@@ -7,10 +7,19 @@ tables, models or stream checkpoints put them under the session's shared checkpo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import posixpath
 
-from riskloom.operators import features, profiling
-from riskloom.session import use_utc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.scalars import parse_time
+from riskloom.operators import evaluation, features, profiling, sampling, segmentation, training
+from riskloom.operators import preprocessing as pre
+from riskloom.operators.training import select_model_columns
+from riskloom.plans import jobs
+from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
+from riskloom.session import checkpoint_root, output_path, use_utc
 from riskloom.sources.tables import read_table, table_path
 from riskloom.sources.transactions import load_transactions, read_transactions
 
@@ -164,3 +173,269 @@ def rfm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summary_stats(profiling.long_values(r, ["Recency", "Frequency", "Monetary"])).orderBy(
         profiling.column_order(["Recency", "Frequency", "Monetary"])
     )
+
+
+# ---------------------------------------------------------------- fitted preprocessing
+
+
+def labelled_customers_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, "labelled_customers")
+
+
+def _scaled(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+    lc = labelled_customers_of(spark, data_dir)
+    model = estimator(inputCols=MODEL_FEATURES).fit(lc)
+    return model.transform(lc).select(CUSTOMER_KEY, *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing model features filled with the fitted medians, as doubles."""
+    return _scaled(spark, data_dir, pre.MedianImputer)
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features centred on the mean and divided by the population deviation."""
+    return _scaled(spark, data_dir, pre.StandardScaler)
+
+
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features rescaled to the fitted range."""
+    return _scaled(spark, data_dir, pre.MinMaxScaler)
+
+
+def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features centred on the median and divided by the interquartile range."""
+    return _scaled(spark, data_dir, pre.RobustScaler)
+
+
+def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ProductCategory and PricingStrategy filled with their most frequent values."""
+    tx = raw_transactions_of(spark, data_dir).select("TransactionId", "ProductCategory", "PricingStrategy")
+    model = pre.ModeImputer(inputCols=["ProductCategory", "PricingStrategy"]).fit(tx)
+    return model.transform(tx)
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 column per learned ChannelId and PricingStrategy category."""
+    tx = raw_transactions_of(spark, data_dir).select("TransactionId", "ChannelId", "PricingStrategy")
+    model = pre.OneHotEncoder(inputCols=["ChannelId", "PricingStrategy"], dropInputs=True).fit(tx)
+    return model.transform(tx)
+
+
+def preprocess(spark: SparkSession, data_dir: str, scaling: str = "standard") -> DataFrame:
+    """Imputed and scaled Amount and Value, then imputed one-hot ChannelId and PricingStrategy."""
+    tx = transactions_of(spark, data_dir)
+    model = pre.fit_preprocessing(tx, ["Amount", "Value"], ["ChannelId", "PricingStrategy"], scaling, passengers=["TransactionId"])
+    return model.transform(tx)
+
+
+def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table without its constant columns."""
+    tx = raw_transactions_of(spark, data_dir)
+    return pre.DropConstantColumns().fit(tx).transform(tx)
+
+
+def signed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and Value replaced by their sign-preserving logarithm."""
+    return pre.SignedLog(inputCols=["Amount", "Value"]).transform(raw_transactions_of(spark, data_dir))
+
+
+def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its hour, day, month, year, weekday and weekend flag."""
+    return features.time_features(raw_transactions_of(spark, data_dir))
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's time text and its parsed UTC instant."""
+    tx = raw_transactions_of(spark, data_dir)
+    return tx.select("TransactionId", "TransactionStartTime", parse_time("TransactionStartTime").alias("TransactionTime"))
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled customers as key, the 25 ordered model features and the label."""
+    return select_model_columns(labelled_customers_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- labels, splits and weights
+
+
+def _out(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of one job over one data folder, under the shared checkpoint folder."""
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
+    return output_path(spark, job, tag)
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share of each risk label."""
+    lc = labelled_customers_of(spark, data_dir).where(F.col(LABEL).isNotNull())
+    counts = lc.groupBy(LABEL).agg(F.count(F.lit(1)).alias("customers"))
+    total = counts.agg(F.sum("customers").alias("_n"))
+    return counts.crossJoin(F.broadcast(total)).select(LABEL, "customers", (F.col("customers") / F.col("_n")).alias("share")).orderBy(LABEL)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, exact 80/20 split of the labelled customers, stratified by label."""
+    lc = labelled_customers_of(spark, data_dir).select(CUSTOMER_KEY, LABEL)
+    return sampling.stratified_split(lc, LABEL, CUSTOMER_KEY, 0.2, 42).select(CUSTOMER_KEY, LABEL, "split")
+
+
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts and shares inside the train and test splits."""
+    return sampling.split_balance(stratified_split(spark, data_dir), LABEL)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced and boosting class weights of the labelled customers."""
+    return training.class_weights(labelled_customers_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- evaluation of stored scores
+
+
+def test_scores_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, "test_scores")
+
+
+def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and class-1 ratios of each model's hold-out scores."""
+    return evaluation.binary_metrics(test_scores_of(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of each model's hold-out scores."""
+    return evaluation.roc_auc(test_scores_of(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support of each model."""
+    return evaluation.classification_report(test_scores_of(spark, data_dir))
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate models compared on five hold-out metrics, best AUC first."""
+    return evaluation.model_leaderboard(test_scores_of(spark, data_dir))
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning model: highest rounded AUC, first trained on a tie."""
+    return evaluation.best_model(test_scores_of(spark, data_dir))
+
+
+def risk_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk decision records of the stored scores."""
+    ts = test_scores_of(spark, data_dir)
+    out = evaluation.risk_decisions(ts, "probability", F.concat(F.col("model_name"), F.lit("_v1")))
+    return out.select("score_id", F.col(CUSTOMER_KEY).alias("customer_id"), "model_name", "risk_probability", "is_high_risk", "risk_label", "model_version")
+
+
+# ---------------------------------------------------------------- segmentation
+
+
+def rfm_log_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM with log frequency and monetary value, robust-scaled for clustering."""
+    return segmentation.rfm_log_scaled(features.rfm(transactions_of(spark, data_dir)))
+
+
+def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three k-means segments of the customers on scaled RFM (best of ten starts)."""
+    checkpoint_root(spark)
+    r = features.rfm(transactions_of(spark, data_dir)).checkpoint(eager=True)
+    return segmentation.rfm_clusters(segmentation.rfm_log_scaled(r)).select(CUSTOMER_KEY, CLUSTER)
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored segment: RFM means, log means and size."""
+    return segmentation.cluster_profile(labelled_customers_of(spark, data_dir))
+
+
+def riskiest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least engaged stored segment and its risk score."""
+    return segmentation.riskiest_cluster(segmentation.cluster_profile(labelled_customers_of(spark, data_dir)))
+
+
+def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer labelled high-risk when in the riskiest stored segment."""
+    lc = labelled_customers_of(spark, data_dir)
+    risky = segmentation.riskiest_cluster(segmentation.cluster_profile(lc))
+    return segmentation.risk_labels(lc.select(CUSTOMER_KEY, CLUSTER), risky)
+
+
+def labelled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments and proxy risk label per customer, from raw transactions."""
+    use_utc(spark)
+    return jobs.labelled_rfm(spark, table_path(data_dir, "transactions"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions written as the typed transaction table."""
+    use_utc(spark)
+    return jobs.ingest_transactions(spark, table_path(data_dir, "transactions"), _out(spark, "typed_transactions", data_dir))
+
+
+def process_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions to the written customer feature table."""
+    use_utc(spark)
+    return jobs.process_raw_data(spark, table_path(data_dir, "transactions"), _out(spark, "customer_features", data_dir))
+
+
+def feature_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted feature pipeline, saved, reloaded and applied."""
+    use_utc(spark)
+    return jobs.fit_feature_transformer(spark, table_path(data_dir, "transactions"), _out(spark, "feature_pipeline", data_dir))
+
+
+def build_final_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions to the written 28-column labelled customer dataset."""
+    use_utc(spark)
+    return jobs.build_final_dataset(spark, table_path(data_dir, "transactions"), _out(spark, "final_dataset", data_dir))
+
+
+def train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, compare and keep the best of the three risk models."""
+    return jobs.train_and_select(spark, labelled_customers_of(spark, data_dir), _out(spark, "models", data_dir))
+
+
+def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return jobs.train_one(spark, labelled_customers_of(spark, data_dir), name, _out(spark, "candidates", data_dir))
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic-regression risk model and its hold-out metrics."""
+    return _train(spark, data_dir, "LogisticRegression")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random-forest risk model and its hold-out metrics."""
+    return _train(spark, data_dir, "RandomForest")
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted-trees risk model and its hold-out metrics."""
+    return _train(spark, data_dir, "BoostedTrees")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best model scores every customer identically before and after save and reload."""
+    return jobs.model_roundtrip(spark, labelled_customers_of(spark, data_dir), _out(spark, "roundtrip", data_dir))
+
+
+def saved_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where `train_and_select` keeps the best model for this data folder; trains it when absent."""
+    out = _out(spark, "models", data_dir)
+    path = posixpath.join(out, "model")
+    try:
+        jobs.load_model(path)
+    except FileNotFoundError:
+        train_and_select(spark, data_dir).collect()
+    return path
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled customer scored with the saved best model."""
+    model = jobs.load_model(saved_model_path(spark, data_dir))
+    return jobs.score_batch(model, labelled_customers_of(spark, data_dir))
