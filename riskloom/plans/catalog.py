@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import parse_time
-from riskloom.operators import evaluation, features, profiling, sampling, segmentation, training
+from riskloom.operators import evaluation, features, profiling, sampling, segmentation, training, validation
 from riskloom.operators import preprocessing as pre
 from riskloom.operators.training import select_model_columns
-from riskloom.plans import jobs
+from riskloom.plans import jobs, reports, scoring
+from riskloom.sources import csv_files
+from riskloom.streaming import jobs as streams
+from riskloom.streaming.feature_store import CustomerFeatureStore
 from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
 from riskloom.session import checkpoint_root, output_path, use_utc
 from riskloom.sources.tables import read_table, table_path
@@ -439,3 +442,91 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled customer scored with the saved best model."""
     model = jobs.load_model(saved_model_path(spark, data_dir))
     return jobs.score_batch(model, labelled_customers_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- scoring requests
+
+
+def score_requests_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, "score_requests")
+
+
+def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request body as a record: object or not, and its absent, null and unknown fields."""
+    req = score_requests_of(spark, data_dir).dropDuplicates(["request_id"])
+    return validation.request_records(req)
+
+
+def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict, reasons and typed features of each distinct scoring request."""
+    return scoring.validated_requests(score_requests_of(spark, data_dir)).drop("received_at", "body")
+
+
+def validate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring record rules applied to the typed labelled customer table."""
+    return validation.validate_feature_table(labelled_customers_of(spark, data_dir))
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each rule rejects."""
+    return validation.rejection_reasons(scoring.validated_requests(score_requests_of(spark, data_dir)))
+
+
+def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, score and decide the scoring requests with the saved best model."""
+    model = jobs.load_model(saved_model_path(spark, data_dir))
+    out = _out(spark, "request_batch", data_dir)
+    return scoring.score_request_batch(
+        model, score_requests_of(spark, data_dir), posixpath.join(out, "decisions"), posixpath.join(out, "quarantine")
+    )
+
+
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring requests read as a stream, validated, scored and decided."""
+    model = jobs.load_model(saved_model_path(spark, data_dir))
+    use_utc(spark)
+    root = _out(spark, "request_stream", data_dir)
+    return streams.score_stream(spark, model, table_path(data_dir, "score_requests"), root)
+
+
+# ---------------------------------------------------------------- incremental features
+
+
+def customer_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features kept current while transactions arrive as a stream."""
+    use_utc(spark)
+    root = _out(spark, "feature_stream", data_dir)
+    return streams.customer_features_stream(spark, table_path(data_dir, "transactions"), root).table()
+
+
+def customer_features_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-15T00:00:00Z") -> DataFrame:
+    """Features of transactions before the cutoff, then the rest merged in by customer."""
+    tx = transactions_of(spark, data_dir)
+    cut = F.to_timestamp(F.lit(cutoff))
+    first = tx.where(F.col("TransactionTime") < cut)
+    second = tx.where(~(F.col("TransactionTime") < cut) | F.col("TransactionTime").isNull())
+    store = CustomerFeatureStore(spark, _out(spark, "feature_upsert", data_dir))
+    store.apply(first, "first")
+    store.apply(second, "second")
+    store.apply(second, "second")
+    return store.table()
+
+
+# ---------------------------------------------------------------- files and reports
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions written as a headed CSV folder and read back with the declared schema."""
+    tx = raw_transactions_of(spark, data_dir)
+    path = _out(spark, "transactions_csv", data_dir)
+    csv_files.write_csv(tx, path)
+    return csv_files.read_csv(spark, path)
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every section of the exploratory profile, written; returns the list of sections."""
+    tx = transactions_of(spark, data_dir)
+    raw = raw_transactions_of(spark, data_dir)
+    dictionary = read_table(spark, data_dir, "column_dictionary")
+    return reports.eda_report(raw, tx, dictionary, _out(spark, "eda_report", data_dir))
