@@ -1,23 +1,30 @@
 """Headed CSV folders that round-trip the transaction table without loss.
 
-Options are set so that the text survives exactly: quoted empty strings stay empty (an
-unquoted empty field is null), leading and trailing blanks are kept, quotes are escaped by
-doubling, values may span lines, and NaN is written and read as `NaN`.
+Options are set so that the text survives exactly: a null is written as an unquoted empty
+field and an empty string as `""`; leading and trailing blanks are kept; quotes are escaped
+by doubling; values may span lines; NaN is written and read as `NaN`.
+
+On reading, Spark would turn both kinds of empty field into null, so a quoted empty field
+is first read as a one-character marker (U+0000, which the text never holds) and then
+turned back into the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.schema import TRANSACTION_SCHEMA
 from riskloom.sources.transactions import conform
 
+_EMPTY = "\u0000"
+
 _COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -25,9 +32,14 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_COMMON, quoteAll="false").csv(path)
+    df.write.mode("overwrite").options(**_COMMON, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataFrame:
-    df = spark.read.options(**_COMMON, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
-    return conform(df, schema)
+    df = spark.read.options(**_COMMON, emptyValue=_EMPTY, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
+    fixed = {
+        f.name: F.when(F.col(f.name) == F.lit(_EMPTY), F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return conform(df.withColumns(fixed), schema)
