@@ -50,13 +50,14 @@ def customer_rollup(tx: DataFrame, keep_null_customer: bool = False) -> DataFram
     """
     a = F.col("Amount")
     t = _time_of(tx)
+    ax = exact_amount(a)
     src = tx if keep_null_customer else tx.where(F.col(CUSTOMER_KEY).isNotNull())
-    return src.groupBy(CUSTOMER_KEY).agg(
+    agg = src.groupBy(CUSTOMER_KEY).agg(
         F.count("TransactionId").alias("TotalTransactions"),
         F.count_distinct("BatchId").alias("UniqueBatches"),
-        F.coalesce(F.sum(a), F.lit(0.0)).alias("TotalAmount"),
-        F.avg(a).alias("AvgAmount"),
-        F.coalesce(F.stddev_samp(a), F.lit(0.0)).alias("StdAmount"),
+        F.count(ax).alias("_n"),
+        F.sum(ax).alias("_sx"),
+        F.sum(ax * ax).alias("_sxx"),
         F.max(a).alias("MaxAmount"),
         F.min(a).alias("MinAmount"),
         F.coalesce(F.sum("Value"), F.lit(0)).cast("bigint").alias("TotalValue"),
@@ -72,8 +73,28 @@ def customer_rollup(tx: DataFrame, keep_null_customer: bool = False) -> DataFram
         F.min(t).alias("FirstTransaction"),
         F.max(t).alias("LastTransaction"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Monetary"),
+        F.coalesce(F.sum(F.when(a > 0, ax)), F.lit(0)).cast("double").alias("Monetary"),
     )
+    return agg.withColumns(amount_moments("_n", "_sx", "_sxx")).drop("_n", "_sx", "_sxx")
+
+
+def exact_amount(a: Column) -> Column:
+    """Amounts as DECIMAL(24, 6): exact for currency amounts, so sums do not depend on the
+    order in which rows are added (a re-partitioned or streamed table gives the same bits)."""
+    return a.try_cast("decimal(24,6)")
+
+
+def amount_moments(n: str, sx: str, sxx: str) -> dict[str, Column]:
+    """TotalAmount (0 without amounts), AvgAmount, and the sample deviation StdAmount
+    (0 for fewer than two amounts) from the exact count, sum and sum of squares."""
+    cnt, s1, s2 = F.col(n), F.col(sx), F.col(sxx)
+    m2 = s2 - s1 * s1 / cnt
+    var = F.when(cnt >= 2, m2.cast("double") / (cnt - 1).cast("double"))
+    return {
+        "TotalAmount": F.coalesce(s1.cast("double"), F.lit(0.0)),
+        "AvgAmount": F.when(cnt > 0, s1.cast("double") / cnt.cast("double")),
+        "StdAmount": F.coalesce(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(0.0)),
+    }
 
 
 def customer_medians(tx: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -145,7 +166,7 @@ def rfm(tx: DataFrame, snapshot: Column | None = None) -> DataFrame:
     rollup = src.groupBy(CUSTOMER_KEY).agg(
         F.max(t).alias("LastTransaction"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Monetary"),
+        F.coalesce(F.sum(F.when(a > 0, exact_amount(a))), F.lit(0)).cast("double").alias("Monetary"),
     )
     return _with_snapshot(rollup, snapshot).select(CUSTOMER_KEY, *_rfm_columns())
 
