@@ -7,9 +7,9 @@ whole table, lands in one task. `exact_quantiles` avoids that:
 1. Rows are pre-aggregated to (group, value, count), with map-side combining.
 2. Values are split into order-preserving buckets (a signed log scale, `BUCKETS_PER_E`
    buckets per factor e), so a hot group is spread over many (group, bucket) partitions.
-3. A running count inside each (group, bucket) and a running count of the bucket totals
-   per group (a few thousand rows at most) give every distinct value its rank range.
-4. Only the values at the two order statistics around position p(n-1) are kept and
+3. A running count inside each (group, bucket) and a running sum of the bucket totals per
+   group (a few thousand rows at most) give every distinct value its rank range.
+4. Only the values holding the two order statistics around position p(n-1) are kept and
    interpolated linearly, which is the definition used by the reports
    (for 1, 2, 3, 10: q25 = 1.75, median = 2.5, q75 = 4.75).
 
@@ -56,52 +56,47 @@ def exact_quantiles(
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", _value_bucket(F.col("_v")))
     )
+    # Rank range of each distinct value inside its (group, bucket).
     in_bucket = Window.partitionBy(*by, "_b")
     ranked = counted.withColumn(
         "_end", F.sum("_c").over(in_bucket.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
     )
-    buckets = ranked.groupBy(*by, "_b").agg(F.max("_end").alias("_bn"))
+    # Offset of each bucket inside its group: a running sum over at most a few thousand
+    # bucket rows per group.
     per_group = Window.partitionBy(*by)
     buckets = (
-        buckets.withColumn("_hi", F.sum("_bn").over(per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
+        ranked.groupBy(*by, "_b")
+        .agg(F.max("_end").alias("_bn"))
+        .withColumn("_lo", F.sum("_bn").over(per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_n", F.sum("_bn").over(per_group))
-        .withColumn("_lo", F.col("_hi") - F.col("_bn"))
+        .select(*by, "_b", F.coalesce("_lo", F.lit(0)).alias("_lo"), "_n")
     )
-    n1 = F.col("_n") - F.lit(1)
-    wanted = F.array(
-        *[
-            F.struct(F.lit(i).alias("qi"), F.floor(F.lit(float(probs[name])) * n1).cast("bigint").alias("r"))
-            for i, name in enumerate(names)
-        ],
-        *[
-            F.struct(F.lit(i).alias("qi"), F.ceil(F.lit(float(probs[name])) * n1).cast("bigint").alias("r"))
-            for i, name in enumerate(names)
-        ],
+    placed = ranked.join(buckets, [*by, "_b"]).select(
+        *by,
+        "_v",
+        "_n",
+        (F.col("_lo") + F.col("_end") - F.col("_c")).alias("_first"),
+        (F.col("_lo") + F.col("_end") - 1).alias("_last"),
     )
-    needed = buckets.select(*by, "_b", "_lo", "_bn", "_n", F.explode(wanted).alias("_t")).where(
-        (F.col("_t.r") >= F.col("_lo")) & (F.col("_t.r") < F.col("_lo") + F.col("_bn"))
-    )
-    needed = needed.select(*by, "_b", "_lo", "_n", F.col("_t.qi").alias("_qi"), F.col("_t.r").alias("_r")).dropDuplicates(
-        [*by, "_qi", "_r"]
-    )
-    hits = ranked.join(needed, [*by, "_b"], "inner").where(
-        (F.col("_r") >= F.col("_lo") + F.col("_end") - F.col("_c")) & (F.col("_r") < F.col("_lo") + F.col("_end"))
-    )
-    per_q = hits.groupBy(*by, "_qi").agg(
-        F.min_by("_v", "_r").alias("_v1"),
-        F.max_by("_v", "_r").alias("_v2"),
-        F.min("_r").alias("_r1"),
-        F.first("_n").alias("_n"),
-    )
-    pos = F.element_at(F.array(*[F.lit(float(probs[n])) for n in names]), F.col("_qi") + 1) * (F.col("_n") - 1)
-    per_q = per_q.withColumn("_q", F.col("_v1") + (pos - F.col("_r1")) * (F.col("_v2") - F.col("_v1")))
-    if not by:
-        per_q = per_q.withColumn("_one", F.lit(1))
-        grouped = per_q.groupBy("_one")
-    else:
-        grouped = per_q.groupBy(*by)
-    out = grouped.agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)])
-    return out.drop("_one") if not by else out
+    # Keep only the values holding one of the order statistics each quantile needs.
+    n1 = F.col("_n") - 1
+    bounds = []
+    for name in names:
+        p = F.lit(float(probs[name]))
+        bounds.append((name, F.floor(p * n1), F.ceil(p * n1), p * n1))
+    holds = F.lit(False)
+    for _, lo_rank, hi_rank, _ in bounds:
+        holds = holds | ((F.col("_first") <= lo_rank) & (F.col("_last") >= lo_rank))
+        holds = holds | ((F.col("_first") <= hi_rank) & (F.col("_last") >= hi_rank))
+    hits = placed.where(holds)
+    aggs = []
+    for name, lo_rank, hi_rank, pos in bounds:
+        v_lo = F.max(F.when((F.col("_first") <= lo_rank) & (F.col("_last") >= lo_rank), F.col("_v")))
+        v_hi = F.max(F.when((F.col("_first") <= hi_rank) & (F.col("_last") >= hi_rank), F.col("_v")))
+        frac = F.max(pos - lo_rank)
+        aggs.append((v_lo + frac * (v_hi - v_lo)).alias(name))
+    grouped = hits.groupBy(*by) if by else hits.groupBy()
+    return grouped.agg(*aggs)
 
 
 def approx_quantiles(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Valid time text: date, 'T', time, optional fraction of a second, then Z or a +HH:MM / -HH:MM offset.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -23,11 +22,12 @@ def col_of(c: str | Column) -> Column:
 def parse_time(text: str | Column) -> Column:
     """ISO-8601 text with a Z or numeric offset to a UTC timestamp; anything else gives null.
 
-    The pattern check keeps lenient layouts (a bare date, a space instead of 'T') out, and
-    `try_to_timestamp` rejects impossible calendar values such as 30 February.
+    The pattern check keeps lenient layouts (a bare date, a space instead of 'T') out; the
+    cast then reads the offset, keeps the fraction to the microsecond and rejects impossible
+    calendar values such as 30 February.
     """
     t = col_of(text)
-    return F.when(t.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(t, F.lit(ISO_TIME_FORMAT)))
+    return F.when(t.rlike(ISO_TIME_PATTERN), t.try_cast("timestamp"))
 
 
 def as_instant(ts: str | Column) -> Column:

@@ -50,14 +50,13 @@ def customer_rollup(tx: DataFrame, keep_null_customer: bool = False) -> DataFram
     """
     a = F.col("Amount")
     t = _time_of(tx)
-    ax = exact_amount(a)
     src = tx if keep_null_customer else tx.where(F.col(CUSTOMER_KEY).isNotNull())
-    agg = src.groupBy(CUSTOMER_KEY).agg(
+    return src.groupBy(CUSTOMER_KEY).agg(
         F.count("TransactionId").alias("TotalTransactions"),
         F.count_distinct("BatchId").alias("UniqueBatches"),
-        F.count(ax).alias("_n"),
-        F.sum(ax).alias("_sx"),
-        F.sum(ax * ax).alias("_sxx"),
+        F.coalesce(F.sum(a), F.lit(0.0)).alias("TotalAmount"),
+        F.avg(a).alias("AvgAmount"),
+        F.coalesce(F.stddev_samp(a), F.lit(0.0)).alias("StdAmount"),
         F.max(a).alias("MaxAmount"),
         F.min(a).alias("MinAmount"),
         F.coalesce(F.sum("Value"), F.lit(0)).cast("bigint").alias("TotalValue"),
@@ -73,28 +72,8 @@ def customer_rollup(tx: DataFrame, keep_null_customer: bool = False) -> DataFram
         F.min(t).alias("FirstTransaction"),
         F.max(t).alias("LastTransaction"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.coalesce(F.sum(F.when(a > 0, ax)), F.lit(0)).cast("double").alias("Monetary"),
+        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Monetary"),
     )
-    return agg.withColumns(amount_moments("_n", "_sx", "_sxx")).drop("_n", "_sx", "_sxx")
-
-
-def exact_amount(a: Column) -> Column:
-    """Amounts as DECIMAL(24, 6): exact for currency amounts, so sums do not depend on the
-    order in which rows are added (a re-partitioned or streamed table gives the same bits)."""
-    return a.try_cast("decimal(24,6)")
-
-
-def amount_moments(n: str, sx: str, sxx: str) -> dict[str, Column]:
-    """TotalAmount (0 without amounts), AvgAmount, and the sample deviation StdAmount
-    (0 for fewer than two amounts) from the exact count, sum and sum of squares."""
-    cnt, s1, s2 = F.col(n), F.col(sx), F.col(sxx)
-    m2 = s2 - s1 * s1 / cnt
-    var = F.when(cnt >= 2, m2.cast("double") / (cnt - 1).cast("double"))
-    return {
-        "TotalAmount": F.coalesce(s1.cast("double"), F.lit(0.0)),
-        "AvgAmount": F.when(cnt > 0, s1.cast("double") / cnt.cast("double")),
-        "StdAmount": F.coalesce(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(0.0)),
-    }
 
 
 def customer_medians(tx: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -129,16 +108,17 @@ def customer_features(tx: DataFrame, approximate_median: bool = False) -> DataFr
     return joined.select(F.col(CUSTOMER_KEY), *_derived_features(joined))
 
 
-def _with_snapshot(rollup: DataFrame, snapshot: Column | None) -> DataFrame:
+def _with_snapshot(rollup: DataFrame, snapshot: Column | None, tx: DataFrame | None = None) -> DataFrame:
     """Attach the snapshot instant to every customer row.
 
-    Without a caller snapshot it is the latest time over all rows (the null-customer group
-    included) plus one day: a one-row aggregate, broadcast to the customers.
+    Without a caller snapshot it is the latest time over all rows of `tx` (rows without a
+    customer included) plus one day: a one-row global aggregate, broadcast to the customers.
     """
+    customers = rollup.where(F.col(CUSTOMER_KEY).isNotNull())
     if snapshot is not None:
-        return rollup.where(F.col(CUSTOMER_KEY).isNotNull()).withColumn("_snapshot", snapshot)
-    latest = rollup.agg((F.max("LastTransaction") + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
-    return rollup.where(F.col(CUSTOMER_KEY).isNotNull()).crossJoin(F.broadcast(latest))
+        return customers.withColumn("_snapshot", snapshot)
+    latest = tx.agg((F.max(_time_of(tx)) + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
+    return customers.crossJoin(F.broadcast(latest))
 
 
 def _rfm_columns() -> list[Column]:
@@ -162,19 +142,18 @@ def rfm(tx: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """
     t = _time_of(tx)
     a = F.col("Amount")
-    src = tx if snapshot is None else tx.where(F.col(CUSTOMER_KEY).isNotNull())
-    rollup = src.groupBy(CUSTOMER_KEY).agg(
+    rollup = tx.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY).agg(
         F.max(t).alias("LastTransaction"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.coalesce(F.sum(F.when(a > 0, exact_amount(a))), F.lit(0)).cast("double").alias("Monetary"),
+        F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Monetary"),
     )
-    return _with_snapshot(rollup, snapshot).select(CUSTOMER_KEY, *_rfm_columns())
+    return _with_snapshot(rollup, snapshot, tx).select(CUSTOMER_KEY, *_rfm_columns())
 
 
 def customer_features_rfm(tx: DataFrame, snapshot: Column | None = None, approximate_median: bool = False) -> DataFrame:
     """The 22 features and Recency, Frequency, Monetary in one aggregate per customer."""
-    rollup = customer_rollup(tx, keep_null_customer=snapshot is None)
-    with_snap = _with_snapshot(rollup, snapshot)
+    rollup = customer_rollup(tx)
+    with_snap = _with_snapshot(rollup, snapshot, tx)
     med = customer_medians(tx, approximate=approximate_median)
     joined = with_snap.drop("MedianAmount").join(med, CUSTOMER_KEY, "left")
     return joined.select(F.col(CUSTOMER_KEY), *_derived_features(joined), *_rfm_columns())

@@ -81,25 +81,30 @@ def _whole(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (x == F.floor(x))
 
 
-def _field_checks(obj: Column, keys: Column, name: str) -> tuple[Column, Column]:
-    """(value as double or null, ok flag) of one field of a parsed JSON object."""
-    fv = F.try_variant_get(obj, f"$.{name}", "variant")
-    kind = F.schema_of_variant(fv)
-    present = F.array_contains(keys, F.lit(name))
+def _field_value(name: str) -> Column:
+    """The field's value as a double, or null when its JSON type or text is not acceptable.
+
+    Reads the per-field columns `_fv_<name>` (the field as VARIANT) and `_k_<name>` (its
+    JSON type name) made by `_extract`.
+    """
+    fv, kind = F.col(f"_fv_{name}"), F.col(f"_k_{name}")
     text = F.try_variant_get(fv, "$", "string")
-    as_number = F.try_variant_get(fv, "$", "double")
     value = (
-        F.when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), as_number)
+        F.when(kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL"), F.try_variant_get(fv, "$", "double"))
         .when(kind == "BOOLEAN", F.when(F.try_variant_get(fv, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
         .when((kind == "STRING") & text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("double"))
     )
     if name in DEFAULTS:
-        value = F.when(~present, F.lit(float(DEFAULTS[name]))).otherwise(value)
+        value = F.when(~F.array_contains(F.col("_keys"), F.lit(name)), F.lit(float(DEFAULTS[name]))).otherwise(value)
+    return value
+
+
+def _field_ok(name: str) -> Column:
+    value = F.col(f"_val_{name}")
     ok = value.isNotNull()
     if name in INTEGER_FEATURES:
         ok = ok & _whole(value)
-    ok = ok & _in_bounds(value, name)
-    return value, F.coalesce(ok, F.lit(False))
+    return F.coalesce(ok & _in_bounds(value, name), F.lit(False))
 
 
 def _errors(flags: list[tuple[str, Column]]) -> Column:
@@ -114,42 +119,46 @@ def parsed(requests: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def _extract(requests: DataFrame, body: str) -> DataFrame:
+    """Parse once, then pull each feature out of the object once. Each step is its own
+    projection, and every later step reads the previous step's columns, so no expression
+    that parses or walks the body is repeated."""
+    p = parsed(requests, body)
+    p = p.withColumns({f"_fv_{n}": F.try_variant_get(F.col("_obj"), f"$.{n}", "variant") for n in MODEL_FEATURES})
+    return p.withColumns({f"_k_{n}": F.schema_of_variant(F.col(f"_fv_{n}")) for n in MODEL_FEATURES})
+
+
 def validate_records(requests: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Adds is_valid, errors and the 25 typed feature columns (all null for rejects)."""
     keep = keep if keep is not None else [c for c in requests.columns if c != body]
-    p = parsed(requests, body)
-    obj, keys = F.col("_obj"), F.col("_keys")
-    values, flags = {}, []
-    for name in MODEL_FEATURES:
-        v, ok = _field_checks(obj, keys, name)
-        values[name] = v
-        flags.append((name, ok))
-    is_object = keys.isNotNull()
-    errors = F.when(is_object, _errors(flags)).otherwise(F.array(F.lit("body")))
-    out = p.select(*keep, *[values[n].alias(f"_v_{n}") for n in MODEL_FEATURES], errors.alias("errors"))
+    x = _extract(requests, body)
+    x = x.select(*keep, "_keys", *[_field_value(n).alias(f"_val_{n}") for n in MODEL_FEATURES])
+    errors = F.when(F.col("_keys").isNotNull(), _errors([(n, _field_ok(n)) for n in MODEL_FEATURES])).otherwise(
+        F.array(F.lit("body"))
+    )
+    x = x.select(*keep, *[f"_val_{n}" for n in MODEL_FEATURES], errors.alias("errors"))
     valid = F.size("errors") == 0
-    return out.select(
+    return x.select(
         *keep,
         valid.alias("is_valid"),
         "errors",
-        *[F.when(valid, F.col(f"_v_{n}").cast(feature_type(n))).alias(n) for n in MODEL_FEATURES],
+        *[F.when(valid, F.col(f"_val_{n}").cast(feature_type(n))).alias(n) for n in MODEL_FEATURES],
     )
 
 
 def request_records(requests: DataFrame, body: str = "body") -> DataFrame:
     """Per request: whether the body is a JSON object and, for objects, the sorted feature
     names absent, the ones present as JSON null, and the keys that are not feature names."""
-    p = parsed(requests, body)
+    keep = [c for c in requests.columns if c != body]
+    x = _extract(requests, body)
     keys = F.col("_keys")
     feats = F.array(*[F.lit(n) for n in MODEL_FEATURES])
-    is_null_field = {
-        n: F.array_contains(keys, F.lit(n)) & (F.schema_of_variant(F.try_variant_get(F.col("_obj"), f"$.{n}", "variant")) == "VOID")
-        for n in MODEL_FEATURES
-    }
-    nulls = F.filter(F.array(*[F.when(is_null_field[n], F.lit(n)) for n in sorted(MODEL_FEATURES)]), lambda x: x.isNotNull())
+    nulls = F.filter(
+        F.array(*[F.when(F.array_contains(keys, F.lit(n)) & (F.col(f"_k_{n}") == "VOID"), F.lit(n)) for n in sorted(MODEL_FEATURES)]),
+        lambda v: v.isNotNull(),
+    )
     is_obj = keys.isNotNull()
-    keep = [c for c in requests.columns if c != body]
-    return p.select(
+    return x.select(
         *keep,
         is_obj.alias("is_object"),
         F.when(is_obj, F.array_sort(F.array_except(feats, keys))).alias("absent"),

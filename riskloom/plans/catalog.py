@@ -454,8 +454,7 @@ def score_requests_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request body as a record: object or not, and its absent, null and unknown fields."""
-    req = score_requests_of(spark, data_dir).dropDuplicates(["request_id"])
-    return validation.request_records(req)
+    return validation.request_records(score_requests_of(spark, data_dir)).dropDuplicates(["request_id"])
 
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:

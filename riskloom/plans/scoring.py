@@ -19,9 +19,13 @@ QUARANTINE_COLUMNS = ["request_id", "received_at", "customer_id", "body", "error
 
 
 def validated_requests(requests: DataFrame) -> DataFrame:
-    """One verdict per distinct request_id (re-delivered copies are identical)."""
-    distinct = requests.dropDuplicates(["request_id"])
-    return validation.validate_records(distinct, keep=["request_id", "received_at", "customer_id", "body"])
+    """One verdict per distinct request_id (re-delivered copies are identical).
+
+    Records are validated first and de-duplicated after: the de-duplicating aggregate keeps
+    later filters (such as "rejected only") from being pushed into the validation itself.
+    """
+    checked = validation.validate_records(requests, keep=["request_id", "received_at", "customer_id", "body"])
+    return checked.dropDuplicates(["request_id"])
 
 
 def decide(model: PipelineModel, validated: DataFrame) -> DataFrame:

@@ -12,4 +12,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    from riskloom.sources.transactions import spread_small_source
+
+    return spread_small_source(spark.read.parquet(table_path(data_dir, name)))

@@ -22,6 +22,35 @@ def conform(df: DataFrame, schema=TRANSACTION_SCHEMA) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+SMALL_SOURCE_BYTES = 1 << 30
+
+
+def spread_small_source(df: DataFrame, max_bytes: int = SMALL_SOURCE_BYTES) -> DataFrame:
+    """Spread a small source over every core once after the scan.
+
+    A Parquet row group is read by one task, so a source of a few files with one row group
+    each is read, parsed and pre-aggregated by a few tasks however many cores there are. When
+    a source has fewer files than the default parallelism and is below `max_bytes`, the rows
+    are re-spread round-robin (one cheap shuffle). A large source is left as it is: its many
+    files and row groups already give parallel scan tasks, and re-shuffling it would cost more
+    than it saves.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= parallelism:
+        return df
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if total > max_bytes:
+            return df
+    return df.repartition(parallelism)
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw transactions as stored, with the declared 16-column schema.
 
@@ -30,8 +59,8 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """
     if fmt == "csv":
         df = spark.read.csv(path, header=True, schema=TRANSACTION_SCHEMA, enforceSchema=False)
-        return conform(df)
-    return conform(spark.read.format(fmt).load(path))
+        return conform(spread_small_source(df))
+    return conform(spread_small_source(spark.read.format(fmt).load(path)))
 
 
 def typed_transactions(raw: DataFrame) -> DataFrame:
