@@ -97,7 +97,7 @@ class Candidate:
                 elasticNetParam=0.0,
                 standardization=False,
                 maxIter=1000,
-                tol=1e-8,
+                tol=1e-6,
                 weightCol=WEIGHT,
                 labelCol=LABEL,
             )
@@ -120,7 +120,7 @@ class Candidate:
                 seed=42,
                 weightCol=WEIGHT,
                 labelCol=LABEL,
-                checkpointInterval=20,
+                checkpointInterval=10,
             )
         raise ValueError(f"unknown model {self.name!r}")
 
@@ -158,17 +158,41 @@ def labelled_split(labelled: DataFrame, seed: int = 42) -> DataFrame:
     return stratified_split(rows, LABEL, CUSTOMER_KEY, 0.2, seed)
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
 def fit_candidate(split: DataFrame, name: str, version: str | None = None) -> PipelineModel:
-    """Fit one candidate on the training part only."""
+    """Fit one candidate on the training part only.
+
+    The iterative learners run one Spark job per step (200 boosting rounds are well over a
+    thousand jobs), so the cached training rows get about one partition per
+    `ROWS_PER_TRAINING_PARTITION` rows: small tables are not split into many tiny tasks and
+    large ones still use every executor.
+    """
     cand = CANDIDATES[name]
     train = with_weights(split.where(F.col("split") == "train"), cand.weighting)
-    train = train.cache()
-    total_weight = train.agg(F.sum(WEIGHT)).first()[0] or 1.0
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum(WEIGHT).alias("w")).first()
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4, -(-stats["n"] // ROWS_PER_TRAINING_PARTITION)))
+    train = train.repartition(parts).cache()
+    total_weight = stats["w"] or 1.0
     model = model_pipeline(cand, float(total_weight), version or f"{name}_v1").fit(train)
     train.unpersist()
     return model
 
 
+def fit_all(split: DataFrame, names=MODEL_ORDER, parallel: bool = True) -> dict[str, PipelineModel]:
+    """Fit every candidate on the training part. The fits are independent, so they are
+    submitted from separate driver threads and Spark runs their jobs side by side; the
+    training order only ranks ties later."""
+    if not parallel:
+        return {n: fit_candidate(split, n) for n in names}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(fit_candidate, split, n) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
 def holdout_scores(model: PipelineModel, split: DataFrame, name: str, order: int) -> DataFrame:
     test = split.where(F.col("split") == "test")
     return score(model, test).select(

@@ -75,6 +75,16 @@ def labelled_rfm(spark: SparkSession, source: str, fmt: str = "parquet", starts:
     return out.select(CUSTOMER_KEY, "Recency", "Frequency", "Monetary", "LogFrequency", "LogMonetary", CLUSTER, LABEL)
 
 
+def _train_all(split: DataFrame):
+    """Fit the candidates and stack their hold-out scores, tagged with the training order."""
+    models = training.fit_all(split)
+    scores = [training.holdout_scores(models[n], split, n, i) for i, n in enumerate(training.MODEL_ORDER, start=1)]
+    all_scores = scores[0]
+    for s in scores[1:]:
+        all_scores = all_scores.unionByName(s)
+    return models, all_scores
+
+
 def train_and_select(spark: SparkSession, labelled: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Split, train the three candidates on the training part, compare them on the test part,
     write the comparison and save the best whole pipeline under `out_dir/model`.
@@ -83,13 +93,7 @@ def train_and_select(spark: SparkSession, labelled: DataFrame, out_dir: str, see
     """
     checkpoint_root(spark)
     split = training.labelled_split(labelled, seed).checkpoint(eager=True)
-    models, scores = {}, []
-    for order, name in enumerate(training.MODEL_ORDER, start=1):
-        models[name] = training.fit_candidate(split, name)
-        scores.append(training.holdout_scores(models[name], split, name, order))
-    all_scores = scores[0]
-    for s in scores[1:]:
-        all_scores = all_scores.unionByName(s)
+    models, all_scores = _train_all(split)
     all_scores = write_and_reload(all_scores, posixpath.join(out_dir, "test_scores"))
     board = evaluation.model_leaderboard(all_scores)
     board = write_and_reload(board, posixpath.join(out_dir, "comparison"), fmt="parquet")
@@ -127,11 +131,7 @@ def model_roundtrip(spark: SparkSession, labelled: DataFrame, out_dir: str) -> D
     model and with its reloaded copy."""
     checkpoint_root(spark)
     split = training.labelled_split(labelled).checkpoint(eager=True)
-    models, scores = {}, []
-    for order, name in enumerate(training.MODEL_ORDER, start=1):
-        models[name] = training.fit_candidate(split, name)
-        scores.append(training.holdout_scores(models[name], split, name, order))
-    all_scores = scores[0].unionByName(scores[1]).unionByName(scores[2])
+    models, all_scores = _train_all(split)
     best = evaluation.best_model(all_scores).first()["Model"]
     path = posixpath.join(out_dir, "model")
     models[best].write().overwrite().save(path)
