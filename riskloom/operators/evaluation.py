@@ -5,7 +5,9 @@ trained models and stored score tables.
 
 The exact AUC is the Mann-Whitney statistic: for every positive, the negatives scored below
 it plus half of those tied with it. Scores are pre-aggregated to (model, score) counts, then
-split into 1024 order-preserving buckets so that running sums never need one task per model.
+split into order-preserving buckets on the logit scale (probabilities crowd near 0 and 1, so
+equal-width buckets would leave most scores in one), so that running sums never need one task
+per model.
 """
 
 from __future__ import annotations
@@ -15,7 +17,17 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import ratio_or_zero, round_half_even
 
-SCORE_BUCKETS = 1024
+LOGIT_BUCKETS_PER_UNIT = 16
+_LOGIT_LIMIT = 40.0
+
+
+def score_bucket(p: Column) -> Column:
+    """Monotone integer bucket of a probability: 1/16-wide steps of its logit, clamped."""
+    logit = F.log(p / (F.lit(1.0) - p))
+    clamped = F.when(p <= 0, F.lit(-_LOGIT_LIMIT)).when(p >= 1, F.lit(_LOGIT_LIMIT)).otherwise(
+        F.least(F.greatest(logit, F.lit(-_LOGIT_LIMIT)), F.lit(_LOGIT_LIMIT))
+    )
+    return F.floor(clamped * LOGIT_BUCKETS_PER_UNIT).cast("int")
 
 
 def with_prediction(df: DataFrame, prob: str = "probability", threshold: float = 0.5) -> DataFrame:
@@ -56,7 +68,7 @@ def roc_auc(df: DataFrame, model: str = "model_name", label: str = "label", prob
     """Exact ROC AUC per model; ties count one half; null when a model has one class only."""
     y = F.col(label) == 1
     scores = df.groupBy(model, prob).agg(F.count_if(y).alias("_pos"), F.count_if(~y).alias("_neg"))
-    scores = scores.withColumn("_b", F.least(F.floor(F.col(prob) * SCORE_BUCKETS), F.lit(SCORE_BUCKETS)).cast("int"))
+    scores = scores.withColumn("_b", score_bucket(F.col(prob)))
     in_bucket = Window.partitionBy(model, "_b").orderBy(prob)
     scores = scores.withColumn(
         "_neg_below_in_bucket", F.coalesce(F.sum("_neg").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

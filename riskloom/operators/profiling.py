@@ -281,21 +281,27 @@ def _one_row_to_long(one: DataFrame, columns: Sequence[str], value_name: str) ->
 
 
 def _pair_stats(tx: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Co-moments of each pair over rows where both are present, and whether either side is
+    constant there (min = max), which makes the correlation undefined."""
     cols = {c: nan_to_null(F.col(c).cast("double")) for pair in pairs for c in pair}
     aggs = []
     for i, (a, b) in enumerate(pairs):
         y, x = cols[a], cols[b]
+        both = y.isNotNull() & x.isNotNull()
         aggs += [
             F.regr_sxy(y, x).alias(f"sxy{i}"),
             F.regr_sxx(y, x).alias(f"sxx{i}"),
             F.regr_syy(y, x).alias(f"syy{i}"),
+            (
+                (F.min(F.when(both, x)) == F.max(F.when(both, x))) | (F.min(F.when(both, y)) == F.max(F.when(both, y)))
+            ).alias(f"const{i}"),
         ]
     return tx.agg(*aggs)
 
 
 def _corr_from(i: int) -> Column:
     r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-    return round_half_even(r, 2)
+    return F.when(~F.coalesce(F.col(f"const{i}"), F.lit(True)), round_half_even(r, 2))
 
 
 def correlation_matrix(tx: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:

@@ -61,10 +61,11 @@ def assert_same(spark_df, sql: str, data_dir: str, keys: list[str] | None = None
     assert len(got) == len(want), (len(got), len(want))
     g, w = rows_of(got), rows_of(want)
     if not ordered:
-        key_idx = [list(got.columns).index(k) for k in keys] if keys else list(range(len(got.columns)))
+        key_idx = [list(got.columns).index(k) for k in keys] if keys else []
+        key_idx += [i for i in range(len(got.columns)) if i not in key_idx]
 
         def sort_key(r):
-            return tuple((x is None, str(x) if not isinstance(x, (int, float)) else x) for x in (r[i] for i in key_idx))
+            return tuple((x is None, "" if x is None else str(x) if not isinstance(x, (int, float)) else x) for x in (r[i] for i in key_idx))
 
         g, w = sorted(g, key=sort_key), sorted(w, key=sort_key)
     for rg, rw in zip(g, w):

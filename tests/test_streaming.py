@@ -11,6 +11,19 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _same(got, want):
+    """Equal rows; floats within 1e-12 relative, since Spark accumulates the sample
+    deviation in row order and a different split of the rows can change its last bit."""
+    import pytest
+
+    g, w = _rows(got), _rows(want)
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert x == (pytest.approx(y, rel=1e-12) if isinstance(y, float) else y), (a, b)
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="riskloom-stream-")
     src = os.path.join(root, "in")
@@ -21,7 +34,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, odd_dir):
     streams.customer_features_stream(spark, src, store_root, max_files_per_trigger=1, trigger={"once": True})
     store = streams.customer_features_stream(spark, src, store_root, max_files_per_trigger=1)
     want = features.customer_features(load_transactions(spark, f"{odd_dir}/transactions.parquet"))
-    assert _rows(store.table()) == _rows(want)
+    _same(store.table(), want)
 
 
 def test_upsert_of_a_second_batch_and_its_replay(spark, odd_dir):
@@ -34,9 +47,9 @@ def test_upsert_of_a_second_batch_and_its_replay(spark, odd_dir):
     second = tx.where(~(F.col("TransactionTime") < cut) | F.col("TransactionTime").isNull())
     store = CustomerFeatureStore(spark, root, buckets=4)
     store.apply(first, "first")
-    assert _rows(store.table()) == _rows(features.customer_features(first))
+    _same(store.table(), features.customer_features(first))
     store.apply(second, "second")
     merged = _rows(store.table())
-    assert merged == _rows(features.customer_features(tx))
+    _same(store.table(), features.customer_features(tx))
     store.apply(second, "second")
     assert _rows(store.table()) == merged
