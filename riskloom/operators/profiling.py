@@ -256,9 +256,10 @@ def cardinality(tx: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def approx_cardinality(
-    tx: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01, exact_below: int = 2_000
+    tx: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02, exact_below: int = 2_000
 ) -> DataFrame:
-    """HyperLogLog++ distinct counts: fixed memory per column, relative error about `rsd`.
+    """HyperLogLog++ distinct counts: fixed memory per column, relative error about `rsd`
+    (one standard deviation; Spark's sketch gets markedly slower below 0.02).
 
     Columns whose estimate is below `exact_below` are counted exactly in a second pass; their
     few distinct values make that cheap, and it removes the sketch's rounding on small counts.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,6 +270,12 @@ def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, job, tag)
 
 
+def _fresh(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new folder for one run of a streaming job: the run reads its whole input from the
+    start. (Restarting a stream means calling the streaming job again with the same folder.)"""
+    return posixpath.join(_out(spark, job, data_dir), f"run-{uuid.uuid4().hex[:12]}")
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and share of each risk label."""
     lc = labelled_customers_of(spark, data_dir).where(F.col(LABEL).isNotNull())
@@ -485,7 +492,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests read as a stream, validated, scored and decided."""
     model = jobs.load_model(saved_model_path(spark, data_dir))
     use_utc(spark)
-    root = _out(spark, "request_stream", data_dir)
+    root = _fresh(spark, "request_stream", data_dir)
     return streams.score_stream(spark, model, table_path(data_dir, "score_requests"), root)
 
 
@@ -495,7 +502,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features kept current while transactions arrive as a stream."""
     use_utc(spark)
-    root = _out(spark, "feature_stream", data_dir)
+    root = _fresh(spark, "feature_stream", data_dir)
     return streams.customer_features_stream(spark, table_path(data_dir, "transactions"), root).table()
 
 
