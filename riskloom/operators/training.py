@@ -82,7 +82,7 @@ def with_weights(train: DataFrame, kind: str, label: str = LABEL) -> DataFrame:
 
 @dataclass(frozen=True)
 class Candidate:
-    """A learner and its settings; the defaults are the project's reference settings."""
+    """A learner and its settings; the defaults are the settings the risk models are specified with."""
 
     name: str
     weighting: str = "balanced"

@@ -1,4 +1,5 @@
-"""Reference SQL kept beside each job, written for an independent SQL engine (DuckDB).
+"""SQL statements kept beside the jobs, each stating what one job returns, written for an
+independent SQL engine (DuckDB).
 
 Each `.sql` file states in plain SQL what one job returns, over tables registered under
 their own names. The test suite runs them and compares results with the Spark jobs. A file

@@ -24,6 +24,7 @@ def typed(spark, rows: list[dict]):
     return typed_transactions(transactions(spark, rows))
 
 
+# Three made-up transactions of two customers.
 AGGREGATION_ROWS = [
     dict(CustomerId="C1", TransactionId="T1", BatchId="B1", Amount=1000.0, Value=1000, ProductId="P1", ProductCategory="airtime",
          ProviderId="PR1", ChannelId="CH1", FraudResult=0, TransactionStartTime="2018-11-15T02:18:49Z"),

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the same Parquet tables and comparing with Spark."""
+"""Running the jobs' SQL statements in DuckDB over the same Parquet tables and comparing with Spark."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import features
 from riskloom.sources.transactions import load_transactions
-from riskloom.sqlref import sql_text
+from riskloom.sql_statements import sql_text
 from tests.oracle import assert_same
 
 

@@ -1,9 +1,9 @@
-"""Jobs compared row by row with their reference SQL, on the small and the odd tables."""
+"""Jobs compared row by row with their SQL statements, on the small and the odd tables."""
 
 import pytest
 
 from riskloom.plans import catalog
-from riskloom.sqlref import sql_text
+from riskloom.sql_statements import sql_text
 from tests.oracle import assert_same
 
 # (job, key columns used to line rows up; None compares the job's own row order)

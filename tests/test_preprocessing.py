@@ -8,7 +8,7 @@ def _nums(spark):
     return spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (10.0, 5.0), (None, None)], "x double, c double")
 
 
-def test_fitted_statistics_follow_the_reference_definitions(spark):
+def test_fitted_statistics_follow_their_definitions(spark):
     df = _nums(spark)
     imp = pre.MedianImputer(inputCols=["x"]).fit(df)
     assert imp.getOrDefault(imp.medians) == [2.5]

@@ -1,7 +1,7 @@
 import pytest
 
 from riskloom.plans import catalog
-from riskloom.sqlref import sql_text
+from riskloom.sql_statements import sql_text
 from tests.oracle import assert_same
 
 # (job, key columns used to line rows up; None means the job's own order is compared)
