@@ -12,6 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from pyspark import StorageLevel
+
     from riskloom.sources.transactions import spread_small_source
 
-    return spread_small_source(spark.read.parquet(table_path(data_dir, name)))
+    df, small = spread_small_source(spark.read.parquet(table_path(data_dir, name)))
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if small else df

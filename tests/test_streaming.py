@@ -53,3 +53,21 @@ def test_upsert_of_a_second_batch_and_its_replay(spark, odd_dir):
     _same(store.table(), features.customer_features(tx))
     store.apply(second, "second")
     assert _rows(store.table()) == merged
+
+
+def test_stream_scoring_equals_batch_scoring(spark, odd_dir, sf_small):
+    from riskloom.operators import training
+    from riskloom.plans.scoring import score_request_batch
+    from riskloom.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="riskloom-score-")
+    split = training.labelled_split(read_table(spark, sf_small, "labelled_customers"))
+    model = training.fit_candidate(split, "RandomForest")
+    requests = read_table(spark, odd_dir, "score_requests")
+    batch = score_request_batch(model, requests, os.path.join(root, "decisions"), os.path.join(root, "quarantine"))
+    src = os.path.join(root, "in")
+    requests.repartition(3).write.parquet(src)
+    state = os.path.join(root, "stream")
+    streams.score_stream(spark, model, src, state, max_files_per_trigger=1, trigger={"once": True})
+    stream = streams.score_stream(spark, model, src, state, max_files_per_trigger=1)
+    assert _rows(stream.select(*batch.columns)) == _rows(batch)
