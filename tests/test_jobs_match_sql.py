@@ -35,6 +35,9 @@ CASES = [
     ("riskiest_cluster", None),
     ("risk_labels", ["CustomerId"]),
     ("validate_feature_table", ["CustomerId"]),
+    ("parse_request_records", ["request_id"]),
+    ("validate_features", ["request_id"]),
+    ("rejection_reasons", None),
     ("csv_roundtrip", ["TransactionId", "BatchId", "CustomerId", "TransactionStartTime", "Amount", "Value"]),
 ]
 
@@ -52,3 +55,10 @@ def test_job_matches_sql(spark, sf_small, odd_dir, name, keys):
 def test_feature_table_jobs_match_sql(spark, odd_dir, name):
     out = getattr(catalog, name)(spark, odd_dir)
     assert_same(out, sql_text(name), odd_dir, keys=["CustomerId"])
+
+
+@pytest.mark.parametrize("name", ["validate_features", "rejection_reasons", "parse_request_records"])
+def test_request_jobs_match_sql_at_larger_scale(spark, sf_mid, name):
+    out = getattr(catalog, name)(spark, sf_mid)
+    assert_same(out, sql_text(name), sf_mid, keys=["request_id"] if name != "rejection_reasons" else None,
+                ordered=name == "rejection_reasons")
