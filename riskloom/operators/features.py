@@ -41,17 +41,14 @@ def time_features(df: DataFrame) -> DataFrame:
     )
 
 
-def customer_rollup(tx: DataFrame, keep_null_customer: bool = False) -> DataFrame:
-    """One aggregate per customer holding every additive measure the features and RFM need.
+def customer_rollup(tx: DataFrame) -> DataFrame:
+    """One aggregate per non-null customer holding every measure the features and RFM need.
 
-    `tx` is the typed transaction table (NaN amounts already null). With
-    `keep_null_customer`, rows without a customer form one extra group, which the default
-    RFM snapshot needs (it is taken over all rows).
+    `tx` is the typed transaction table (NaN amounts already null).
     """
     a = F.col("Amount")
     t = _time_of(tx)
-    src = tx if keep_null_customer else tx.where(F.col(CUSTOMER_KEY).isNotNull())
-    return src.groupBy(CUSTOMER_KEY).agg(
+    return tx.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY).agg(
         F.count("TransactionId").alias("TotalTransactions"),
         F.count_distinct("BatchId").alias("UniqueBatches"),
         F.coalesce(F.sum(a), F.lit(0.0)).alias("TotalAmount"),
