@@ -512,7 +512,7 @@ def customer_features_upsert(spark: SparkSession, data_dir: str, cutoff: str = "
     cut = F.to_timestamp(F.lit(cutoff))
     first = tx.where(F.col("TransactionTime") < cut)
     second = tx.where(~(F.col("TransactionTime") < cut) | F.col("TransactionTime").isNull())
-    store = CustomerFeatureStore(spark, _out(spark, "feature_upsert", data_dir))
+    store = CustomerFeatureStore(spark, _fresh(spark, "feature_upsert", data_dir))
     store.apply(first, "first")
     store.apply(second, "second")
     store.apply(second, "second")

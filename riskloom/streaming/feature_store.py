@@ -6,13 +6,17 @@ bucket = pmod(xxhash64(CustomerId), buckets). Applying a batch:
 
 1. overwrites the ledger partitions of that batch id (dynamic partition overwrite), so
    applying the same batch again replaces rather than adds;
-2. recomputes the features of every customer in the buckets the batch touched, from the
-   ledger rows of those buckets only (partition pruning);
-3. overwrites those bucket partitions of the feature table.
-
-Untouched buckets keep their rows, new customers appear, and a re-applied batch changes
-nothing. Each step is an ordinary Spark write, so an executor lost mid-batch only costs a
-retry of that write.
+2. recomputes the features of the batch's customers only, from all their ledger rows
+   (the ledger is read for the touched buckets only, by partition pruning);
+3. carries the other customers of the touched buckets over from the stored table (saved to
+   the checkpoint folder first, because those partitions are about to be replaced);
+4. overwrites the touched bucket partitions of the feature table with both.
+
+Untouched buckets keep their rows and new customers appear. When all steps are done a marker
+for the batch id is written; a batch whose marker exists is skipped, so re-applying it changes
+nothing, while a batch interrupted before its marker is simply done again (every step above
+gives the same result when repeated). Each step is an ordinary Spark write, so an executor
+lost mid-batch only costs a retry of that write.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.features import customer_features
 from riskloom.schema import CUSTOMER_FEATURES, CUSTOMER_KEY
+from riskloom.session import checkpoint_root
 
 
 def bucket_of(key: str, buckets: int):
@@ -54,11 +59,22 @@ class CustomerFeatureStore:
         layout = posixpath.join(root, f"buckets={buckets}")
         self.ledger_path = posixpath.join(layout, "ledger")
         self.table_path = posixpath.join(layout, "features")
+        self.applied_path = posixpath.join(layout, "applied")
         self.buckets = buckets
         self.write_splits = write_splits
 
+    def is_applied(self, batch_id: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.applied_path, f"batch={batch_id}"))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def _mark_applied(self, batch_id: str) -> None:
+        marker = self.spark.createDataFrame([(str(batch_id),)], "batch_id string")
+        marker.write.mode("overwrite").parquet(posixpath.join(self.applied_path, f"batch={batch_id}"))
+
     def apply(self, typed_batch: DataFrame, batch_id: str) -> None:
         """Take in one batch of typed transactions under `batch_id` (idempotent per id)."""
+        if self.is_applied(batch_id):
+            return
         rows = (
             typed_batch.where(F.col(CUSTOMER_KEY).isNotNull())
             .withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
@@ -71,10 +87,29 @@ class CustomerFeatureStore:
         _overwrite_partitions(laid_out, self.ledger_path, "bucket", "batch")
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
+            self._mark_applied(batch_id)
             return
-        history = self.spark.read.parquet(self.ledger_path).where(F.col("bucket").isin(touched)).drop("batch")
-        feats = customer_features(history.drop("bucket")).withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
+        keys = rows.select(CUSTOMER_KEY).distinct()
+        history = (
+            self.spark.read.parquet(self.ledger_path)
+            .where(F.col("bucket").isin(touched))
+            .join(keys, CUSTOMER_KEY, "left_semi")
+            .drop("batch", "bucket")
+        )
+        fresh = customer_features(history)
+        stored = read_if_exists(self.spark, self.table_path)
+        if stored is not None:
+            checkpoint_root(self.spark)
+            others = (
+                stored.where(F.col("bucket").isin(touched))
+                .join(keys, CUSTOMER_KEY, "left_anti")
+                .select(CUSTOMER_KEY, *CUSTOMER_FEATURES)
+                .checkpoint(eager=True)
+            )
+            fresh = fresh.unionByName(others)
+        feats = fresh.withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
         _overwrite_partitions(feats.repartition("bucket"), self.table_path, "bucket")
+        self._mark_applied(batch_id)
 
     def table(self) -> DataFrame:
         """The current feature table: one row per customer taken in so far."""
