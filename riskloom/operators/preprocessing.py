@@ -241,22 +241,32 @@ class OneHotEncoder(Estimator, _HasColumns, _Persist):
     """One 0/1 column per category seen at fit time, sorted, none dropped; unseen or null gives zeros.
 
     Text categories name their own column (`ChannelId_1`); numeric ones are prefixed with the
-    column name (`PricingStrategy_4`).
+    column name (`PricingStrategy_4`). One output column per category only suits small
+    vocabularies: at most `maxCategories` values per column are learned (and reach the Spark
+    driver); a column with more fails the fit, and `pyspark.ml.feature.StringIndexer` with a
+    sparse `OneHotEncoder` is the tool for it.
     """
 
     outputType = Param(Params._dummy(), "outputType", "type of the indicator columns", TypeConverters.toString)
     dropInputs = Param(Params._dummy(), "dropInputs", "drop the encoded columns", TypeConverters.toBoolean)
+    maxCategories = Param(Params._dummy(), "maxCategories", "largest vocabulary learned per column", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False):
+    def __init__(
+        self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False, maxCategories: int = 1000
+    ):
         super().__init__()
-        self._setDefault(outputType="int", dropInputs=False)
+        self._setDefault(outputType="int", dropInputs=False, maxCategories=1000)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         vocab = []
+        cap = self.getOrDefault(self.maxCategories)
         for c in self.getInputCols():
-            values = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
+            found = df.where(F.col(c).isNotNull()).select(c).distinct().limit(cap + 1).collect()
+            if len(found) > cap:
+                raise ValueError(f"{c} has more than {cap} categories; index it instead of one column per category")
+            values = sorted(r[0] for r in found)
             if isinstance(df.schema[c].dataType, T.StringType):
                 vocab.append([(v, v) for v in values])
             else:

@@ -72,3 +72,10 @@ def test_fraud_free_table_keeps_the_fraud_column(spark):
     rows = [dict(r, FraudResult=0) for r in AGGREGATION_ROWS]
     out = feature_pipeline().fit(transactions(spark, rows)).transform(transactions(spark, rows))
     assert {r.CustomerId: r.FraudCount for r in out.collect()} == {"C1": 0, "C2": 0}
+
+
+def test_one_hot_refuses_a_vocabulary_beyond_its_cap(spark):
+    df = spark.createDataFrame([(str(i),) for i in range(20)], "c string")
+    with pytest.raises(ValueError):
+        pre.OneHotEncoder(inputCols=["c"], maxCategories=10).fit(df)
+    assert len(pre.OneHotEncoder(inputCols=["c"], maxCategories=20).fit(df).indicator_names()) == 20
