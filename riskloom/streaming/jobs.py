@@ -73,12 +73,18 @@ def customer_features_stream(
 
 
 def append_new_keys(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Append rows whose key is not yet stored; replaying the same rows adds nothing."""
-    rows = df.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets))
+    """Append rows whose key is not yet stored; replaying the same rows adds nothing.
+
+    Stored keys are read only from the bucket partitions the new rows fall into."""
+    rows = df.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets)).persist()
+    new = rows
     stored = read_if_exists(df.sparkSession, path)
     if stored is not None:
-        rows = rows.join(stored.select(key, "bucket"), [key, "bucket"], "left_anti")
-    rows.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        seen = stored.where(F.col("bucket").isin(touched)).select(key, "bucket")
+        new = rows.join(seen, [key, "bucket"], "left_anti")
+    new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
+    rows.unpersist()
 
 
 def score_stream(
