@@ -378,6 +378,13 @@ def labelled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.labelled_rfm(spark, table_path(data_dir, "transactions"))
 
 
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, risk score and riskiest flag of the segments built from raw transactions."""
+    use_utc(spark)
+    labelled = jobs.labelled_rfm(spark, table_path(data_dir, "transactions"))
+    return segmentation.segment_scores(segmentation.cluster_profile(labelled))
+
+
 # ---------------------------------------------------------------- whole jobs
 
 

@@ -29,3 +29,14 @@ def test_exactly_one_cluster_is_flagged_and_it_is_the_riskiest(spark, sf_small):
     score = np.rint(prof.r * 100) / 100 - 10 * prof.f - 5 * prof.m
     assert score.idxmax() == flagged[0]
     assert labelled[labelled.Cluster.isna()].is_high_risk.isna().all()
+
+
+def test_segment_profile_flags_one_riskiest_segment(spark, sf_small):
+    from riskloom.plans import catalog
+
+    prof = catalog.segment_profile(spark, sf_small).toPandas()
+    assert len(prof) == 3 and prof.is_riskiest.sum() == 1
+    top = prof.sort_values(["RiskScore", "Cluster"], ascending=[False, True]).iloc[0]
+    assert bool(top.is_riskiest)
+    tx = load_transactions(spark, f"{sf_small}/transactions.parquet")
+    assert prof.CustomerCount.sum() == features.rfm(tx).where("Recency IS NOT NULL").count()
