@@ -109,13 +109,13 @@ def _with_snapshot(rollup: DataFrame, snapshot: Column | None, tx: DataFrame | N
     """Attach the snapshot instant to every customer row.
 
     Without a caller snapshot it is the latest time over all rows of `tx` (rows without a
-    customer included) plus one day: a one-row global aggregate, broadcast to the customers.
+    customer included) plus one day: a global aggregate used as a scalar subquery.
     """
     customers = rollup.where(F.col(CUSTOMER_KEY).isNotNull())
     if snapshot is not None:
         return customers.withColumn("_snapshot", snapshot)
-    latest = tx.agg((F.max(_time_of(tx)) + F.expr("INTERVAL 24 HOURS")).alias("_snapshot"))
-    return customers.crossJoin(F.broadcast(latest))
+    latest = tx.agg(F.max(_time_of(tx)) + F.expr("INTERVAL 24 HOURS")).scalar()
+    return customers.withColumn("_snapshot", latest)
 
 
 def _rfm_columns() -> list[Column]:

@@ -56,8 +56,8 @@ def _schema_rows(df: DataFrame) -> DataFrame:
 
 def table_overview(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type name, and the table's row and column counts."""
-    shape = df.agg(F.count(F.lit(1)).alias("rows")).withColumn("columns", F.lit(len(df.columns)).cast("int"))
-    return _schema_rows(df).crossJoin(F.broadcast(shape))
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return _schema_rows(df).select("*", rows.alias("rows"), F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
 def column_catalog(df: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -271,8 +271,11 @@ def approx_cardinality(
     if not small:
         return _one_row_to_long(one, columns, "distinct_values")
     exact = tx.agg(*[F.count_distinct(c).alias(c) for c in small])
-    merged = one.select(*[c for c in columns if c not in small]).crossJoin(exact)
-    return _one_row_to_long(merged, columns, "distinct_values")
+    large = [c for c in columns if c not in small]
+    parts = _one_row_to_long(exact, small, "distinct_values")
+    if large:
+        parts = _one_row_to_long(one, large, "distinct_values").unionByName(parts)
+    return parts.orderBy(column_order(columns))
 
 
 def _one_row_to_long(one: DataFrame, columns: Sequence[str], value_name: str) -> DataFrame:

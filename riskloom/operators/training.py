@@ -60,16 +60,14 @@ def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Per label: customers, balanced weight n / (2 n_label), and the boosting weight
     (negatives / positives for label 1, 1 for label 0)."""
     counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("customers"))
-    totals = counts.agg(
-        F.sum("customers").alias("_n"),
-        F.sum(F.when(F.col(label) == 1, F.col("customers"))).alias("_pos"),
-        F.sum(F.when(F.col(label) == 0, F.col("customers"))).alias("_neg"),
-    )
-    out = counts.crossJoin(F.broadcast(totals)).select(
+    n = counts.agg(F.sum("customers")).scalar()
+    pos = counts.agg(F.sum(F.when(F.col(label) == 1, F.col("customers")))).scalar()
+    neg = counts.agg(F.sum(F.when(F.col(label) == 0, F.col("customers")))).scalar()
+    out = counts.select(
         label,
         "customers",
-        (F.col("_n") / (2.0 * F.col("customers"))).alias("balanced_weight"),
-        F.when(F.col(label) == 1, F.try_divide(F.col("_neg").cast("double"), F.col("_pos"))).otherwise(F.lit(1.0)).alias("boost_weight"),
+        (n / (2.0 * F.col("customers"))).alias("balanced_weight"),
+        F.when(F.col(label) == 1, F.try_divide(neg.cast("double"), pos)).otherwise(F.lit(1.0)).alias("boost_weight"),
     )
     return out.orderBy(label)
 

@@ -280,8 +280,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and share of each risk label."""
     lc = labelled_customers_of(spark, data_dir).where(F.col(LABEL).isNotNull())
     counts = lc.groupBy(LABEL).agg(F.count(F.lit(1)).alias("customers"))
-    total = counts.agg(F.sum("customers").alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).select(LABEL, "customers", (F.col("customers") / F.col("_n")).alias("share")).orderBy(LABEL)
+    total = counts.agg(F.sum("customers")).scalar()
+    return counts.select(LABEL, "customers", (F.col("customers") / total).alias("share")).orderBy(LABEL)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
