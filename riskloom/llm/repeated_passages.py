@@ -5,8 +5,8 @@ digit first, and a group goes on to the next digit only while it can still hold
 left in one group at full depth are exactly the repeated 50-byte windows. The digits are chosen
 so that few suffixes need all of them:
 
-1. *Anchor*: every window is filed under the 18-byte string inside it with the smallest hash.
-   Neighbouring windows mostly share their anchor, so one entry stands for about 17 windows.
+1. *Anchor*: every window is filed under the 22-byte string inside it with the smallest hash.
+   Neighbouring windows mostly share their anchor, so one entry stands for about 15 windows.
    Anchors are dealt to tasks by hash and sorted there; one that a single document holds is done.
 2. *Stretch*: the whole string that the neighbouring windows of one anchor cover. All documents
    but the first that hold an equal stretch lose all its windows. If an anchor has one stretch
@@ -31,7 +31,7 @@ from riskloom.llm.text_arrays import Texts, chunks, mix, prefix_hashes, span_has
 from riskloom.session import checkpoint_root
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 18
+ANCHOR_BYTES = 22
 # Text whose anchors one sorting task takes: about two million entries.
 BYTES_PER_TASK = 32 << 20
 _POSITION_BITS = np.uint64((1 << 31) - 1)
@@ -97,58 +97,80 @@ def _by_document(ids: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
         yield int(ids[at]), *(p.tobytes() for p in part)
 
 
-_ENTRIES = "task int, doc_id binary, anchor binary, content binary, known long"
-_MARKS = "doc_id long, removed binary, open binary"
+_ENTRIES = pa.schema(
+    [("task", pa.int32()), ("ids", pa.binary()), ("anchor", pa.binary()), ("content", pa.binary()), ("known", pa.int64())]
+)
+_MARKS = pa.schema([("doc_id", pa.int64()), ("removed", pa.binary()), ("open", pa.binary())])
 
 
-def _enter(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Digit 1, first half: file the stretches of some texts by anchor.
+def _deal(ids: np.ndarray, anchor: np.ndarray, content: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """Pack the strings of some texts for the tasks that sort them, one row for each task.
 
-    Of equal stretches in the same lot of texts only the first document's is passed on, so a
-    passage in a third of all documents doesn't pile up. The others are known to be repeats:
-    they go along with `known`, the document's id, to come out with the other marks.
+    Of equal strings in this lot only the first document's is passed on, so a passage in a
+    third of all documents doesn't pile up. The others are known to be repeats: they go along
+    under `known`, their document's id, to come out with the other marks.
     """
-    names = ["task", "doc_id", "anchor", "content", "known"]
-    schema = pa.schema(list(zip(names, [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64()], strict=True)))
+    order = np.lexsort((ids, content, anchor))
+    ids, anchor, content = ids[order], anchor[order], content[order]
+    new = _changes(anchor, content)
+    later = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    rows = [(doc % tasks, None, None, removed, doc) for doc, removed in _by_document(ids[later], content[later])]
+    ids, anchor, content = ids[new], anchor[new], content[new]
+    task = (mix(anchor) % np.uint64(tasks)).astype(np.int32)
+    order = np.lexsort((ids, task))
+    for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
+        if len(part):
+            rows.append((int(task[part[0]]), *(v[part].tobytes() for v in (ids, anchor, content)), None))
+    return pa.RecordBatch.from_pylist([dict(zip(_ENTRIES.names, row, strict=True)) for row in rows], _ENTRIES)
+
+
+def _changes(*sorted_values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; true at the start."""
+    new = np.zeros(len(sorted_values[0]), bool)
+    new[:1] = True
+    for values in sorted_values:
+        new[1:] |= values[1:] != values[:-1]
+    return new
+
+
+def _stretches(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Digits 1 and 2: every stretch of the texts, filed by anchor."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = find_stretches(texts_of(batch["text"]))
+            yield _deal(_ids(batch["doc_id"])[found.owner], found.anchor, found.content, tasks)
+
+    return enter
+
+
+def _windows(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Digit 3: the single windows of the open stretches."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             found = find_stretches(texts_of(batch["text"]))
-            ids = _ids(batch["doc_id"])[found.owner]
-            order = np.lexsort((ids, found.content, found.anchor))
-            ids, anchor, content = ids[order], found.anchor[order], found.content[order]
-            new = np.ones(len(ids), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
-            leader = ids[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(ids) else ids
-            later = ids > leader
-            rows = [
-                (int(doc) % tasks, None, None, removed, doc) for doc, removed in _by_document(ids[later], content[later])
-            ]
-            ids, anchor, content = ids[new], anchor[new], content[new]
-            task = (mix(anchor) % np.uint64(tasks)).astype(np.int32)
-            order = np.argsort(task, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
-                if len(part):
-                    rows.append((int(task[part[0]]), *(v[part].tobytes() for v in (ids, anchor, content)), None))
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], schema)
+            chosen = np.flatnonzero(_in_lists(found.owner, found.content, batch["open"]))
+            owner, _, hashes = _single_windows(found, chosen)
+            anchor = np.repeat(found.anchor[chosen], (found.last - found.first + 1)[chosen])
+            yield _deal(_ids(batch["doc_id"])[owner], anchor, hashes, tasks)
 
     return enter
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digits 1 and 2: sort this task's entries by anchor and stretch, and mark what repeats.
+    """Sort this task's strings by anchor and content, and mark what repeats.
 
-    `removed` lists a document's stretches that an earlier document has whole; `open` those
-    whose anchor also stands in other stretches, so that single windows must be compared.
+    `removed` lists a document's strings that an earlier document has too; `open` those whose
+    anchor also stands in other strings, so that parts of them may be repeats.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("removed", pa.binary()), ("open", pa.binary())])
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         known = batch.filter(batch["known"].is_valid())
         if known.num_rows:
             empty = pa.array([b""] * known.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([known["known"], known["content"], empty], schema=schema)
-        for ids, anchor, content in zip(batch["doc_id"], batch["anchor"], batch["content"], strict=True):
+            yield pa.RecordBatch.from_arrays([known["known"], known["content"], empty], schema=_MARKS)
+        for ids, anchor, content in zip(batch["ids"], batch["anchor"], batch["content"], strict=True):
             if ids.is_valid:
                 parts.append(
                     tuple(
@@ -170,8 +192,7 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     order = np.lexsort((ids, content, anchor))
     ids, anchor, content = ids[order], anchor[order], content[order]
-    group = np.append(True, anchor[1:] != anchor[:-1])
-    new = group | np.append(True, content[1:] != content[:-1])
+    group, new = _changes(anchor), _changes(anchor, content)
     later = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
     number = np.cumsum(group) - 1
     several = np.bincount(number, weights=new)[number] > 1
@@ -181,18 +202,13 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, removed, stays in _by_document(ids[wanted], content[wanted], later[wanted])
     ]
     for start in range(0, len(rows), 10_000):
-        yield pa.RecordBatch.from_pylist(rows[start : start + 10_000], schema)
+        yield pa.RecordBatch.from_pylist(rows[start : start + 10_000], _MARKS)
 
 
 def _pick(values: bytes, flags: bytes, flag: int) -> bytes:
     return np.frombuffer(values, np.uint64)[np.frombuffer(flags, np.uint8) == flag].tobytes()
 
 
-def _among(found: Stretches, marks: pa.Array) -> np.ndarray:
-    """Which stretches are in the list of their own document."""
-    return _in_lists(found.owner, found.content, marks)
-
-
 def _in_lists(owner: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Whether each value is in its owner's list of numbers, or of binaries that pack numbers."""
     flat = lists.flatten()
@@ -215,30 +231,17 @@ def _single_windows(found: Stretches, chosen: np.ndarray) -> tuple[np.ndarray, n
     return np.repeat(found.owner[chosen], counts), starts, span_hashes(found.prefix, starts, starts + WINDOW_BYTES)
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digit 3: the single windows of the open stretches."""
-    for batch in chunks(batches):
-        found = find_stretches(texts_of(batch["text"]))
-        chosen = np.flatnonzero(_among(found, batch["open"]))
-        owner, _, hashes = _single_windows(found, chosen)
-        counts = (found.last - found.first + 1)[chosen]
-        anchor = np.repeat(found.anchor[chosen], counts).view(np.int32)
-        ids = _ids(batch["doc_id"])[owner]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(anchor), pa.array(hashes.view(np.int64))], ["id", "anchor", "window"]
-        )
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the marked windows out of the texts."""
     for batch in chunks(batches):
         texts = texts_of(batch["text"])
         found = find_stretches(texts)
         change = np.zeros(len(texts.data) + WINDOW_BYTES + 1, np.int32)
-        gone = _among(found, batch["removed"])
+        gone = _in_lists(found.owner, found.content, batch["removed"])
         np.add.at(change, found.first[gone], 1)
         np.add.at(change, found.last[gone] + WINDOW_BYTES, -1)
-        owner, starts, hashes = _single_windows(found, np.flatnonzero(_among(found, batch["open"]) & ~gone))
+        still_open = _in_lists(found.owner, found.content, batch["open"]) & ~gone
+        owner, starts, hashes = _single_windows(found, np.flatnonzero(still_open))
         starts = starts[_in_lists(owner, hashes, batch["windows"])]
         np.add.at(change, starts, 1)
         np.add.at(change, starts + WINDOW_BYTES, -1)
@@ -278,25 +281,25 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
     made = {"n_bytes", "n_removed", "n_spans", "kept", "removed", "open", "windows", "id"}
     texts = documents.select(*[c for c in documents.columns if c.lower() not in made])
-    marks = (
-        texts.select("doc_id", "text")
-        .mapInArrow(_enter(tasks), _ENTRIES)
-        .repartition(tasks, "task")
-        .mapInArrow(_sort, _MARKS)
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open"))
-        .checkpoint()
-    )
-    placed = texts.withColumn("id", F.coalesce("doc_id", F.lit(NO_ID)))
-    marked = placed.join(marks, "id", "left")
-    open_marks = F.exists("open", lambda x: F.octet_length(x) > 0)
-    windows = (
-        marked.where(open_marks).select("doc_id", "text", "open").mapInArrow(_windows, "id long, anchor int, window long")
-    )
-    firsts = windows.groupBy("anchor", "window").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    repeats = windows.join(firsts.where("first < last"), ["anchor", "window"]).where("id > first")
-    repeats = repeats.groupBy("id").agg(F.collect_set("window").alias("windows"))
+    marks = _marks(texts.select("doc_id", "text").mapInArrow(_stretches(tasks), _ddl(_ENTRIES)), tasks).checkpoint()
+    marked = texts.withColumn("id", F.coalesce("doc_id", F.lit(NO_ID))).join(marks, "id", "left")
+    still_open = marked.where(F.exists("open", lambda x: F.octet_length(x) > 0)).select("doc_id", "text", "open")
+    repeats = _marks(still_open.mapInArrow(_windows(tasks), _ddl(_ENTRIES)), tasks)
+    repeats = repeats.select("id", F.col("removed").alias("windows"))
     rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
     return marked.join(repeats, "id", "left").mapInArrow(
         _cut, f"{rest}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+
+
+def _marks(entries: DataFrame, tasks: int) -> DataFrame:
+    """The repeats among the entries, one row for each document that has any."""
+    marks = entries.repartition(tasks, "task").mapInArrow(_sort, _ddl(_MARKS))
+    return marks.groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open")
+    )
+
+
+def _ddl(schema: pa.Schema) -> str:
+    kinds = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
