@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import near_duplicates, repeated_passages
+from riskloom.llm import bpe, near_duplicates, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +27,16 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     cut = repeated_passages.remove_repeated_passages(documents)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vocabulary_file(name: str = "word_bpe_49k.json") -> str:
+    """Text of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of each document, and digests of its token ids and of what they decode to."""
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), vocabulary_file())
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

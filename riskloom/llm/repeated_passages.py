@@ -32,8 +32,8 @@ from riskloom.session import checkpoint_root
 
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 22
-# Text whose anchors one sorting task takes: about two million entries.
-BYTES_PER_TASK = 32 << 20
+# Text whose anchors one sorting task takes: about 900,000 entries.
+BYTES_PER_TASK = 12 << 20
 _POSITION_BITS = np.uint64((1 << 31) - 1)
 # Documents without an id come after all others.
 NO_ID = 2**63 - 1
