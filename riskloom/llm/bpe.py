@@ -13,7 +13,6 @@ marks word ends; the files are never copied or trained here.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import json
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator

@@ -29,8 +29,6 @@ MIN_SIMILARITY = 0.8
 # 24 sketches of 6 shingles find 99.9% of the pairs at similarity 0.8 and fewer than 2% at 0.3.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
-# Each verification round compares a group's members with so many times more of each other.
-ROUND_GROWTH = 16
 
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -156,9 +154,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     null texts count as empty. Rows without a doc_id take part; a class of such rows alone has a
     null class_id. Repeated rows fall into one class. An empty table gives an empty result.
 
-    Exact copies are folded into one text before anything is compared. Documents of a bucket
-    are compared with its first text, then the parts not yet linked with 16, 256, ... of
-    the others until none is left untried, so linked copies are never expanded into all pairs.
+    Exact copies are folded into one text before anything is compared, and linked texts are never
+    expanded into all pairs.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
@@ -201,53 +198,46 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """Labels (node, label) of the texts that some chain of similar texts links.
 
-    `members` (sketch, node) says which texts share a sketch. A round picks some texts of each
-    bucket, compares the others that are not linked to them yet, and joins what is similar.
+    `members` (sketch, node) says which texts share a sketch. In each round every bucket picks one
+    of its texts by a random order of that round. A group of texts linked so far is compared with
+    a picked text once, whatever its size, so a round's comparisons follow the number of groups.
+    Rounds go on until one finds no new link.
     """
     spark = members.sparkSession
     labels = spark.createDataFrame([], "node long, label long")
     links = spark.createDataFrame([], "a long, b long")
-    tried = links
-    slots = 1
+    turn = 0
     while True:
         placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        split = placed.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_members = placed.join(split.select("sketch"), "sketch")
-        slot = F.pmod(F.xxhash64("node"), F.lit(slots))
-        chosen = open_members.groupBy("sketch", slot.alias("slot")).agg(
-            F.min(F.struct("node", "label")).alias("chosen")
+        order = F.xxhash64("node", F.lit(turn))
+        picked = placed.groupBy("sketch").agg(
+            F.min(F.struct(order.alias("order"), "node", "label")).alias("picked"),
+            F.min("label").alias("low"),
+            F.max("label").alias("high"),
         )
-        pairs = (
-            open_members.join(chosen.select("sketch", "chosen.node", "chosen.label").toDF("sketch", "other", "other_label"), "sketch")
-            .where("label != other_label")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-            .checkpoint()
-        )
-        if pairs.isEmpty():
-            if _all_chosen(open_members, slots):
-                return labels
-            slots *= ROUND_GROWTH
-            continue
-        compared = (
+        picked = picked.where("low < high").select("sketch", "picked")
+        tests = placed.join(picked, "sketch").where("label != picked.label")
+        if turn:
+            pairs = tests.groupBy("label", "picked").agg(F.min("node").alias("node"))
+        else:
+            # Nothing is linked yet: every text starts with the first of the texts picked for it.
+            pairs = tests.groupBy("node").agg(F.min("picked").alias("picked"))
+        pairs = pairs.select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
+        found = (
             pairs.join(shingles.withColumnRenamed("node", "a"), "a")
             .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("other_shingles")), "b")
             .mapInArrow(_verify, "a long, b long, similarity double")
             .where("similarity > 0")
             .select("a", "b")
+            .checkpoint()
         )
-        links = links.unionByName(compared).checkpoint()
-        tried = tried.unionByName(pairs)
-        labels = connected_groups(links)
-        slots *= ROUND_GROWTH
-
-
-def _all_chosen(open_members: DataFrame, slots: int) -> bool:
-    """Whether every text of every open bucket has had a slot of its own."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(slots))
-    crowded = open_members.groupBy("sketch", slot).agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    return crowded.where("low < high").isEmpty()
+        if found.isEmpty():
+            if turn:
+                return labels
+        else:
+            links = links.unionByName(found)
+            labels = connected_groups(links)
+        turn += 1
 
 
 def keep_first_of_class(documents: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def _windows(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """Digit 3: the single windows of the open stretches."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(b.filter(b["open"].is_valid()) for b in batches):
             found = find_stretches(texts_of(batch["text"]))
             chosen = np.flatnonzero(_in_lists(found.owner, found.content, batch["open"]))
             owner, _, hashes = _single_windows(found, chosen)
@@ -281,10 +281,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
     made = {"n_bytes", "n_removed", "n_spans", "kept", "removed", "open", "windows", "id"}
     texts = documents.select(*[c for c in documents.columns if c.lower() not in made])
-    marks = _marks(texts.select("doc_id", "text").mapInArrow(_stretches(tasks), _ddl(_ENTRIES)), tasks).checkpoint()
+    marks = _marks(texts.select("doc_id", "text").mapInArrow(_stretches(tasks), _ddl(_ENTRIES)), tasks)
     marked = texts.withColumn("id", F.coalesce("doc_id", F.lit(NO_ID))).join(marks, "id", "left")
-    still_open = marked.where(F.exists("open", lambda x: F.octet_length(x) > 0)).select("doc_id", "text", "open")
-    repeats = _marks(still_open.mapInArrow(_windows(tasks), _ddl(_ENTRIES)), tasks)
+    # The same columns and rows as below, so that Spark moves texts and marks once for both.
+    repeats = _marks(marked.mapInArrow(_windows(tasks), _ddl(_ENTRIES)), tasks)
     repeats = repeats.select("id", F.col("removed").alias("windows"))
     rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
     return marked.join(repeats, "id", "left").mapInArrow(
