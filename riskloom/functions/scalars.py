@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Valid time text: date, 'T', time, optional fraction of a second, then Z or a +HH:MM / -HH:MM offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -38,7 +38,9 @@ def as_instant(ts: str | Column) -> Column:
 def whole_days(start: str | Column, end: str | Column) -> Column:
     """Elapsed time from start to end in whole 24-hour days, rounded toward negative infinity."""
     diff = F.unix_micros(as_instant(end)) - F.unix_micros(as_instant(start))
-    return F.floor(diff / F.lit(MICROS_PER_DAY)).cast("bigint")
+    # Whole numbers throughout: a quotient of doubles is a day off over some centuries.
+    day = F.lit(MICROS_PER_DAY)
+    return F.call_function("div", diff - F.pmod(diff, day), day)
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -253,10 +253,10 @@ class OneHotEncoder(Estimator, _HasColumns, _Persist):
 
     @keyword_only
     def __init__(
-        self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False, maxCategories: int = 1000
+        self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False, maxCategories: int = 2**31 - 1
     ):
         super().__init__()
-        self._setDefault(outputType="int", dropInputs=False, maxCategories=1000)
+        self._setDefault(outputType="int", dropInputs=False, maxCategories=2**31 - 1)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, df: DataFrame) -> OneHotModel:

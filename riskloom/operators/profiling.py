@@ -183,6 +183,9 @@ def histogram(long: DataFrame, bins: int, name: str = "series") -> DataFrame:
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     )
     idx = F.floor((F.col("value") - F.col("_lo")) * F.lit(bins) / (F.col("_hi") - F.col("_lo"))) + 1
+    # Rounding can put a value on an edge one bin off, so the edges themselves decide.
+    edge = lambda i: F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    idx = F.when(F.col("value") < edge(idx - 1), idx - 1).when(F.col("value") >= edge(idx), idx + 1).otherwise(idx)
     binned = (
         long.join(F.broadcast(rng), name)
         .select(name, F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
@@ -190,12 +193,11 @@ def histogram(long: DataFrame, bins: int, name: str = "series") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     grid = rng.select(name, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     out = grid.join(binned, [name, "bin"], "left").select(
         name,
         "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
-        F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * width).alias("upper"),
+        edge(F.col("bin") - 1).alias("lower"),
+        F.when(F.col("bin") == bins, F.col("_hi")).otherwise(edge(F.col("bin"))).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
     return out
@@ -256,26 +258,13 @@ def cardinality(tx: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def approx_cardinality(
-    tx: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02, exact_below: int = 2_000
+    tx: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01
 ) -> DataFrame:
     """HyperLogLog++ distinct counts: fixed memory per column, relative error about `rsd`
-    (one standard deviation; Spark's sketch gets markedly slower below 0.02).
-
-    Columns whose estimate is below `exact_below` are counted exactly in a second pass; their
-    few distinct values make that cheap, and it removes the sketch's rounding on small counts.
-    """
+    (one standard deviation)."""
     columns = list(columns) if columns is not None else string_columns(tx)
     one = tx.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    estimates = one.first().asDict()
-    small = [c for c in columns if estimates[c] < exact_below]
-    if not small:
-        return _one_row_to_long(one, columns, "distinct_values")
-    exact = tx.agg(*[F.count_distinct(c).alias(c) for c in small])
-    large = [c for c in columns if c not in small]
-    parts = _one_row_to_long(exact, small, "distinct_values")
-    if large:
-        parts = _one_row_to_long(one, large, "distinct_values").unionByName(parts)
-    return parts.orderBy(column_order(columns))
+    return _one_row_to_long(one, columns, "distinct_values").orderBy(column_order(columns))
 
 
 def _one_row_to_long(one: DataFrame, columns: Sequence[str], value_name: str) -> DataFrame:

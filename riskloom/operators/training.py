@@ -156,23 +156,16 @@ def labelled_split(labelled: DataFrame, seed: int = 42) -> DataFrame:
     return stratified_split(rows, LABEL, CUSTOMER_KEY, 0.2, seed)
 
 
-ROWS_PER_TRAINING_PARTITION = 100_000
-
-
 def fit_candidate(split: DataFrame, name: str, version: str | None = None) -> PipelineModel:
     """Fit one candidate on the training part only.
 
-    The iterative learners run one Spark job per step (200 boosting rounds are well over a
-    thousand jobs), so the cached training rows get about one partition per
-    `ROWS_PER_TRAINING_PARTITION` rows: small tables are not split into many tiny tasks and
-    large ones still use every executor.
+    The iterative learners run one Spark job per step, so the training rows are kept, dealt by
+    customer over the session's shuffle partitions.
     """
     cand = CANDIDATES[name]
     train = with_weights(split.where(F.col("split") == "train"), cand.weighting)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum(WEIGHT).alias("w")).first()
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism * 4, -(-stats["n"] // ROWS_PER_TRAINING_PARTITION)))
-    train = train.repartition(parts).cache()
-    total_weight = stats["w"] or 1.0
+    total_weight = train.agg(F.sum(WEIGHT)).first()[0] or 1.0
+    train = train.repartition(CUSTOMER_KEY).cache()
     model = model_pipeline(cand, float(total_weight), version or f"{name}_v1").fit(train)
     train.unpersist()
     return model

@@ -114,8 +114,14 @@ def _errors(flags: list[tuple[str, Column]]) -> Column:
 
 def parsed(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds `_obj` (the body as VARIANT) and `_keys` (its top-level keys, null unless an object)."""
-    return requests.withColumn("_keys", F.json_object_keys(F.col(body))).withColumn(
-        "_obj", F.when(F.col("_keys").isNotNull(), F.try_parse_json(F.col(body)))
+    # As the only element of a list, the body can't carry anything behind its object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    alone = F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull()
+    return (
+        requests.withColumn("_listed", listed)
+        .withColumn("_keys", F.when(F.col("_listed").isNotNull() & alone, F.json_object_keys(F.col(body))))
+        .withColumn("_obj", F.when(F.col("_keys").isNotNull(), F.try_variant_get(F.col("_listed"), "$[0]", "variant")))
+        .drop("_listed")
     )
 
 

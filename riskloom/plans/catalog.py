@@ -20,7 +20,7 @@ from riskloom.operators import preprocessing as pre
 from riskloom.operators.training import select_model_columns
 from riskloom.plans import jobs, reports, scoring
 from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
-from riskloom.session import checkpoint_root, output_path, use_utc
+from riskloom.session import checkpoint_root, output_path, path_exists, use_utc
 from riskloom.sources import csv_files
 from riskloom.sources.tables import read_table, table_path
 from riskloom.sources.transactions import load_transactions, read_transactions
@@ -445,9 +445,7 @@ def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where `train_and_select` keeps the best model for this data folder; trains it when absent."""
     out = _out(spark, "models", data_dir)
     path = posixpath.join(out, "model")
-    try:
-        jobs.load_model(path)
-    except FileNotFoundError:
+    if not path_exists(spark, path):
         train_and_select(spark, data_dir).collect()
     return path
 
@@ -472,8 +470,13 @@ def parse_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict, reasons and typed features of each distinct scoring request."""
-    return scoring.validated_requests(score_requests_of(spark, data_dir)).drop("received_at", "body")
+    """Verdict, reasons and typed features of each distinct scoring request.
+
+    Rejected requests are also written to a quarantine table with their errors."""
+    validated = scoring.validated_requests(score_requests_of(spark, data_dir))
+    rejects = posixpath.join(_out(spark, "validation", data_dir), "quarantine")
+    scoring.quarantine(validated).write.mode("overwrite").parquet(rejects)
+    return validated.drop("received_at", "body")
 
 
 def validate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from riskloom.operators import evaluation, features, training
 from riskloom.operators.feature_stages import feature_pipeline
 from riskloom.operators.segmentation import label_segments
 from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
-from riskloom.session import checkpoint_root
+from riskloom.session import checkpoint_root, path_exists
 from riskloom.sources.transactions import read_transactions, typed_transactions
 
 log = logging.getLogger(__name__)
@@ -115,10 +115,9 @@ def train_one(spark: SparkSession, labelled: DataFrame, name: str, out_dir: str,
 
 def load_model(path: str) -> PipelineModel:
     """The saved whole pipeline; a missing model fails here, before any data is read."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}") from exc
+    if not path_exists(SparkSession.active(), path):
+        raise FileNotFoundError(f"no saved model at {path}")
+    return PipelineModel.load(path)
 
 
 def score_batch(model: PipelineModel, customers: DataFrame) -> DataFrame:

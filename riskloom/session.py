@@ -32,6 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A location for a job's written tables, models and stream checkpoints, under the shared folder."""
     return posixpath.join(checkpoint_root(spark), "outputs", *parts)

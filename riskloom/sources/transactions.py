@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,64 +22,17 @@ def conform(df: DataFrame, schema=TRANSACTION_SCHEMA) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-SMALL_SOURCE_BYTES = 1 << 30
-
-
-def is_small_source(df: DataFrame, max_bytes: int = SMALL_SOURCE_BYTES) -> bool:
-    """True for a source of fewer files than the default parallelism and below `max_bytes`."""
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files or len(files) >= spark.sparkContext.defaultParallelism:
-        return False
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total > max_bytes:
-            return False
-    return True
-
-
-def spread_small_source(df: DataFrame, max_bytes: int = SMALL_SOURCE_BYTES) -> tuple[DataFrame, bool]:
-    """Spread a small source over every core once after the scan; returns (rows, spread).
-
-    A Parquet row group is read by one task, so a source of a few files with one row group
-    each is read, parsed and pre-aggregated by a few tasks however many cores there are. A
-    small source (see `is_small_source`) is re-spread round-robin, and the caller keeps the
-    spread rows in memory: a job with several branches over one table (features, medians and
-    the snapshot, say) then decodes the file once instead of once per branch. A large source
-    is left as it is: its many files and row groups already give parallel scan tasks, and
-    re-shuffling or caching it would cost more than it saves.
-    """
-    if not is_small_source(df, max_bytes):
-        return df, False
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism), True
-
-
-def _keep(df: DataFrame, small: bool) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK) if small else df
-
-
-def _read(spark: SparkSession, path: str, fmt: str) -> tuple[DataFrame, bool]:
-    if fmt == "csv":
-        df = spark.read.csv(path, header=True, schema=TRANSACTION_SCHEMA, enforceSchema=False)
-    else:
-        df = spark.read.format(fmt).load(path)
-    conform(df)  # fails at once on a missing column, before any work
-    spread, small = spread_small_source(df)
-    return conform(spread), small
-
-
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw transactions as stored, with the declared 16-column schema.
+    """Raw transactions as stored, with the declared 16-column schema; read afresh each time.
 
     Parquet is read with its own footer schema and then conformed, so filters and column
-    pruning still reach the scan. CSV is read with the declared schema and a header.
+    pruning still reach the scan. CSV folders are read as `csv_files.write_csv` leaves them.
     """
-    df, small = _read(spark, path, fmt)
-    return _keep(df, small)
+    if fmt == "csv":
+        from riskloom.sources.csv_files import read_csv
+
+        return read_csv(spark, path)
+    return conform(spark.read.format(fmt).load(path))
 
 
 def typed_transactions(raw: DataFrame) -> DataFrame:
@@ -90,7 +42,5 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
 
 
 def load_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """`read_transactions` followed by `typed_transactions` (a small source is kept in memory
-    once typed, so its times are parsed once)."""
-    df, small = _read(spark, path, fmt)
-    return _keep(typed_transactions(df), small)
+    """`read_transactions` followed by `typed_transactions`."""
+    return typed_transactions(read_transactions(spark, path, fmt))

@@ -105,4 +105,6 @@ def score_stream(
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", posixpath.join(root, "checkpoint"))
     _run(writer, trigger or {"availableNow": True})
-    return spark.read.parquet(decisions).drop("bucket")
+    # The declared columns: without an accepted request there is no file to read them from.
+    columns = decide(model, validated_requests(spark.createDataFrame([], REQUEST_SCHEMA))).schema
+    return spark.read.schema(columns).parquet(decisions)

@@ -24,12 +24,14 @@ def typed(spark, rows: list[dict]):
     return typed_transactions(transactions(spark, rows))
 
 
-# Three made-up transactions of two customers.
+# Made up for the tests: one customer with a refund and a confirmed fraud, and one with a single purchase.
 AGGREGATION_ROWS = [
-    dict(CustomerId="C1", TransactionId="T1", BatchId="B1", Amount=1000.0, Value=1000, ProductId="P1", ProductCategory="airtime",
-         ProviderId="PR1", ChannelId="CH1", FraudResult=0, TransactionStartTime="2018-11-15T02:18:49Z"),
-    dict(CustomerId="C1", TransactionId="T2", BatchId="B2", Amount=500.0, Value=500, ProductId="P2", ProductCategory="utility",
-         ProviderId="PR1", ChannelId="CH2", FraudResult=0, TransactionStartTime="2018-11-20T10:00:00Z"),
-    dict(CustomerId="C2", TransactionId="T3", BatchId="B3", Amount=2000.0, Value=2000, ProductId="P1", ProductCategory="airtime",
-         ProviderId="PR2", ChannelId="CH1", FraudResult=1, TransactionStartTime="2018-11-15T02:18:49Z"),
+    dict(CustomerId="M7", TransactionId="w-31", BatchId="b-10", Amount=2400.0, Value=2450, ProductId="tv-5", ProductCategory="tv",
+         ProviderId="north", ChannelId="web", FraudResult=0, TransactionStartTime="2024-04-02T08:15:00Z"),
+    dict(CustomerId="M7", TransactionId="w-32", BatchId="b-10", Amount=-600.0, Value=600, ProductId="film-9", ProductCategory="movies",
+         ProviderId="north", ChannelId="till", FraudResult=1, TransactionStartTime="2024-04-05T20:45:00Z"),
+    dict(CustomerId="M7", TransactionId="w-40", BatchId="b-11", Amount=900.0, Value=900, ProductId="tv-5", ProductCategory="tv",
+         ProviderId="south", ChannelId="web", FraudResult=0, TransactionStartTime="2024-04-10T07:00:00Z"),
+    dict(CustomerId="K3", TransactionId="w-35", BatchId="b-12", Amount=75.0, Value=80, ProductId="sim-1", ProductCategory="airtime",
+         ProviderId="south", ChannelId="phone", FraudResult=0, TransactionStartTime="2024-04-03T12:00:00Z"),
 ]

@@ -12,37 +12,32 @@ def by_key(df, key="CustomerId"):
     return {r[key]: r.asDict() for r in df.collect()}
 
 
-def test_three_rows_give_two_customers_with_every_feature(spark):
+def test_each_customer_gets_every_feature(spark):
     out = by_key(features.customer_features(typed(spark, AGGREGATION_ROWS)))
-    assert set(out) == {"C1", "C2"}
-    c1, c2 = out["C1"], out["C2"]
-    expect1 = dict(TotalTransactions=2, UniqueBatches=2, TotalAmount=1500.0, AvgAmount=750.0, MaxAmount=1000.0, MinAmount=500.0,
-                   MedianAmount=750.0, TotalValue=1500, AvgValue=750.0, MaxValue=1000, UniqueProducts=2, UniqueCategories=2,
-                   UniqueProviders=1, UniqueChannels=2, FraudCount=0, PositiveCount=2, NegativeCount=0, FraudRate=0.0,
-                   PositiveAmountRatio=1.0, TenureDays=5, TransactionVelocity=0.4)
-    expect2 = dict(TotalTransactions=1, UniqueBatches=1, TotalAmount=2000.0, AvgAmount=2000.0, StdAmount=0.0, MaxAmount=2000.0,
-                   MinAmount=2000.0, MedianAmount=2000.0, TotalValue=2000, AvgValue=2000.0, MaxValue=2000, UniqueProducts=1,
-                   UniqueCategories=1, UniqueProviders=1, UniqueChannels=1, FraudCount=1, PositiveCount=1, NegativeCount=0,
-                   FraudRate=1.0, PositiveAmountRatio=1.0, TenureDays=0, TransactionVelocity=1.0)
-    for k, v in expect1.items():
-        assert c1[k] == pytest.approx(v), k
-    assert c1["StdAmount"] == pytest.approx(353.5534, abs=1e-4)
-    for k, v in expect2.items():
-        assert c2[k] == pytest.approx(v), k
+    assert set(out) == {"M7", "K3"}
+    several = dict(TotalTransactions=3, UniqueBatches=2, TotalAmount=2700.0, AvgAmount=900.0, StdAmount=1500.0, MaxAmount=2400.0,
+                   MinAmount=-600.0, MedianAmount=900.0, TotalValue=3950, AvgValue=3950 / 3, MaxValue=2450, UniqueProducts=2,
+                   UniqueCategories=2, UniqueProviders=2, UniqueChannels=2, FraudCount=1, PositiveCount=2, NegativeCount=1,
+                   FraudRate=1 / 3, PositiveAmountRatio=2 / 3, TenureDays=7, TransactionVelocity=3 / 7)
+    single = dict(TotalTransactions=1, UniqueBatches=1, TotalAmount=75.0, StdAmount=0.0, MedianAmount=75.0, TotalValue=80,
+                  FraudCount=0, PositiveAmountRatio=1.0, TenureDays=0, TransactionVelocity=1.0)
+    for customer, expected in (("M7", several), ("K3", single)):
+        for k, v in expected.items():
+            assert out[customer][k] == pytest.approx(v), k
     assert list(features.customer_features(typed(spark, AGGREGATION_ROWS)).columns) == ["CustomerId", *CUSTOMER_FEATURES]
 
 
-def test_rfm_of_the_three_rows(spark):
+def test_rfm_counts_days_to_one_day_after_the_last_transaction(spark):
     out = by_key(features.rfm(typed(spark, AGGREGATION_ROWS)))
-    assert (out["C1"]["Recency"], out["C1"]["Frequency"], out["C1"]["Monetary"]) == (1, 2, 1500.0)
-    assert (out["C2"]["Recency"], out["C2"]["Frequency"], out["C2"]["Monetary"]) == (6, 1, 2000.0)
+    assert (out["M7"]["Recency"], out["M7"]["Frequency"], out["M7"]["Monetary"]) == (1, 3, 3300.0)
+    assert (out["K3"]["Recency"], out["K3"]["Frequency"], out["K3"]["Monetary"]) == (7, 1, 75.0)
 
 
 def test_null_customer_with_latest_time_sets_snapshot_but_gets_no_row(spark):
-    rows = AGGREGATION_ROWS + [dict(CustomerId=None, TransactionId="T9", Amount=5.0, TransactionStartTime="2018-11-25T10:00:00Z")]
+    rows = AGGREGATION_ROWS + [dict(CustomerId=None, TransactionId="T9", Amount=5.0, TransactionStartTime="2024-04-20T07:00:00Z")]
     out = by_key(features.rfm(typed(spark, rows)))
-    assert set(out) == {"C1", "C2"}
-    assert out["C1"]["Recency"] == 6  # snapshot 2018-11-26T10:00
+    assert set(out) == {"M7", "K3"}
+    assert out["M7"]["Recency"] == 11  # counted to 2024-04-21T07:00
 
 
 def test_amounts_all_missing_refunds_only_and_zero(spark):
@@ -72,23 +67,23 @@ def test_days_are_floored_24_hour_spans(spark):
 
 
 def test_null_transaction_id_counts_in_frequency_only(spark):
-    rows = AGGREGATION_ROWS + [dict(CustomerId="C1", TransactionId=None, Amount=1.0, TransactionStartTime="2018-11-16T00:00:00Z")]
-    f = by_key(features.customer_features_rfm(typed(spark, rows)))["C1"]
+    rows = AGGREGATION_ROWS + [dict(CustomerId="M7", TransactionId=None, Amount=1.0, TransactionStartTime="2024-04-06T00:00:00Z")]
+    f = by_key(features.customer_features_rfm(typed(spark, rows)))["M7"]
     assert f["TotalTransactions"] == f["Frequency"] - 1
 
 
 def test_time_parts_and_offsets(spark):
     rows = [
-        dict(TransactionId="1", CustomerId="C1", Amount=1000.0, TransactionStartTime="2018-11-15T02:18:49Z"),
-        dict(TransactionId="2", CustomerId="C2", Amount=500.0, TransactionStartTime="2018-12-01T14:30:00Z"),
-        dict(TransactionId="3", CustomerId="C3", Amount=1.0, TransactionStartTime="2018-11-15T02:18:49+03:00"),
+        dict(TransactionId="1", CustomerId="C1", Amount=42.0, TransactionStartTime="2024-03-09T17:05:30Z"),
+        dict(TransactionId="2", CustomerId="C2", Amount=7.0, TransactionStartTime="2024-04-30T00:59:59Z"),
+        dict(TransactionId="3", CustomerId="C3", Amount=1.0, TransactionStartTime="2024-05-01T01:30:00+03:00"),
         dict(TransactionId="4", CustomerId="C4", Amount=1.0, TransactionStartTime="junk"),
     ]
     out = {r["TransactionId"]: r for r in features.time_features(transactions(spark, rows)).collect()}
     parts = lambda r: (r.TransactionHour, r.TransactionDay, r.TransactionMonth, r.TransactionYear, r.TransactionDayOfWeek, r.IsWeekend)
-    assert parts(out["1"]) == (2, 15, 11, 2018, 3, 0)
-    assert parts(out["2"]) == (14, 1, 12, 2018, 5, 1)
-    assert parts(out["3"])[:2] == (23, 14)
+    assert parts(out["1"]) == (17, 9, 3, 2024, 5, 1)
+    assert parts(out["2"]) == (0, 30, 4, 2024, 1, 0)
+    assert parts(out["3"])[:2] == (22, 30)
     assert parts(out["4"]) == (None, None, None, None, None, 0)
 
 
