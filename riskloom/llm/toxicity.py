@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on toxic passages. A short
-window that the toxic dictionary packs into fewer bytes than the ordinary one is close to toxic
+Two zstandard dictionaries are trained, one on ordinary text and one on toxic passages. A window
+of one word that the toxic dictionary packs into fewer bytes than the ordinary one is close to toxic
 text. How often and how clearly that happens in a document gives its score, by thresholds that are
 calibrated on labelled documents which neither dictionary has seen.
 """
@@ -9,9 +9,12 @@ calibrated on labelled documents which neither dictionary has seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,37 +24,45 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.text_arrays import chunks
 
-WINDOW_BYTES = 32
+WINDOW_LETTERS = 32
 DICTIONARY_BYTES = 60_000
-# Weaker levels don't use matches as short as a single word.
-LEVEL = 16
+LEVEL = 12
+# One ordinary word in so many goes into the ordinary dictionary's samples.
+ORDINARY_EVERY = 16
 # Labelled documents of either class that the fit takes at most, chosen by a hash of their id.
 LABELLED_PER_CLASS = 2_000
 # Standard errors by which a word must be commoner in toxic documents to mark a passage.
 TELLING = 5.0
 FIT_STEPS = 500
+# Windows whose result a task keeps, since most words come again.
+REMEMBERED = 300_000
 
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(rf"\w{{1,{WINDOW_LETTERS}}}")
 
 
-def windows(text: str) -> list[bytes]:
-    """The whole text in pieces of at most WINDOW_BYTES, cut at blanks where there are any."""
-    data, pieces, start = text.lower().encode("utf-8", "replace"), [], 0
-    while start < len(data):
-        end = start + WINDOW_BYTES
-        if end < len(data):
-            blank = data.rfind(b" ", start, end)
-            end = blank if blank > start else end
-        pieces.append(data[start:end])
-        start = end
-    return pieces
+def windows(text: str) -> list[str]:
+    """The words of the whole text in lower case, long ones in pieces."""
+    return _WORD.findall(text.lower())
+
+
+def _follow(state: int, letter: int) -> int:
+    return (state * 48_271 + letter) % (2**31 - 1)
+
+
+def spread(window: str) -> bytes:
+    """Four bytes for each byte of a window, which depend on the window up to there.
+
+    Zstandard stores blocks as short as a word as they are. Spread out, a window that begins like a
+    known one shrinks clearly, and one made of the same letters in another order does not.
+    """
+    return array("I", accumulate(f" {window} ".encode("utf-8", "replace"), _follow)).tobytes()
 
 
 def telling_words(texts: list[str], toxic: list[int]) -> set[str]:
     """Words that stand in clearly more of the toxic texts than of the others."""
     held = [Counter(), Counter()]
     for text, label in zip(texts, toxic, strict=True):
-        held[label].update(set(_WORD.findall(text.lower())))
+        held[label].update(set(windows(text)))
     n = [max(toxic.count(0), 1), max(toxic.count(1), 1)]
     found = set()
     for word, count in held[1].items():
@@ -84,13 +95,20 @@ class CompressionDistance:
                     level=LEVEL, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False
                 )
             )
+        self.saved = lru_cache(REMEMBERED)(self._saved)
+
+    def _saved(self, window: str) -> int:
+        data = spread(window)
+        ordinary, toxic = (len(packer.compress(data)) for packer in self.packers)
+        return ordinary - toxic
 
     def summary(self, text: str) -> np.ndarray:
-        """Best window, mean of the best three, and shares of windows that save 3 and 5 bytes or more."""
-        ordinary, toxic = (p.compress for p in self.packers)
-        saved = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows(text)] or [0], float)
-        top = np.sort(saved)[-3:]
-        return np.array([1.0, top[-1] / 10, top.mean() / 10, (saved >= 3).mean() * 10, (saved >= 5).mean() * 10, np.log1p(len(saved)) / 5])
+        """How many windows save 6 and 9 bytes or more, their share, and the best window."""
+        saved = np.fromiter(map(self.saved, windows(text)), float)
+        some, clear = (saved >= 6).sum(), (saved >= 9).sum()
+        words = max(len(saved), 1)
+        best = saved.max(initial=0) / 10
+        return np.array([1.0, np.log1p(some), np.log1p(clear), min(clear / words * 10, 1.0), best, np.log(words) / 5])
 
 
 @dataclass
@@ -101,28 +119,33 @@ class ToxicityModel:
 
 
 def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Dictionaries from one half of the texts, calibration on the other.
+    """Dictionaries from two thirds of the texts, calibration on the others.
 
-    Without texts of both classes every score is the share of toxic ones (0 if there are none).
+    Copies of a text count once, as toxic if any copy is. Without texts of both classes every score
+    is the share of toxic ones (0 if there are none).
     """
+    known: dict[str, int] = {}
+    for text, label in zip(texts, toxic, strict=True):
+        known[text] = max(known.get(text, 0), label)
+    texts, toxic = list(known), list(known.values())
     share = min(max(sum(toxic) / len(toxic), 1e-6), 1 - 1e-6) if toxic else 1e-6
     flat = ToxicityModel(b"", b"", np.array([np.log(share / (1 - share))]))
-    half = len(texts) * 2 // 3
-    if len(set(toxic[:half])) < 2 or len(set(toxic[half:])) < 2:
+    part = len(texts) * 2 // 3
+    if len(set(toxic[:part])) < 2 or len(set(toxic[part:])) < 2:
         return flat
-    telling = telling_words(texts[:half], toxic[:half])
+    telling = telling_words(texts[:part], toxic[:part])
     samples: list[list[bytes]] = [[], []]
-    for text, label in zip(texts[:half], toxic[:half], strict=True):
+    for text, label in zip(texts[:part], toxic[:part], strict=True):
         for i, window in enumerate(windows(text)):
-            if not label and i % 16 == 0:
-                samples[0].append(window)
-            elif label and not telling.isdisjoint(_WORD.findall(window.decode(errors="ignore"))):
-                samples[1].append(window)
+            if not label and i % ORDINARY_EVERY == 0:
+                samples[0].append(spread(window))
+            elif label and window in telling:
+                samples[1].append(spread(window))
     if not samples[0] or not samples[1]:
         return flat
     model = ToxicityModel(_dictionary(samples[0]), _dictionary(samples[1]), np.zeros(6))
     distance = CompressionDistance(model.ordinary, model.toxic)
-    x, y = np.stack([distance.summary(t) for t in texts[half:]]), np.array(toxic[half:], float)
+    x, y = np.stack([distance.summary(t) for t in texts[part:]]), np.array(toxic[part:], float)
     for _ in range(FIT_STEPS):
         chance = 1 / (1 + np.exp(-x @ model.weights))
         curve = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-2 * np.eye(x.shape[1])
