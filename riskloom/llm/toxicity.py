@@ -127,15 +127,20 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     known: dict[str, int] = {}
     for text, label in zip(texts, toxic, strict=True):
         known[text] = max(known.get(text, 0), label)
-    texts, toxic = list(known), list(known.values())
-    share = min(max(sum(toxic) / len(toxic), 1e-6), 1 - 1e-6) if toxic else 1e-6
+    share = min(max(sum(known.values()) / len(known), 1e-6), 1 - 1e-6) if known else 1e-6
     flat = ToxicityModel(b"", b"", np.array([np.log(share / (1 - share))]))
-    part = len(texts) * 2 // 3
-    if len(set(toxic[:part])) < 2 or len(set(toxic[part:])) < 2:
+    # Two thirds of each class, however the texts are ordered.
+    of_class = [[text for text, label in known.items() if label == wanted] for wanted in (0, 1)]
+    if min(map(len, of_class)) < 2:
         return flat
-    telling = telling_words(texts[:part], toxic[:part])
+    shown, kept_back = [], []
+    for label, members in enumerate(of_class):
+        part = max(len(members) * 2 // 3, 1)
+        shown += [(text, label) for text in members[:part]]
+        kept_back += [(text, label) for text in members[part:]]
+    telling = telling_words([text for text, _ in shown], [label for _, label in shown])
     samples: list[list[bytes]] = [[], []]
-    for text, label in zip(texts[:part], toxic[:part], strict=True):
+    for text, label in shown:
         for i, window in enumerate(windows(text)):
             if not label and i % ORDINARY_EVERY == 0:
                 samples[0].append(spread(window))
@@ -145,7 +150,7 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         return flat
     model = ToxicityModel(_dictionary(samples[0]), _dictionary(samples[1]), np.zeros(6))
     distance = CompressionDistance(model.ordinary, model.toxic)
-    x, y = np.stack([distance.summary(t) for t in texts[part:]]), np.array(toxic[part:], float)
+    x, y = np.stack([distance.summary(text) for text, _ in kept_back]), np.array([label for _, label in kept_back], float)
     for _ in range(FIT_STEPS):
         chance = 1 / (1 + np.exp(-x @ model.weights))
         curve = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-2 * np.eye(x.shape[1])

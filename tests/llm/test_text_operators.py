@@ -184,24 +184,35 @@ def test_grades_keep_their_order_and_reject_junk(spark):
     assert quality.learn_grades(documents, ratings.limit(0)) is None
 
 
-def test_toxic_passages_raise_the_score():
-    rnd = random.Random(6)
-    common = _words(9, 400)
-    insults = ["blorgface", "snotwaffle", "grimbucket"]
+def _insulting(rnd, common, toxic):
+    words = [rnd.choice(common) for _ in range(120)]
+    for _ in range(6 * toxic):
+        words[rnd.randrange(120)] = rnd.choice(["blorgface", "snotwaffle", "grimbucket"])
+    return " ".join(words)
 
-    def text(toxic):
-        words = [rnd.choice(common) for _ in range(120)]
-        for _ in range(6 * toxic):
-            words[rnd.randrange(120)] = rnd.choice(insults)
-        return " ".join(words)
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_toxic_passages_raise_the_score(in_order):
+    rnd = random.Random(6)
+    common = _words(9, 400)
     labels = [i % 2 for i in range(300)]
-    model = toxicity.fit_toxicity([text(x) for x in labels], labels)
+    labels = sorted(labels) if in_order else labels
+    model = toxicity.fit_toxicity([_insulting(rnd, common, x) for x in labels], labels)
     distance = toxicity.CompressionDistance(model.ordinary, model.toxic)
-    right = sum((distance.summary(text(x)) @ model.weights > 0) == bool(x) for x in labels)
+    right = sum((distance.summary(_insulting(rnd, common, x)) @ model.weights > 0) == bool(x) for x in labels)
     assert right > 0.9 * len(labels)
 
 
+def test_toxicity_is_learnt_when_one_label_is_far_commoner(spark):
+    rnd = random.Random(8)
+    common = _words(9, 400)
+    rows = [(i, _insulting(rnd, common, int(i % 10 == 0))) for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    documents = _documents(spark, rows)
+    scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels, per_class=120)).collect()
+    assert sum((row.score >= 0.5) == (row.doc_id % 10 == 0) for row in scored) > 0.95 * len(rows)
+
+
 def test_addresses_rules_and_parts(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "a.org", "/x/")]
     urls = ["HTTP://B.A.ORG/x/1?q=/y", "https://ba.org/x/", "http://org?x", None, "no scheme/x", "s://h#f", "https://z.org/p://q/#r"]
