@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import output_path
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The same rows, read from a table written under the session's checkpoint folder.
+
+    Like a checkpoint it cuts the lineage and outlives executors, but computes the rows only once.
+    """
+    path = output_path(frame.sparkSession, f"step-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node of its connected group.
@@ -16,7 +35,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     neighbour is found with map-side aggregation; no node's links are gathered in one task.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
+    edges = stored(edges.distinct())
+    seen = _digest(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -25,16 +45,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         # Smaller neighbours, and the node itself, do the same.
         lower = stars.groupBy("a").agg(F.min("b").alias("least"))
         linked = stars.join(lower, "a")
-        moved = (
-            linked.where("b != least")
-            .select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .unionByName(lower.select("a", F.col("least").alias("b")))
-            .distinct()
-            .checkpoint()
-        )
-        if moved.exceptAll(edges).isEmpty() and edges.exceptAll(moved).isEmpty():
+        moved = linked.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = stored(moved.unionByName(lower.select("a", F.col("least").alias("b"))).distinct())
+        before, seen = seen, _digest(edges)
+        if seen == before:
             break
-        edges = moved
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
     )

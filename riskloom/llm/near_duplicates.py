@@ -20,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_groups
+from riskloom.llm.components import connected_groups, stored
 from riskloom.llm.text_arrays import chunks, find_words, mix, shingle_hashes, texts_of, word_hashes
-from riskloom.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 24 sketches of 6 shingles find 99.9% of the pairs at similarity 0.8 and fewer than 2% at 0.3.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
+# Rounds in a row without a new link after which no more are tried.
+QUIET_ROUNDS = 3
 
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -157,12 +158,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Exact copies are folded into one text before anything is compared, and linked texts are never
     expanded into all pairs.
     """
-    checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text", text_key(F.col("text")).alias("text_key"))
-    sketched = (
-        texts.withColumn("text", F.lower("text"))
-        .mapInArrow(_sketch, "doc_id long, text_key binary, has_words boolean, sketches array<long>")
-        .checkpoint()
+    sketched = stored(
+        texts.withColumn("text", F.lower("text")).mapInArrow(
+            _sketch, "doc_id long, text_key binary, has_words boolean, sketches array<long>"
+        )
     )
     # A text's node is the number that its digest begins with; copies share it.
     node = F.conv(F.substring(F.hex("text_key"), 1, 15), 16, 10).cast("long").alias("node")
@@ -173,15 +173,14 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     )
     members = distinct.where("has_words").select(F.explode("sketches").alias("sketch"), "node")
     shared = members.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = members.join(shared.select("sketch"), "sketch").checkpoint()
+    members = stored(members.join(shared.select("sketch"), "sketch"))
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
-    shingles = (
+    shingles = stored(
         texts.join(wanted, same_row)
         .select("node", F.lower("text").alias("text"))
         .mapInArrow(_shingles, "node long, shingles binary")
         .dropDuplicates(["node"])
-        .checkpoint()
     )
     labels = _linked(members, shingles)
     grouped = distinct.select("text_key", "doc_id", "node").join(labels, "node", "left")
@@ -201,14 +200,13 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
     `members` (sketch, node) says which texts share a sketch. In each round every bucket picks one
     of its texts by a random order of that round. A group of texts linked so far is compared with
     a picked text once, whatever its size, so a round's comparisons follow the number of groups.
-    Rounds go on until one finds no new link.
+    Rounds go on until QUIET_ROUNDS in a row find no new link.
     """
-    spark = members.sparkSession
-    labels = spark.createDataFrame([], "node long, label long")
-    links = spark.createDataFrame([], "a long, b long")
-    turn = 0
-    while True:
-        placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labels = stored(members.select("node", F.col("node").alias("label")).distinct())
+    other = shingles.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS:
+        placed = members.join(labels, "node")
         order = F.xxhash64("node", F.lit(turn))
         picked = placed.groupBy("sketch").agg(
             F.min(F.struct(order.alias("order"), "node", "label")).alias("picked"),
@@ -218,26 +216,27 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
         picked = picked.where("low < high").select("sketch", "picked")
         tests = placed.join(picked, "sketch").where("label != picked.label")
         if turn:
-            pairs = tests.groupBy("label", "picked").agg(F.min("node").alias("node"))
+            # Each round another text speaks for the group.
+            speaker = F.min_by("node", F.xxhash64("node", "picked.node", F.lit(turn)))
+            pairs = tests.groupBy("label", "picked").agg(speaker.alias("node"))
         else:
             # Nothing is linked yet: every text starts with the first of the texts picked for it.
-            pairs = tests.groupBy("node").agg(F.min("picked").alias("picked"))
-        pairs = pairs.select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
-        found = (
-            pairs.join(shingles.withColumnRenamed("node", "a"), "a")
-            .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("other_shingles")), "b")
-            .mapInArrow(_verify, "a long, b long, similarity double")
-            .where("similarity > 0")
-            .select("a", "b")
-            .checkpoint()
+            pairs = tests.groupBy("node", "label").agg(F.min("picked").alias("picked"))
+        pairs = pairs.select(
+            "node", F.col("picked.node").alias("other_node"), F.col("label").alias("a"), F.col("picked.label").alias("b")
         )
-        if found.isEmpty():
-            if turn:
-                return labels
+        compared = pairs.join(shingles, "node").join(other, "other_node")
+        links = compared.mapInArrow(_verify, "a long, b long, similarity double").where("similarity > 0").select("a", "b")
+        links = stored(links)
+        if links.isEmpty():
+            quiet += 1
         else:
-            links = links.unionByName(found)
-            labels = connected_groups(links)
+            quiet = 0
+            # Only the groups that found a link are grouped anew.
+            joined = connected_groups(links).select(F.col("node").alias("label"), F.col("label").alias("joined"))
+            labels = stored(labels.join(joined, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
         turn += 1
+    return labels
 
 
 def keep_first_of_class(documents: DataFrame) -> DataFrame:
