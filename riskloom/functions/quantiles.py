@@ -6,7 +6,8 @@ whole table, lands in one task. `exact_quantiles` avoids that:
 
 1. Rows are pre-aggregated to (group, value, count), with map-side combining.
 2. Values are split into order-preserving buckets (a signed log scale, `BUCKETS_PER_E`
-   buckets per factor e), so a hot group is spread over many (group, bucket) partitions.
+   buckets per factor e, however small the values are), so a hot group is spread over many
+   (group, bucket) partitions.
 3. A running count inside each (group, bucket) and a running sum of the bucket totals per
    group (a few thousand rows at most) give every distinct value its rank range.
 4. Only the values holding the two order statistics around position p(n-1) are kept and
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import nan_to_null
 
-BUCKETS_PER_E = 32
-_MAX_LOG = 745.0  # ln of the largest double is below this; keeps infinities bounded.
+BUCKETS_PER_E = 256
+_MAX_LOG = 746.0  # Above the logarithm of every double but infinity, and of every one's inverse.
 
 
-def _value_bucket(v: Column) -> Column:
+def value_bucket(v: Column) -> Column:
     """Monotone non-decreasing integer bucket of a double."""
-    mag = F.least(F.log1p(F.abs(v)), F.lit(_MAX_LOG))
-    return (F.signum(v) * F.floor(mag * F.lit(BUCKETS_PER_E))).cast("int")
+    size = F.least(F.ln(F.abs(v)), F.lit(_MAX_LOG)) + F.lit(_MAX_LOG)
+    return F.when(v == 0, F.lit(0)).otherwise((F.signum(v) * F.floor(size * F.lit(BUCKETS_PER_E))).cast("int"))
 
 
 def exact_quantiles(
@@ -54,7 +55,7 @@ def exact_quantiles(
         .where(F.col("_v").isNotNull())
         .groupBy(*by, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", _value_bucket(F.col("_v")))
+        .withColumn("_b", value_bucket(F.col("_v")))
     )
     # Rank range of each distinct value inside its (group, bucket).
     in_bucket = Window.partitionBy(*by, "_b")

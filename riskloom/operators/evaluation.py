@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import ratio_or_zero, round_half_even
 
-LOGIT_BUCKETS_PER_UNIT = 16
+LOGIT_BUCKETS_PER_UNIT = 256
 _LOGIT_LIMIT = 40.0
 
 
 def score_bucket(p: Column) -> Column:
-    """Monotone integer bucket of a probability: 1/16-wide steps of its logit, clamped."""
+    """Monotone integer bucket of a probability: 1/256-wide steps of its logit, clamped."""
     logit = F.log(p / (F.lit(1.0) - p))
     clamped = F.when(p <= 0, F.lit(-_LOGIT_LIMIT)).when(p >= 1, F.lit(_LOGIT_LIMIT)).otherwise(
         F.least(F.greatest(logit, F.lit(-_LOGIT_LIMIT)), F.lit(_LOGIT_LIMIT))
@@ -30,11 +30,6 @@ def score_bucket(p: Column) -> Column:
     return F.floor(clamped * LOGIT_BUCKETS_PER_UNIT).cast("int")
 
 
-def with_prediction(df: DataFrame, prob: str = "probability", threshold: float = 0.5) -> DataFrame:
-    """Class 1 only when the probability is strictly above the threshold (0.5 predicts 0)."""
-    return df.withColumn("prediction", (F.col(prob) > F.lit(threshold)).cast("int"))
-
-
 def confusion(df: DataFrame, model: str, label: str = "label", prob: str = "probability") -> DataFrame:
     p = F.col(prob) > F.lit(0.5)
     y = F.col(label) == 1

@@ -94,13 +94,16 @@ class ModeImputerModel(Model, _HasColumns, _Persist):
     def _transform(self, df: DataFrame) -> DataFrame:
         fills = {}
         for c, m in zip(self.getInputCols(), self.getOrDefault(self.modes)):
-            if c in df.columns and m is not None:
+            if c in df.columns:
                 fills[c] = F.coalesce(F.col(c), F.lit(m).cast(df.schema[c].dataType))
         return df.withColumns(fills)
 
 
 class ModeImputer(Estimator, _HasColumns, _Persist):
-    """Fills missing categories with the most frequent value; the smallest wins a tie."""
+    """Fills missing categories with the most frequent value; the smallest wins a tie.
+
+    A column without any value has nothing to fill with and stays as it is.
+    """
 
     @keyword_only
     def __init__(self, inputCols: Sequence[str] | None = None):
@@ -110,9 +113,10 @@ class ModeImputer(Estimator, _HasColumns, _Persist):
 
     def _fit(self, df: DataFrame) -> ModeImputerModel:
         cols = self.getInputCols()
-        modes = [_mode_of(df, c) for c in cols]
+        modes = {c: _mode_of(df, c) for c in cols}
+        kept = [c for c in cols if modes[c] is not None]
         model = ModeImputerModel()
-        model._set(inputCols=cols, modes=[None if m is None else str(m) for m in modes])
+        model._set(inputCols=kept, modes=[str(modes[c]) for c in kept])
         return model
 
 
@@ -143,6 +147,11 @@ class RobustScalerModel(_ScalerModel):
     pass
 
 
+def _present(stage: _HasColumns, df: DataFrame) -> list[str]:
+    """The stage's columns that are still there: an imputer drops those without any value."""
+    return [c for c in stage.getInputCols() if c in df.columns]
+
+
 def _spread(x) -> float:
     return 1.0 if x is None or x == 0 else float(x)
 
@@ -157,7 +166,7 @@ class StandardScaler(Estimator, _HasColumns, _Persist):
             self._set(inputCols=list(inputCols))
 
     def _fit(self, df: DataFrame) -> StandardScalerModel:
-        cols = self.getInputCols()
+        cols = _present(self, df)
         row = df.agg(*[F.avg(_num(c)).alias(f"m{i}") for i, c in enumerate(cols)],
                      *[F.stddev_pop(_num(c)).alias(f"s{i}") for i, c in enumerate(cols)]).first()
         model = StandardScalerModel()
@@ -179,7 +188,7 @@ class MinMaxScaler(Estimator, _HasColumns, _Persist):
             self._set(inputCols=list(inputCols))
 
     def _fit(self, df: DataFrame) -> MinMaxScalerModel:
-        cols = self.getInputCols()
+        cols = _present(self, df)
         row = df.agg(*[F.min(_num(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
                      *[F.max(_num(c)).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
         lo = [float(row[f"lo{i}"] or 0.0) for i in range(len(cols))]
@@ -199,7 +208,7 @@ class RobustScaler(Estimator, _HasColumns, _Persist):
             self._set(inputCols=list(inputCols))
 
     def _fit(self, df: DataFrame) -> RobustScalerModel:
-        cols = self.getInputCols()
+        cols = _present(self, df)
         q = exact_quantiles(long_values(df, cols), "value", {"q1": 0.25, "q2": 0.5, "q3": 0.75}, by=["column"])
         found = {r["column"]: r for r in q.collect()}
         centers, scales = [], []
@@ -215,6 +224,15 @@ class RobustScaler(Estimator, _HasColumns, _Persist):
 # --------------------------------------------------------------------------- encoders
 
 
+def _free_name(name: str, taken: set[str]) -> str:
+    """The name, numbered if another column has it already; Spark tells no upper from lower case."""
+    free, number = name, 2
+    while free.lower() in taken:
+        free, number = f"{name}_{number}", number + 1
+    taken.add(free.lower())
+    return free
+
+
 class OneHotModel(Model, _HasColumns, _Persist):
     vocabulary = Param(Params._dummy(), "vocabulary", "sorted categories per column, as text", TypeConverters.identity)
     outputType = Param(Params._dummy(), "outputType", "type of the indicator columns", TypeConverters.toString)
@@ -241,36 +259,30 @@ class OneHotEncoder(Estimator, _HasColumns, _Persist):
     """One 0/1 column per category seen at fit time, sorted, none dropped; unseen or null gives zeros.
 
     Text categories name their own column (`ChannelId_1`); numeric ones are prefixed with the
-    column name (`PricingStrategy_4`). One output column per category only suits small
-    vocabularies: at most `maxCategories` values per column are learned (and reach the Spark
-    driver); a column with more fails the fit, and `pyspark.ml.feature.StringIndexer` with a
-    sparse `OneHotEncoder` is the tool for it.
+    column name (`PricingStrategy_4`). A name that another column has already, in whatever case, is
+    numbered: `A` and `a` give `A` and `a_2`. The vocabulary reaches the Spark driver, as one output
+    column per category must; for an identifier, `pyspark.ml.feature.StringIndexer` with a sparse
+    `OneHotEncoder` is the tool.
     """
 
     outputType = Param(Params._dummy(), "outputType", "type of the indicator columns", TypeConverters.toString)
     dropInputs = Param(Params._dummy(), "dropInputs", "drop the encoded columns", TypeConverters.toBoolean)
-    maxCategories = Param(Params._dummy(), "maxCategories", "largest vocabulary learned per column", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(
-        self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False, maxCategories: int = 2**31 - 1
-    ):
+    def __init__(self, inputCols: Sequence[str] | None = None, outputType: str = "int", dropInputs: bool = False):
         super().__init__()
-        self._setDefault(outputType="int", dropInputs=False, maxCategories=2**31 - 1)
+        self._setDefault(outputType="int", dropInputs=False)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         vocab = []
-        cap = self.getOrDefault(self.maxCategories)
+        taken = {c.lower() for c in df.columns}
         for c in self.getInputCols():
-            found = df.where(F.col(c).isNotNull()).select(c).distinct().limit(cap + 1).collect()
-            if len(found) > cap:
-                raise ValueError(f"{c} has more than {cap} categories; index it instead of one column per category")
-            values = sorted(r[0] for r in found)
+            values = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
             if isinstance(df.schema[c].dataType, T.StringType):
-                vocab.append([(v, v) for v in values])
+                vocab.append([(v, _free_name(v, taken)) for v in values])
             else:
-                vocab.append([(str(v), f"{c}_{v}") for v in values])
+                vocab.append([(str(v), _free_name(f"{c}_{v}", taken)) for v in values])
         model = OneHotModel()
         model._set(
             inputCols=self.getInputCols(),
@@ -353,7 +365,9 @@ class ColumnSelector(Transformer, _Persist):
         cast = self.getOrDefault(self.castTo)
         keep = [F.col(p) for p in self.getOrDefault(self.passengers) if p in df.columns]
         cols = [c for c in self.getOrDefault(self.columns) if c in df.columns]
-        return df.select(*keep, *[(F.col(c).cast(cast) if cast else F.col(c)).alias(c) for c in cols])
+        # Quoted, since a column named by a category can hold a dot.
+        found = {c: F.col(f"`{c.replace('`', '``')}`") for c in cols}
+        return df.select(*keep, *[(x.cast(cast) if cast else x).alias(c) for c, x in found.items()])
 
 
 SCALERS = {"standard": StandardScaler, "minmax": MinMaxScaler}

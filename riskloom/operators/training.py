@@ -8,6 +8,7 @@ nothing but the saved folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -19,7 +20,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators import evaluation
+from riskloom.functions.scalars import nan_to_null
 from riskloom.operators.preprocessing import MedianImputer, StandardScaler, _Persist
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import CUSTOMER_KEY, LABEL, MODEL_FEATURES
@@ -151,22 +152,26 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return positive_probability(model.transform(df))
 
 
-def labelled_split(labelled: DataFrame, seed: int = 42) -> DataFrame:
-    rows = select_model_columns(labelled).where(F.col(LABEL).isNotNull())
+def labelled_split(labelled: DataFrame, seed: int = 42, exclude: Sequence[str] = ()) -> DataFrame:
+    """Labelled rows with their part, without the excluded features (such as those the label was made from)."""
+    rows = select_model_columns(labelled).drop(*exclude).where(F.col(LABEL).isNotNull())
     return stratified_split(rows, LABEL, CUSTOMER_KEY, 0.2, seed)
 
 
 def fit_candidate(split: DataFrame, name: str, version: str | None = None) -> PipelineModel:
-    """Fit one candidate on the training part only.
+    """Fit one candidate on the training part only, on the features that have a value there.
 
     The iterative learners run one Spark job per step, so the training rows are kept, dealt by
     customer over the session's shuffle partitions.
     """
     cand = CANDIDATES[name]
     train = with_weights(split.where(F.col("split") == "train"), cand.weighting)
-    total_weight = train.agg(F.sum(WEIGHT)).first()[0] or 1.0
+    present = [f for f in MODEL_FEATURES if f in train.columns]
+    values = [F.count(nan_to_null(F.col(f).cast("double"))).alias(f) for f in present]
+    totals = train.agg(F.sum(WEIGHT).alias(WEIGHT), *values).first()
+    features = [f for f in present if totals[f]]
     train = train.repartition(CUSTOMER_KEY).cache()
-    model = model_pipeline(cand, float(total_weight), version or f"{name}_v1").fit(train)
+    model = model_pipeline(cand, float(totals[WEIGHT] or 1.0), version or f"{name}_v1", features).fit(train)
     train.unpersist()
     return model
 
@@ -193,8 +198,3 @@ def holdout_scores(model: PipelineModel, split: DataFrame, name: str, order: int
         F.col(LABEL).alias("label"),
         F.col("risk_probability").alias("probability"),
     )
-
-
-def comparison_row(scores: DataFrame) -> DataFrame:
-    """Model, accuracy, precision, recall, f1 and roc_auc (4 places) of one model's test scores."""
-    return evaluation.model_leaderboard(scores)

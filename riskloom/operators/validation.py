@@ -99,6 +99,15 @@ def _field_value(name: str) -> Column:
     return value
 
 
+def _whole_value(name: str) -> Column:
+    """A whole number read as such, since a double can't hold all of them; null for other notations."""
+    fv, kind = F.col(f"_fv_{name}"), F.col(f"_k_{name}")
+    text = F.try_variant_get(fv, "$", "string")
+    return F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(fv, "$", "bigint")).when(
+        (kind == "STRING") & text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("bigint")
+    )
+
+
 def _field_ok(name: str) -> Column:
     value = F.col(f"_val_{name}")
     ok = value.isNotNull()
@@ -138,17 +147,23 @@ def validate_records(requests: DataFrame, body: str = "body", keep: list[str] |
     """Adds is_valid, errors and the 25 typed feature columns (all null for rejects)."""
     keep = keep if keep is not None else [c for c in requests.columns if c != body]
     x = _extract(requests, body)
-    x = x.select(*keep, "_keys", *[_field_value(n).alias(f"_val_{n}") for n in MODEL_FEATURES])
+    whole = [_whole_value(n).alias(f"_whole_{n}") for n in INTEGER_FEATURES]
+    x = x.select(*keep, "_keys", *[_field_value(n).alias(f"_val_{n}") for n in MODEL_FEATURES], *whole)
     errors = F.when(F.col("_keys").isNotNull(), _errors([(n, _field_ok(n)) for n in MODEL_FEATURES])).otherwise(
         F.array(F.lit("body"))
     )
-    x = x.select(*keep, *[f"_val_{n}" for n in MODEL_FEATURES], errors.alias("errors"))
+    x = x.select(*keep, *[f"_val_{n}" for n in MODEL_FEATURES], *[f"_whole_{n}" for n in INTEGER_FEATURES], errors.alias("errors"))
     valid = F.size("errors") == 0
+
+    def typed(name: str) -> Column:
+        value = F.col(f"_val_{name}").cast(feature_type(name))
+        return F.coalesce(f"_whole_{name}", value) if name in INTEGER_FEATURES else value
+
     return x.select(
         *keep,
         valid.alias("is_valid"),
         "errors",
-        *[F.when(valid, F.col(f"_val_{n}").cast(feature_type(n))).alias(n) for n in MODEL_FEATURES],
+        *[F.when(valid, typed(n)).alias(n) for n in MODEL_FEATURES],
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -85,14 +86,16 @@ def _train_all(split: DataFrame):
     return models, all_scores
 
 
-def train_and_select(spark: SparkSession, labelled: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
+def train_and_select(
+    spark: SparkSession, labelled: DataFrame, out_dir: str, seed: int = 42, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Split, train the three candidates on the training part, compare them on the test part,
     write the comparison and save the best whole pipeline under `out_dir/model`.
 
     The best model has the highest AUC rounded to 4 places; the first trained wins a tie.
     """
     checkpoint_root(spark)
-    split = training.labelled_split(labelled, seed).checkpoint(eager=True)
+    split = training.labelled_split(labelled, seed, exclude).checkpoint(eager=True)
     models, all_scores = _train_all(split)
     all_scores = write_and_reload(all_scores, posixpath.join(out_dir, "test_scores"))
     board = evaluation.model_leaderboard(all_scores)
@@ -103,10 +106,12 @@ def train_and_select(spark: SparkSession, labelled: DataFrame, out_dir: str, see
     return board.orderBy(F.col("roc_auc").desc_nulls_last(), F.array_position(F.array(*[F.lit(m) for m in training.MODEL_ORDER]), F.col("Model")))
 
 
-def train_one(spark: SparkSession, labelled: DataFrame, name: str, out_dir: str, seed: int = 42) -> DataFrame:
+def train_one(
+    spark: SparkSession, labelled: DataFrame, name: str, out_dir: str, seed: int = 42, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Train one candidate on the training split, save it whole, and report its test metrics."""
     checkpoint_root(spark)
-    split = training.labelled_split(labelled, seed).checkpoint(eager=True)
+    split = training.labelled_split(labelled, seed, exclude).checkpoint(eager=True)
     model = training.fit_candidate(split, name)
     model.write().overwrite().save(posixpath.join(out_dir, name))
     order = training.MODEL_ORDER.index(name) + 1

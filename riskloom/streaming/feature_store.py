@@ -1,57 +1,39 @@
 """An exactly maintained customer feature table, updated batch by batch.
 
 Medians and distinct counts cannot be updated from running totals, so the store keeps a
-ledger of the typed transaction rows it has taken in, partitioned by (bucket, batch), where
-bucket = pmod(xxhash64(CustomerId), buckets). Applying a batch:
-
-1. overwrites the ledger partitions of that batch id (dynamic partition overwrite), so
-   applying the same batch again replaces rather than adds;
-2. recomputes the features of the batch's customers only, from all their ledger rows
-   (the ledger is read for the touched buckets only, by partition pruning);
-3. carries the other customers of the touched buckets over from the stored table (saved to
-   the checkpoint folder first, because those partitions are about to be replaced);
-4. overwrites the touched bucket partitions of the feature table with both.
-
-Untouched buckets keep their rows and new customers appear. When all steps are done a marker
-for the batch id is written; a batch whose marker exists is skipped, so re-applying it changes
-nothing, while a batch interrupted before its marker is simply done again (every step above
-gives the same result when repeated). Each step is an ordinary Spark write, so an executor
-lost mid-batch only costs a retry of that write.
+ledger of the typed transaction rows it has taken in, in buckets of customers. Applying a batch:
+
+1. writes the batch's rows to a new ledger folder of this attempt;
+2. computes the features of the batch's customers, from these rows and what applied batches
+   hold of the same buckets, and writes them to a new feature folder;
+3. adds one row to the table of applied batches, which names the attempt.
+
+Nothing is ever replaced, and only attempts named by that last row are read. A stop at any point
+before it therefore leaves the store as it was, and the batch is simply done again; a batch that
+is named already is skipped. A customer's features are those of the last batch that had them, so
+a batch writes only its own customers.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from riskloom.operators.features import customer_features
 from riskloom.schema import CUSTOMER_FEATURES, CUSTOMER_KEY
-from riskloom.session import checkpoint_root
+from riskloom.session import path_exists
+
+APPLIED_SCHEMA = "batch_id string, attempt string, turn long"
 
 
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *parts: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class CustomerFeatureStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16, write_splits: int = 4):
         self.spark = spark
@@ -63,57 +45,45 @@ class CustomerFeatureStore:
         self.buckets = buckets
         self.write_splits = write_splits
 
-    def is_applied(self, batch_id: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.applied_path, f"batch={batch_id}"))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+    def applied(self) -> DataFrame:
+        """The batches taken in: batch_id, the attempt that succeeded, and its turn."""
+        if path_exists(self.spark, self.applied_path):
+            return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+        return self.spark.createDataFrame([], APPLIED_SCHEMA)
 
-    def _mark_applied(self, batch_id: str) -> None:
-        marker = self.spark.createDataFrame([(str(batch_id),)], "batch_id string")
-        marker.write.mode("overwrite").parquet(posixpath.join(self.applied_path, f"batch={batch_id}"))
+    def _mark_applied(self, batch_id: str, attempt: str, turn: int) -> None:
+        row = self.spark.createDataFrame([(batch_id, attempt, turn)], APPLIED_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.applied_path)
 
     def apply(self, typed_batch: DataFrame, batch_id: str) -> None:
         """Take in one batch of typed transactions under `batch_id` (idempotent per id)."""
-        if self.is_applied(batch_id):
+        applied = self.applied()
+        known, last = applied.agg(F.max(F.col("batch_id") == str(batch_id)), F.max("turn")).first()
+        if known:
             return
-        rows = (
-            typed_batch.where(F.col(CUSTOMER_KEY).isNotNull())
-            .withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
-            .withColumn("batch", F.lit(str(batch_id)))
-        )
+        # Starts with a letter, so that no reader takes the folder's name for a number.
+        attempt = f"a{uuid.uuid4().hex}"
+        rows = typed_batch.where(F.col(CUSTOMER_KEY).isNotNull()).withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
         # Each bucket is written by up to `write_splits` tasks, so a hot customer's bucket is
         # not a single writer and the file count stays near buckets x splits.
         split = F.pmod(F.xxhash64(*[F.col(c) for c in typed_batch.columns]), F.lit(self.write_splits))
         laid_out = rows.repartition(self.buckets * self.write_splits, "bucket", split)
-        _overwrite_partitions(laid_out, self.ledger_path, "bucket", "batch")
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            self._mark_applied(batch_id)
-            return
-        keys = rows.select(CUSTOMER_KEY).distinct()
-        history = (
-            self.spark.read.parquet(self.ledger_path)
-            .where(F.col("bucket").isin(touched))
-            .join(keys, CUSTOMER_KEY, "left_semi")
-            .drop("batch", "bucket")
-        )
-        fresh = customer_features(history)
-        stored = read_if_exists(self.spark, self.table_path)
-        if stored is not None:
-            checkpoint_root(self.spark)
-            others = (
-                stored.where(F.col("bucket").isin(touched))
-                .join(keys, CUSTOMER_KEY, "left_anti")
-                .select(CUSTOMER_KEY, *CUSTOMER_FEATURES)
-                .checkpoint(eager=True)
-            )
-            fresh = fresh.unionByName(others)
-        feats = fresh.withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
-        _overwrite_partitions(feats.repartition("bucket"), self.table_path, "bucket")
-        self._mark_applied(batch_id)
+        laid_out.write.partitionBy("bucket").parquet(posixpath.join(self.ledger_path, f"attempt={attempt}"))
+
+        columns = T.StructType([*rows.schema.fields, T.StructField("attempt", T.StringType())])
+        ledger = self.spark.read.schema(columns).parquet(self.ledger_path)
+        taken_in = ledger.where(F.col("attempt") == attempt)
+        touched = [r[0] for r in taken_in.select("bucket").distinct().collect()]
+        earlier = ledger.where(F.col("bucket").isin(touched)).join(applied, "attempt", "left_semi")
+        earlier = earlier.join(taken_in.select(CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_semi")
+        history = taken_in.unionByName(earlier).drop("attempt", "bucket")
+        customer_features(history).write.parquet(posixpath.join(self.table_path, f"attempt={attempt}"))
+        self._mark_applied(str(batch_id), attempt, (last or 0) + 1)
 
     def table(self) -> DataFrame:
         """The current feature table: one row per customer taken in so far."""
-        df = read_if_exists(self.spark, self.table_path)
-        if df is None:
+        if not path_exists(self.spark, self.applied_path):
             raise FileNotFoundError(f"no feature table at {self.table_path}")
-        return df.select(CUSTOMER_KEY, *CUSTOMER_FEATURES)
+        written = self.spark.read.parquet(self.table_path).join(self.applied(), "attempt")
+        latest = written.groupBy(CUSTOMER_KEY).agg(F.max_by(F.struct(*CUSTOMER_FEATURES), "turn").alias("latest"))
+        return latest.select(CUSTOMER_KEY, "latest.*")

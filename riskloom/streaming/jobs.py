@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from riskloom.plans.scoring import QUARANTINE_COLUMNS, decide, validated_requests
 from riskloom.schema import TRANSACTION_SCHEMA
+from riskloom.session import path_exists
 from riskloom.sources.transactions import typed_transactions
-from riskloom.streaming.feature_store import CustomerFeatureStore, bucket_of, read_if_exists
+from riskloom.streaming.feature_store import CustomerFeatureStore, bucket_of
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -78,8 +79,8 @@ def append_new_keys(df: DataFrame, path: str, key: str, buckets: int) -> None:
     Stored keys are read only from the bucket partitions the new rows fall into."""
     rows = df.dropDuplicates([key]).withColumn("bucket", bucket_of(key, buckets)).persist()
     new = rows
-    stored = read_if_exists(df.sparkSession, path)
-    if stored is not None:
+    if path_exists(df.sparkSession, path):
+        stored = df.sparkSession.read.schema(rows.schema).parquet(path)
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         seen = stored.where(F.col("bucket").isin(touched)).select(key, "bucket")
         new = rows.join(seen, [key, "bucket"], "left_anti")

@@ -33,6 +33,19 @@ def test_mode_ties_pick_smallest_and_unseen_category_is_all_zero(spark):
     assert rows[1].asDict() == {"a": 1, "b": 0, "ps_1": 0, "ps_4": 1}
 
 
+def test_categories_that_differ_in_case_or_hold_a_dot_get_their_own_columns(spark):
+    df = spark.createDataFrame([("A", 1.0), ("a", 2.0), ("x.y", 3.0), ("n", 4.0)], "cat string, n double")
+    out = pre.fit_preprocessing(df, ["n"], ["cat"]).transform(df)
+    assert out.columns == ["n", "A", "a_2", "n_2", "x.y"]
+    assert [tuple(r)[1:] for r in out.collect()] == [(1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0)]
+
+
+def test_columns_without_any_value_do_not_stop_a_fit(spark):
+    df = spark.createDataFrame([(1.0, None, None, "b"), (3.0, None, None, None)], "n double, m double, c string, d string")
+    out = pre.fit_preprocessing(df, ["n", "m"], ["c", "d"]).transform(df)
+    assert [r.asDict() for r in out.collect()] == [{"n": -1.0, "b": 1.0}, {"n": 1.0, "b": 1.0}]
+
+
 def test_unknown_scaling_is_rejected(spark):
     with pytest.raises(ValueError):
         pre.fit_preprocessing(_nums(spark), ["x"], [], scaling="log")
@@ -71,11 +84,9 @@ def test_fraud_free_table_keeps_the_fraud_column(spark):
 
     rows = [dict(r, FraudResult=0) for r in AGGREGATION_ROWS]
     out = feature_pipeline().fit(transactions(spark, rows)).transform(transactions(spark, rows))
-    assert {r.CustomerId: r.FraudCount for r in out.collect()} == {"C1": 0, "C2": 0}
+    assert {r.CustomerId: r.FraudCount for r in out.collect()} == {"K3": 0, "M7": 0}
 
 
-def test_one_hot_refuses_a_vocabulary_beyond_its_cap(spark):
-    df = spark.createDataFrame([(str(i),) for i in range(20)], "c string")
-    with pytest.raises(ValueError):
-        pre.OneHotEncoder(inputCols=["c"], maxCategories=10).fit(df)
-    assert len(pre.OneHotEncoder(inputCols=["c"], maxCategories=20).fit(df).indicator_names()) == 20
+def test_one_hot_learns_every_category(spark):
+    df = spark.range(1_200).selectExpr("concat('v', id) as c")
+    assert len(pre.OneHotEncoder(inputCols=["c"]).fit(df).indicator_names()) == 1_200

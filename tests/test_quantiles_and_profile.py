@@ -12,6 +12,18 @@ def test_quartiles_interpolate_linearly(spark):
     assert (q.q1, q.q2, q.q3) == (1.75, 2.5, 4.75)
 
 
+def test_small_values_are_spread_and_stay_exact(spark):
+    from pyspark.sql import functions as F
+
+    from riskloom.functions.quantiles import value_bucket
+
+    df = spark.range(-300, 301).select((F.col("id") / 10_000).alias("x"))
+    buckets = [r[0] for r in df.orderBy("x").select(value_bucket(F.col("x"))).collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) > 400
+    q = exact_quantiles(df, "x", {"low": 0.25, "middle": 0.5, "top": 1.0}).first()
+    assert (q.low, q.middle, q.top) == (-0.015, 0.0, 0.03)
+
+
 def test_rounding_ties_go_to_even(spark):
     df = spark.createDataFrame([(0.125,), (0.135,), (-0.125,)], "x double")
     assert [r[0] for r in df.select(round_half_even("x", 2)).collect()] == [0.12, 0.14, -0.12]

@@ -55,6 +55,30 @@ def test_upsert_of_a_second_batch_and_its_replay(spark, odd_dir):
     assert _rows(store.table()) == merged
 
 
+def test_a_stop_at_any_step_of_a_batch_changes_nothing_until_it_is_done_again(spark, odd_dir, monkeypatch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from riskloom.streaming import feature_store
+
+    def stop(*_):
+        raise InterruptedError
+
+    tx = load_transactions(spark, f"{odd_dir}/transactions.parquet")
+    early = F.coalesce(F.col("TransactionTime") < F.to_timestamp(F.lit("2024-04-15T00:00:00Z")), F.lit(False))
+    store = CustomerFeatureStore(spark, tempfile.mkdtemp(prefix="riskloom-stop-"), buckets=3)
+    store.apply(tx.where(early), "first")
+    before = _rows(store.table())
+    for place, name in ((feature_store, "customer_features"), (CustomerFeatureStore, "_mark_applied")):
+        with monkeypatch.context() as patched:
+            patched.setattr(place, name, stop)
+            with pytest.raises(InterruptedError):
+                store.apply(tx.where(~early), "second")
+        assert _rows(store.table()) == before
+    store.apply(tx.where(~early), "second")
+    _same(store.table(), features.customer_features(tx))
+
+
 def test_stream_scoring_equals_batch_scoring(spark, odd_dir, sf_small):
     from riskloom.operators import training
     from riskloom.plans.scoring import score_request_batch

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from riskloom.operators import training
 from riskloom.plans import jobs
@@ -32,6 +33,14 @@ def test_saved_best_model_reloads_and_scores_every_customer(spark, trained):
     assert training.model_version(model).endswith("_v1")
 
 
+def test_excluded_and_empty_features_are_left_out(spark, sf_small, tmp_path):
+    labelled = read_table(spark, sf_small, "labelled_customers").withColumn("StdAmount", F.lit(None).cast("double"))
+    board = jobs.train_one(spark, labelled, "LogisticRegression", str(tmp_path), exclude=["Recency", "Frequency", "Monetary"])
+    assert 0 <= board.first()["roc_auc"] <= 1
+    used = jobs.load_model(str(tmp_path / "LogisticRegression")).stages[0].getInputCols()
+    assert used == [f for f in MODEL_FEATURES if f not in ("StdAmount", "Recency", "Frequency", "Monetary")]
+
+
 def test_missing_model_fails_before_scoring(tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.load_model(str(tmp_path / "nothing"))

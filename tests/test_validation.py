@@ -109,3 +109,8 @@ def test_text_behind_the_object_makes_a_body_invalid(spark):
     body = json.dumps(VALID)
     found = _verdicts(spark, [body, body + " trailing", body + "}", body + "," + body, " " + body + "\n"])
     assert [found[i].is_valid for i in range(1, 6)] == [True, False, False, False, True]
+
+
+def test_whole_numbers_beyond_the_reach_of_doubles_stay_exact(spark):
+    found = _verdicts(spark, [_with(Frequency=9007199254740993, Recency="9007199254740993"), _with(Frequency="4.0")])
+    assert (found[1].Frequency, found[1].Recency, found[2].Frequency) == (9007199254740993, 9007199254740993, 4)
