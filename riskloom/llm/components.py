@@ -20,9 +20,10 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node that has none itself."""
+    nodes = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
+    return nodes.groupBy("a").count().where("count > 1").isEmpty()
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -36,8 +37,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(edges.distinct())
-    seen = _digest(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         # Larger neighbours move to the smallest node in sight.
@@ -47,9 +47,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
         linked = stars.join(lower, "a")
         moved = linked.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(moved.unionByName(lower.select("a", F.col("least").alias("b"))).distinct())
-        before, seen = seen, _digest(edges)
-        if seen == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
     )
