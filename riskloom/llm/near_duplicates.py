@@ -28,8 +28,11 @@ MIN_SIMILARITY = 0.8
 # 24 sketches of 6 shingles find 99.9% of the pairs at similarity 0.8 and fewer than 2% at 0.3.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
-# Rounds in a row without a new link after which no more are tried.
+# Rounds in a row without a new link after which the pairs still open are compared one by one.
 QUIET_ROUNDS = 3
+# Texts of one bucket that a task compares with all others there.
+BLOCK_TEXTS = 1024
+PARITY_BITS = 512
 
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -94,11 +97,29 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS parts of the hash range, whether an odd number of hashes is in it.
+
+    Every hash that only one of two texts has changes one bit, so the parities of two texts differ
+    in no more bits than the texts differ in shingles.
+    """
+    parts = (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(parts, minlength=PARITY_BITS) % 2 == 1).view(np.int64)
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         hashes, first = labelled_shingles(batch["text"])
-        rows = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(rows, pa.binary())], ["node", "shingles"])
+        rows = [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["node"],
+                pa.array([row.tobytes() for row in rows], pa.binary()),
+                pa.array(np.diff(first), pa.int64()),
+                pa.array([parity(row) for row in rows], pa.list_(pa.int64())),
+            ],
+            ["node", "shingles", "size", "parity"],
+        )
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
@@ -179,7 +200,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     shingles = stored(
         texts.join(wanted, same_row)
         .select("node", F.lower("text").alias("text"))
-        .mapInArrow(_shingles, "node long, shingles binary")
+        .mapInArrow(_shingles, "node long, shingles binary, size long, parity array<long>")
         .dropDuplicates(["node"])
     )
     labels = _linked(members, shingles)
@@ -200,10 +221,10 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
     `members` (sketch, node) says which texts share a sketch. In each round every bucket picks one
     of its texts by a random order of that round. A group of texts linked so far is compared with
     a picked text once, whatever its size, so a round's comparisons follow the number of groups.
-    Rounds go on until QUIET_ROUNDS in a row find no new link.
+    Rounds go on until QUIET_ROUNDS in a row find no new link. By then nearly all links are found;
+    the rest come from comparing all texts that share a sketch but not yet a group.
     """
     labels = stored(members.select("node", F.col("node").alias("label")).distinct())
-    other = shingles.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
     turn = quiet = 0
     while quiet < QUIET_ROUNDS:
         placed = members.join(labels, "node")
@@ -225,18 +246,60 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
         pairs = pairs.select(
             "node", F.col("picked.node").alias("other_node"), F.col("label").alias("a"), F.col("picked.label").alias("b")
         )
-        compared = pairs.join(shingles, "node").join(other, "other_node")
-        links = compared.mapInArrow(_verify, "a long, b long, similarity double").where("similarity > 0").select("a", "b")
-        links = stored(links)
+        links = _similar(pairs, shingles)
         if links.isEmpty():
             quiet += 1
         else:
             quiet = 0
-            # Only the groups that found a link are grouped anew.
-            joined = connected_groups(links).select(F.col("node").alias("label"), F.col("label").alias("joined"))
-            labels = stored(labels.join(joined, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
+            labels = _joined(labels, links)
         turn += 1
-    return labels
+    links = _similar(_open_pairs(members.join(labels, "node"), shingles), shingles)
+    return labels if links.isEmpty() else _joined(labels, links)
+
+
+def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The groups a and b of those pairs (node, other_node, a, b) whose texts are similar."""
+    shingles = shingles.select("node", "shingles")
+    other = shingles.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
+    compared = pairs.join(shingles, "node").join(other, "other_node")
+    return stored(compared.mapInArrow(_verify, "a long, b long, similarity double").where("similarity > 0").select("a", "b"))
+
+
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after linking groups; only the groups that found a link are grouped anew."""
+    joined = connected_groups(links).select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    return stored(labels.join(joined, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
+
+
+def _open_pairs(placed: DataFrame, shingles: DataFrame) -> DataFrame:
+    """All pairs (node, other_node, a, b) that share a sketch, are in groups a and b, and can be similar.
+
+    `placed` has sketch, node and label. One text of each pair is outside the largest group of its
+    bucket. These texts are dealt in blocks, and each block meets the whole bucket. Pairs whose
+    sizes or parities differ by more than similar texts can are not passed on.
+    """
+    groups = placed.groupBy("sketch", "label").agg(F.count("*").alias("texts"))
+    mixed = groups.groupBy("sketch").agg(F.max(F.struct("texts", "label")).alias("largest"), F.sum("texts").alias("texts"))
+    mixed = mixed.where("texts > largest.texts").select(
+        "sketch",
+        F.col("largest.label").alias("largest"),
+        F.ceil((F.col("texts") - F.col("largest.texts")) / BLOCK_TEXTS).cast("int").alias("blocks"),
+    )
+    placed = stored(placed.join(mixed, "sketch")).join(shingles.select("node", "size", "parity"), "node")
+    every = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("every")
+    outside = placed.where("label != largest").withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("outside")
+    one, two = (lambda name: F.col(f"every.{name}")), (lambda name: F.col(f"outside.{name}"))
+    # Of shingles in all, similar texts have at most this share in only one of the two.
+    most = (one("size") + two("size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)) + 1e-6
+    unlike = sum(F.bit_count(one("parity")[i].bitwiseXOR(two("parity")[i])) for i in range(PARITY_BITS // 64))
+    meet = (one("sketch") == two("sketch")) & (one("block") == two("block")) & (one("label") != two("label"))
+    once = (one("label") == one("largest")) | (one("node") < two("node"))
+    pairs = every.join(outside, meet & once & (F.abs(one("size") - two("size")) <= most) & (unlike <= most))
+    ends = [F.struct(side("node").alias("node"), side("label").alias("label")) for side in (one, two)]
+    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct()
+    return pairs.select(
+        F.col("x.node").alias("node"), F.col("y.node").alias("other_node"), F.col("x.label").alias("a"), F.col("y.label").alias("b")
+    )
 
 
 def keep_first_of_class(documents: DataFrame) -> DataFrame:

@@ -99,6 +99,14 @@ def test_near_duplicates_are_grouped_and_others_left(spark):
     ]
 
 
+def test_near_duplicates_among_pages_of_one_template_are_all_found(spark):
+    template = _words(5, 84)
+    # Two pages that also share a heading are 0.82 similar, all others 0.75.
+    pages = [(i, " ".join(template + _words(700 + i // 2, 4) + _words(900 + i, 9))) for i in range(240)]
+    classes = near_duplicates.near_duplicate_classes(_documents(spark, pages)).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i // 2 * 2 for i in range(240)}
+
+
 def test_benchmark_passages_are_found_inside_documents(spark):
     items = [" ".join(_words(50 + i, 12 + 5 * i)) for i in range(8)]
     rows = [(i, " ".join(_words(200 + i, 80)) + " " + items[i].title() + ", " + " ".join(_words(300 + i, 40))) for i in range(8)]
