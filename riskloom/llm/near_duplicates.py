@@ -25,7 +25,9 @@ from riskloom.llm.text_arrays import chunks, find_words, mix, shingle_hashes, te
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# 24 sketches of 6 shingles find 99.9% of the pairs at similarity 0.8 and fewer than 2% at 0.3.
+# 24 sketches of 6 shingles find 99.9% of the pairs of long texts at similarity 0.8 and fewer than
+# 2% at 0.3. Of texts with 8 to 10 shingles they find 96.8% at 0.8; shorter ones are all found, by
+# shortened_keys.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
 # Rounds in a row without a new link after which the pairs still open are compared one by one.
@@ -86,11 +88,35 @@ def order_sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def shortened_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of short texts without each one of their shingles, and the text that each key is of.
+
+    A text of up to SKETCH_SHINGLES shingles is sketched from all of them, so a text with one more
+    has the same first sketch only when that one is left out. A text of fewer than five shingles is
+    not similar to itself without one.
+    """
+    counts = np.diff(first)
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in range(5, SKETCH_SHINGLES + 2):
+        texts = np.flatnonzero(counts == size)
+        rows = hashes[first[texts][:, None] + np.arange(size)]
+        for left_out in range(size):
+            key = np.full(len(texts), 1, np.uint64)
+            for column in np.delete(rows, left_out, axis=1).T:
+                key = mix(key * np.uint64(31) + column)
+            keys.append(key)
+            owners.append(texts)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         hashes, first = labelled_shingles(batch["text"])
-        sketches = order_sketches(hashes, first).view(np.int64)
-        sketches = pa.FixedSizeListArray.from_arrays(pa.array(sketches.ravel()), SKETCHES).cast(pa.list_(pa.int64()))
+        keys, owners = shortened_keys(hashes, first)
+        owners = np.concatenate([np.repeat(np.arange(batch.num_rows), SKETCHES), owners])
+        keys = np.concatenate([order_sketches(hashes, first).ravel(), keys])[np.argsort(owners, kind="stable")]
+        ends = np.cumsum(np.bincount(owners, minlength=batch.num_rows))
+        sketches = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys.view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(np.diff(first) > 0), sketches],
             ["doc_id", "text_key", "has_words", "sketches"],

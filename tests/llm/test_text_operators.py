@@ -107,6 +107,17 @@ def test_near_duplicates_among_pages_of_one_template_are_all_found(spark):
     assert {r.doc_id: r.class_id for r in classes} == {i: i // 2 * 2 for i in range(240)}
 
 
+def test_short_texts_that_differ_by_one_word_are_near_duplicates(spark):
+    rows = []
+    for i in range(0, 120, 2):
+        words = _words(5000 + i, 9 + i % 3)
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[1:] if i % 4 else words[:-1]))]
+    # One more word inside a run of equal ones adds a shingle in the middle; 7 and 8 words are too unlike.
+    rows += [(200, "x a a a a a a a y"), (201, "x a a a a a a a a y"), (202, "b c d e f g h"), (203, "b c d e f g h i")]
+    classes = near_duplicates.near_duplicate_classes(_documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {**{i: i // 2 * 2 for i in range(120)}, 200: 200, 201: 200, 202: 202, 203: 203}
+
+
 def test_benchmark_passages_are_found_inside_documents(spark):
     items = [" ".join(_words(50 + i, 12 + 5 * i)) for i in range(8)]
     rows = [(i, " ".join(_words(200 + i, 80)) + " " + items[i].title() + ", " + " ".join(_words(300 + i, 40))) for i in range(8)]
