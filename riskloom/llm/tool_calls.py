@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.session import checkpoint_root
@@ -74,43 +74,49 @@ def _write(schemas: dict[str, dict]) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def _key(call_id: str) -> Column:
+    """A call's identifier with its conversation, as identifiers may start anew in each; no conversation counts as one."""
+    return F.struct(F.col("conv_id").alias("conv_id"), F.col(call_id).alias("call_id"))
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """How many calls come before each one in its chain; null for calls in a circle.
 
     Every call knows the call before it; each round doubles the stretch that it looks back.
     """
-    jumps = calls.select("call_id", F.col("after").alias("back"))
-    known = jumps.select(F.col("call_id").alias("back")).distinct()
+    jumps = calls.select("key", F.when(F.col("after").isNotNull(), _key("after")).alias("back"))
+    known = jumps.select(F.col("key").alias("back")).distinct()
     jumps = jumps.join(known.withColumn("there", F.lit(1)), "back", "left")
-    jumps = jumps.select("call_id", F.when(F.col("there") == 1, F.col("back")).alias("back"))
+    jumps = jumps.select("key", F.when(F.col("there") == 1, F.col("back")).alias("back"))
     jumps = jumps.withColumn("step", F.when(F.col("back").isNull(), 0).otherwise(1).cast("long")).checkpoint()
     reach, longest = 1, jumps.count()
     while reach <= longest and not jumps.where("back is not null").isEmpty():
-        further = jumps.select(F.col("call_id").alias("back"), F.col("back").alias("next"), F.col("step").alias("more"))
+        further = jumps.select(F.col("key").alias("back"), F.col("back").alias("next"), F.col("step").alias("more"))
         jumps = (
             jumps.join(further, "back", "left")
-            .select("call_id", F.col("next").alias("back"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
+            .select("key", F.col("next").alias("back"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
             .checkpoint()
         )
         reach *= 2
-    return jumps.select("call_id", F.when(F.col("back").isNull(), F.col("step")).alias("step"))
+    return jumps.select("key", F.when(F.col("back").isNull(), F.col("step")).alias("step"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row per call: conv_id, call_id, step, answered, errors and message.
 
     `calls` has conv_id, call_id, after (the call whose result it uses, or null), tool and
-    arguments (JSON text); `results` has call_id and result. Sorting a conversation by step and
+    arguments (JSON text); `results` has conv_id, call_id and result. Sorting a conversation by step and
     call_id puts every call behind the one that it builds on. A call after one that doesn't exist
     starts a chain; calls in a circle have a null step. Of several calls or results under one
-    identifier the first in text order counts; those without one are left out. `errors` lists what
+    identifier of a conversation the first in text order counts; those without one are left out. `errors` lists what
     is wrong with the arguments; `message` is written all the same.
     """
     checkpoint_root(calls.sparkSession)
-    one = F.min(F.struct("conv_id", "after", "tool", "arguments")).alias("call")
-    calls = calls.where("call_id is not null").groupBy("call_id").agg(one).select("call_id", "call.*")
-    results = results.where("call_id is not null").groupBy("call_id").agg(F.min("result").alias("result"), F.lit(True).alias("answered"))
-    linked = calls.join(results.hint("shuffle_hash"), "call_id", "left").join(_steps(calls), "call_id")
+    one = F.min(F.struct("after", "tool", "arguments")).alias("call")
+    calls = calls.where("call_id is not null").groupBy(_key("call_id").alias("key")).agg(one).select("key", "key.*", "call.*")
+    results = results.where("call_id is not null").groupBy(_key("call_id").alias("key"))
+    results = results.agg(F.min("result").alias("result"), F.lit(True).alias("answered"))
+    linked = calls.join(results.hint("shuffle_hash"), "key", "left").join(_steps(calls), "key")
     return linked.select(
         "conv_id", "call_id", "step", F.coalesce("answered", F.lit(False)).alias("answered"), "tool", "arguments", "result"
     ).mapInArrow(_write(schemas), "conv_id long, call_id string, step long, answered boolean, errors array<string>, message string")

@@ -3,6 +3,7 @@
 All texts are made up for the tests: random words, with copies, edits and toxic words put in on purpose.
 """
 
+import json
 import os
 import random
 
@@ -243,12 +244,21 @@ def test_addresses_rules_and_parts(spark):
     assert found[6][:3] == ("z.org", "/p://q/", "org/")
 
 
+def test_tool_calls_whose_identifiers_start_anew_in_each_conversation_are_kept(spark):
+    calls = [(conv, f"call_{i}", f"call_{i - 1}" if i > 1 else None, "t", "{}") for conv in (1, 2, None) for i in (1, 2)]
+    frame = spark.createDataFrame(calls, "conv_id long, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([(1, "call_1", "one"), (None, "call_1", "two")], "conv_id long, call_id string, result string")
+    found = tool_calls.link_tool_calls(frame, results, {"t": {}}).collect()
+    assert sorted((r.conv_id or 0, r.call_id, r.step) for r in found) == [(conv, f"call_{i}", i - 1) for conv in (0, 1, 2) for i in (1, 2)]
+    assert {r.conv_id: json.loads(r.message)["result"] for r in found if r.answered} == {1: "one", None: "two"}
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     schema = {"t": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
     calls = [(1, f"c{i}", f"c{i - 1}" if i else None, "t", '{"n": %d}' % i) for i in range(9)]
     calls += [(2, "x", "y", "t", '{"n":"1"}'), (2, "y", "x", "t", "{"), (3, "z", "gone", "u", "{}"), (3, None, None, "t", "{}"), calls[0]]
     frame = spark.createDataFrame(calls, "conv_id long, call_id string, after string, tool string, arguments string")
-    results = spark.createDataFrame([("c1", "é"), ("c1", "é"), (None, "r")], "call_id string, result string")
+    results = spark.createDataFrame([(1, "c1", "é"), (1, "c1", "é"), (1, None, "r")], "conv_id long, call_id string, result string")
     found = {r.call_id: r for r in tool_calls.link_tool_calls(frame, results, schema).collect()}
     assert [found[f"c{i}"].step for i in range(9)] == list(range(9))
     assert (found["x"].step, found["y"].step, found["z"].step) == (None, None, 0)
