@@ -1,9 +1,8 @@
-"""Removal of passages that an earlier document already holds, by a depth-limited radix sort.
+"""Removal of passages that an earlier document already holds, by matching hashes of byte strings.
 
-The suffixes of all texts, cut to the first 50 bytes, are brought together most significant
-digit first, and a group goes on to the next digit only while it can still hold repeats. What is
-left in one group at full depth are exactly the repeated 50-byte windows. The digits are chosen
-so that few suffixes need all of them:
+A passage is a window of 50 bytes. Comparing the windows at every byte of all texts would take an
+entry for each, so repeats are narrowed down in three steps, and only what can still hold repeats
+goes on to the next:
 
 1. *Anchor*: every window is filed under the 22-byte string inside it with the smallest hash.
    Neighbouring windows mostly share their anchor, so one entry stands for about 15 windows.
