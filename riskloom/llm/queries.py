@@ -9,7 +9,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, decontamination, fingerprints, language, near_duplicates, quality, repeated_passages, toxicity
+from riskloom.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    language,
+    near_duplicates,
+    quality,
+    quality_rules,
+    repeated_passages,
+    source_divergence,
+    spelling_variants,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,7 +91,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of each document, learnt from four fifths of the labelled ones."""
     documents = _table(spark, data_dir, "documents")
     model = language.learn_languages(documents.where(~_held_out()))
-    return language.identify_languages(documents, model).withColumn("held_out", _held_out())
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +100,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(documents, labels.where(~_held_out())))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether limits and its distance from usual documents let it pass."""
+    return quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+
+
+def variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent words of the documents, each with the common form that it is a variant of."""
+    return spelling_variants.group_variants(_table(spark, data_dir, "documents"))

@@ -111,10 +111,10 @@ class Words:
     first: np.ndarray
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
     """Maximal runs of word bytes, never across two texts."""
     inside = np.zeros(len(texts.data) + 2, bool)
-    inside[1:-1] = WORD_BYTES[texts.data]
+    inside[1:-1] = word_bytes[texts.data]
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     borders = texts.offsets[1:-1]

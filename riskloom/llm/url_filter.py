@@ -127,7 +127,7 @@ def _judge(model: AddressModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None) -> DataFrame:
-    """page_id, host, path, rule, block_chance and verdict (allow or block) of every page.
+    """page_id, host, path, rule, verdict (allow or block) and block_chance of every page.
 
     A rule's verdict holds where one fits; elsewhere the model's, which blocks from a chance of
     one half. `labelled` (url, verdict) trains it; without it, the pages that rules decide do.
@@ -144,4 +144,5 @@ def judge_pages(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None
         _judge(model), "page_id long, host string, path string, rule string, rule_verdict string, block_chance double"
     )
     learnt = F.when(F.col("block_chance") >= 0.5, "block").otherwise("allow")
-    return judged.withColumn("verdict", F.coalesce("rule_verdict", learnt)).drop("rule_verdict")
+    verdict = F.coalesce("rule_verdict", learnt).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "block_chance")
