@@ -36,19 +36,12 @@ def value_bucket(v: Column) -> Column:
     return F.when(v == 0, F.lit(0)).otherwise((F.signum(v) * F.floor(size * F.lit(BUCKETS_PER_E))).cast("int"))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Exact linearly interpolated quantiles of `value`, one output column per entry of `probs`.
+def ranked_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every distinct value with the ranks it holds in its group: `by`, _v, _n (values in the group), _first, _last.
 
-    Null and NaN values are ignored. Groups without a value produce no row, so callers
-    left-join the result when every group must appear.
+    Ranks start at 0. Null and NaN values are ignored.
     """
     by = list(by)
-    names = list(probs)
     v = nan_to_null(F.col(value).cast("double"))
     counted = (
         df.select(*by, v.alias("_v"))
@@ -72,13 +65,28 @@ def exact_quantiles(
         .withColumn("_n", F.sum("_bn").over(per_group))
         .select(*by, "_b", F.coalesce("_lo", F.lit(0)).alias("_lo"), "_n")
     )
-    placed = ranked.join(buckets, [*by, "_b"]).select(
+    return ranked.join(buckets, [*by, "_b"]).select(
         *by,
         "_v",
         "_n",
         (F.col("_lo") + F.col("_end") - F.col("_c")).alias("_first"),
         (F.col("_lo") + F.col("_end") - 1).alias("_last"),
     )
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Mapping[str, float],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of `value`, one output column per entry of `probs`.
+
+    Null and NaN values are ignored. Groups without a value produce no row, so callers
+    left-join the result when every group must appear.
+    """
+    by, names = list(by), list(probs)
+    placed = ranked_values(df, value, by)
     # Keep only the values holding one of the order statistics each quantile needs.
     n1 = F.col("_n") - 1
     bounds = []

@@ -257,13 +257,13 @@ def cardinality(tx: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return _one_row_to_long(one, columns, "distinct_values")
 
 
-def approx_cardinality(
-    tx: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ distinct counts: fixed memory per column, relative error about `rsd`
-    (one standard deviation)."""
+def approx_cardinality(tx: DataFrame, columns: Sequence[str] | None = None, size: int = 16) -> DataFrame:
+    """Approximate distinct counts from HyperLogLog sketches of up to 2**size bytes a column.
+
+    Small counts are exact; large ones are off by about 0.4% (one standard deviation at the default size).
+    """
     columns = list(columns) if columns is not None else string_columns(tx)
-    one = tx.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+    one = tx.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, size)).alias(c) for c in columns])
     return _one_row_to_long(one, columns, "distinct_values").orderBy(column_order(columns))
 
 

@@ -9,6 +9,7 @@ nothing but the saved folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -25,7 +26,9 @@ from riskloom.operators.preprocessing import MedianImputer, StandardScaler, _Per
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import CUSTOMER_KEY, LABEL, MODEL_FEATURES
 
-WEIGHT = "class_weight"
+# Rows in one partition while a model is trained. The learners run a job for every step, so a small table
+# split into many tiny tasks would spend its time on starting them.
+ROWS_PER_TRAINING_PARTITION = 100_000
 MODEL_ORDER = ["LogisticRegression", "RandomForest", "BoostedTrees"]
 
 
@@ -73,18 +76,12 @@ def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     return out.orderBy(label)
 
 
-def with_weights(train: DataFrame, kind: str, label: str = LABEL) -> DataFrame:
-    """Attach the class weight each learner trains with (a two-row table, broadcast)."""
-    w = class_weights(train, label).select(label, F.col("boost_weight" if kind == "boost" else "balanced_weight").alias(WEIGHT))
-    return train.join(F.broadcast(w), label)
-
-
 @dataclass(frozen=True)
 class Candidate:
     """A learner and its settings; the defaults are the settings the risk models are specified with."""
 
     name: str
-    weighting: str = "balanced"
+    weight: str = "balanced_weight"
     scale: bool = False
 
     def estimator(self, n_train_weight: float):
@@ -97,7 +94,7 @@ class Candidate:
                 standardization=False,
                 maxIter=1000,
                 tol=1e-6,
-                weightCol=WEIGHT,
+                weightCol=self.weight,
                 labelCol=LABEL,
             )
         if self.name == "RandomForest":
@@ -107,7 +104,7 @@ class Candidate:
                 featureSubsetStrategy="sqrt",
                 maxBins=64,
                 seed=42,
-                weightCol=WEIGHT,
+                weightCol=self.weight,
                 labelCol=LABEL,
             )
         if self.name == "BoostedTrees":
@@ -117,7 +114,7 @@ class Candidate:
                 stepSize=0.1,
                 maxBins=64,
                 seed=42,
-                weightCol=WEIGHT,
+                weightCol=self.weight,
                 labelCol=LABEL,
                 checkpointInterval=10,
             )
@@ -125,9 +122,9 @@ class Candidate:
 
 
 CANDIDATES = {
-    "LogisticRegression": Candidate("LogisticRegression", "balanced", scale=True),
-    "RandomForest": Candidate("RandomForest", "balanced"),
-    "BoostedTrees": Candidate("BoostedTrees", "boost"),
+    "LogisticRegression": Candidate("LogisticRegression", scale=True),
+    "RandomForest": Candidate("RandomForest"),
+    "BoostedTrees": Candidate("BoostedTrees", "boost_weight"),
 }
 
 
@@ -158,35 +155,40 @@ def labelled_split(labelled: DataFrame, seed: int = 42, exclude: Sequence[str] =
     return stratified_split(rows, LABEL, CUSTOMER_KEY, 0.2, seed)
 
 
-def fit_candidate(split: DataFrame, name: str, version: str | None = None) -> PipelineModel:
-    """Fit one candidate on the training part only, on the features that have a value there.
+def weighted_training_rows(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Labelled rows with both class weights, dealt by customer over as many partitions as they fill."""
+    weights = class_weights(rows, label).drop("customers")
+    parts = -(-rows.count() // ROWS_PER_TRAINING_PARTITION)
+    # Two rows of weights, one for each label.
+    return rows.join(F.broadcast(weights), label).repartition(max(parts, 1), CUSTOMER_KEY)
 
-    The iterative learners run one Spark job per step, so the training rows are kept, dealt by
-    customer over the session's shuffle partitions.
-    """
+
+def _fit(train: DataFrame, name: str, version: str | None = None) -> PipelineModel:
+    """Fit one candidate on weighted rows, on the features that have a value there."""
     cand = CANDIDATES[name]
-    train = with_weights(split.where(F.col("split") == "train"), cand.weighting)
     present = [f for f in MODEL_FEATURES if f in train.columns]
     values = [F.count(nan_to_null(F.col(f).cast("double"))).alias(f) for f in present]
-    totals = train.agg(F.sum(WEIGHT).alias(WEIGHT), *values).first()
+    totals = train.agg(F.sum(cand.weight).alias("weight"), *values).first()
     features = [f for f in present if totals[f]]
-    train = train.repartition(CUSTOMER_KEY).cache()
-    model = model_pipeline(cand, float(totals[WEIGHT] or 1.0), version or f"{name}_v1", features).fit(train)
-    train.unpersist()
-    return model
+    return model_pipeline(cand, float(totals["weight"] or 1.0), version or f"{name}_v1", features).fit(train)
 
 
-def fit_all(split: DataFrame, names=MODEL_ORDER, parallel: bool = True) -> dict[str, PipelineModel]:
-    """Fit every candidate on the training part. The fits are independent, so they are
-    submitted from separate driver threads and Spark runs their jobs side by side; the
-    training order only ranks ties later."""
-    if not parallel:
-        return {n: fit_candidate(split, n) for n in names}
-    from concurrent.futures import ThreadPoolExecutor
+def fit_all(split: DataFrame, names=MODEL_ORDER) -> dict[str, PipelineModel]:
+    """Fit every candidate on the training part, which all of them read from one kept copy.
 
+    The fits are independent, so they are submitted from separate driver threads and Spark runs their
+    jobs side by side; the training order only ranks ties later.
+    """
+    train = weighted_training_rows(split.where(F.col("split") == "train")).cache()
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {n: pool.submit(fit_candidate, split, n) for n in names}
-        return {n: f.result() for n, f in futures.items()}
+        models = list(pool.map(lambda name: _fit(train, name), names))
+    train.unpersist()
+    return dict(zip(names, models, strict=True))
+
+
+def fit_candidate(split: DataFrame, name: str) -> PipelineModel:
+    """Fit one candidate on the training part only."""
+    return fit_all(split, [name])[name]
 
 
 def holdout_scores(model: PipelineModel, split: DataFrame, name: str, order: int) -> DataFrame:

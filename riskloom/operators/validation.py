@@ -123,6 +123,8 @@ def _errors(flags: list[tuple[str, Column]]) -> Column:
 
 def parsed(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds `_obj` (the body as VARIANT) and `_keys` (its top-level keys, null unless an object)."""
+    # Of a repeated key the last value counts, as JSON parsers commonly have it.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As the only element of a list, the body can't carry anything behind its object.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
     alone = F.try_variant_get(F.col("_listed"), "$[1]", "variant").isNull()

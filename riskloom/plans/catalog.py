@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import parse_time
-from riskloom.operators import evaluation, features, profiling, sampling, segmentation, training, validation
+from riskloom.operators import (
+    binning,
+    evaluation,
+    explanations,
+    features,
+    profiling,
+    sampling,
+    scorecard,
+    segmentation,
+    training,
+    validation,
+)
 from riskloom.operators import preprocessing as pre
 from riskloom.operators.training import select_model_columns
 from riskloom.plans import jobs, reports, scoring
@@ -506,6 +517,28 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.score_stream(spark, model, table_path(data_dir, "score_requests"), root)
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the accepted scoring requests have moved away from the customers that the models learnt from."""
+    trained = labelled_customers_of(spark, data_dir).where(F.col(LABEL).isNotNull())
+    requested = scoring.validated_requests(score_requests_of(spark, data_dir)).where("is_valid")
+    return binning.distribution_drift(trained, requested, MODEL_FEATURES)
+
+
+def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature in bins with their weight of evidence, and the logistic model built on them."""
+    checkpoint_root(spark)
+    return scorecard.woe_scorecard(training.labelled_split(labelled_customers_of(spark, data_dir)).checkpoint())
+
+
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of an accepted request moves it towards or away from high risk."""
+    path = posixpath.join(_out(spark, "candidates", data_dir), "LogisticRegression")
+    if not path_exists(spark, path):
+        train_logistic(spark, data_dir).collect()
+    accepted = scoring.validated_requests(score_requests_of(spark, data_dir)).where("is_valid")
+    return explanations.decision_reasons(jobs.load_model(path), accepted)
+
+
 # ---------------------------------------------------------------- incremental features
 
 
@@ -540,6 +573,13 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_csv(spark, path)
 
 
+def retrain_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions exported as CSV, and from that export to trained models and scored customers."""
+    out = _out(spark, "retrained", data_dir)
+    csv_files.write_csv(raw_transactions_of(spark, data_dir), posixpath.join(out, "export"))
+    return jobs.retrain_from_export(spark, posixpath.join(out, "export"), out)
+
+
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every section of the exploratory profile, written; returns the list of sections."""
     tx = transactions_of(spark, data_dir)

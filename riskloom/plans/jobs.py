@@ -20,12 +20,16 @@ from riskloom.operators.feature_stages import feature_pipeline
 from riskloom.operators.segmentation import label_segments
 from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
 from riskloom.session import checkpoint_root, path_exists
+from riskloom.sources import csv_files
 from riskloom.sources.transactions import read_transactions, typed_transactions
 
 log = logging.getLogger(__name__)
 
 
 def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    if fmt == "csv":
+        csv_files.write_csv(df, path)
+        return csv_files.read_csv(df.sparkSession, path, df.schema)
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
@@ -50,7 +54,13 @@ def fit_feature_transformer(spark: SparkSession, source: str, model_path: str, f
 
 
 def build_final_dataset(
-    spark: SparkSession, source: str, target: str, fmt: str = "parquet", starts: int = 10, max_iter: int = 300
+    spark: SparkSession,
+    source: str,
+    target: str,
+    fmt: str = "parquet",
+    starts: int = 10,
+    max_iter: int = 300,
+    target_fmt: str = "parquet",
 ) -> DataFrame:
     """Transactions -> the 28-column labelled customer dataset, written.
 
@@ -64,7 +74,7 @@ def build_final_dataset(
     out = customers.join(labelled.select(CUSTOMER_KEY, CLUSTER, LABEL), CUSTOMER_KEY, "left").select(
         CUSTOMER_KEY, *MODEL_FEATURES, CLUSTER, LABEL
     )
-    return write_and_reload(out, target)
+    return write_and_reload(out, target, target_fmt)
 
 
 def labelled_rfm(spark: SparkSession, source: str, fmt: str = "parquet", starts: int = 10, max_iter: int = 300) -> DataFrame:
@@ -87,7 +97,12 @@ def _train_all(split: DataFrame):
 
 
 def train_and_select(
-    spark: SparkSession, labelled: DataFrame, out_dir: str, seed: int = 42, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    labelled: DataFrame,
+    out_dir: str,
+    seed: int = 42,
+    exclude: Sequence[str] = (),
+    comparison_fmt: str = "parquet",
 ) -> DataFrame:
     """Split, train the three candidates on the training part, compare them on the test part,
     write the comparison and save the best whole pipeline under `out_dir/model`.
@@ -99,13 +114,29 @@ def train_and_select(
     models, all_scores = _train_all(split)
     all_scores = write_and_reload(all_scores, posixpath.join(out_dir, "test_scores"))
     board = evaluation.model_leaderboard(all_scores)
-    board = write_and_reload(board, posixpath.join(out_dir, "comparison"), fmt="parquet")
+    board = write_and_reload(board, posixpath.join(out_dir, "comparison"), comparison_fmt)
     best = evaluation.best_model(all_scores).first()["Model"]
     models[best].write().overwrite().save(posixpath.join(out_dir, "model"))
     log.info("best model: %s", best)
     return board.orderBy(F.col("roc_auc").desc_nulls_last(), F.array_position(F.array(*[F.lit(m) for m in training.MODEL_ORDER]), F.col("Model")))
 
 
+def retrain_from_export(spark: SparkSession, export: str, out_dir: str) -> DataFrame:
+    """From a raw CSV export of transactions to every customer's probability of high risk.
+
+    Writes to `out_dir`, replacing what an earlier run left: `dataset` (the labelled customers, CSV), `comparison`
+    (one row for each model, CSV), `test_scores` and `model` (the best whole pipeline). Models are trained on the
+    dataset as read back from its files. Returns the dataset with risk_probability, also for customers without a
+    label, and Model, the best model's name.
+    """
+    dataset = build_final_dataset(spark, export, posixpath.join(out_dir, "dataset"), "csv", target_fmt="csv")
+    best = train_and_select(spark, dataset, out_dir, comparison_fmt="csv").first()["Model"]
+    # The model's preparation replaces the features, so their values travel beside them.
+    rows = dataset.where(F.col(CUSTOMER_KEY).isNotNull()).withColumn("given", F.struct(*MODEL_FEATURES))
+    scored = training.score(load_model(posixpath.join(out_dir, "model")), rows)
+    return scored.select(CUSTOMER_KEY, "given.*", CLUSTER, LABEL, "risk_probability", F.lit(best).alias("Model"))
+
+
 def train_one(
     spark: SparkSession, labelled: DataFrame, name: str, out_dir: str, seed: int = 42, exclude: Sequence[str] = ()
 ) -> DataFrame:

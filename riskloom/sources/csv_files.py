@@ -5,12 +5,16 @@ field and an empty string as `""`; leading and trailing blanks are kept; quotes
 by doubling; values may span lines; NaN is written and read as `NaN`.
 
 On reading, Spark would turn both kinds of empty field into null, so a quoted empty field
-is first read as a one-character marker (U+0000, which the text never holds) and then
-turned back into the empty string.
+is first read as a marker, drawn anew for each read, and then turned back into the empty string.
+
+As values may span lines, Spark reads each file in one task. `write_csv` therefore bounds the rows of
+a file, so that a large table is read in parallel.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +22,7 @@ from pyspark.sql import types as T
 from riskloom.schema import TRANSACTION_SCHEMA
 from riskloom.sources.transactions import conform
 
-_EMPTY = "\u0000"
+ROWS_PER_FILE = 500_000
 
 _COMMON = {
     "header": "true",
@@ -31,15 +35,17 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_COMMON, emptyValue='""').csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    df.write.mode("overwrite").options(**_COMMON, emptyValue='""', maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataFrame:
-    df = spark.read.options(**_COMMON, emptyValue=_EMPTY, multiLine="true", mode="FAILFAST").schema(schema).csv(path)
+    """The rows of a headed CSV folder. A header that lacks a column of the schema, or has them in another order, fails the job."""
+    empty = uuid.uuid4().hex
+    reader = spark.read.options(**_COMMON, emptyValue=empty, multiLine="true", mode="FAILFAST", enforceSchema="false")
     fixed = {
-        f.name: F.when(F.col(f.name) == F.lit(_EMPTY), F.lit("")).otherwise(F.col(f.name))
+        f.name: F.when(F.col(f.name) == F.lit(empty), F.lit("")).otherwise(F.col(f.name))
         for f in schema.fields
         if isinstance(f.dataType, T.StringType)
     }
-    return conform(df.withColumns(fixed), schema)
+    return conform(reader.schema(schema).csv(path).withColumns(fixed), schema)

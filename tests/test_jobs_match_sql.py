@@ -38,6 +38,7 @@ CASES = [
     ("parse_request_records", ["request_id"]),
     ("validate_features", ["request_id"]),
     ("rejection_reasons", None),
+    ("score_drift", ["feature", "bin"]),
     ("csv_roundtrip", ["TransactionId", "BatchId", "CustomerId", "TransactionStartTime", "Amount", "Value"]),
 ]
 
