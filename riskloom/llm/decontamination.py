@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.near_duplicates import MIN_SIMILARITY, SHINGLE_WORDS
+from riskloom.llm.passengers import pack, unpack
 from riskloom.llm.text_arrays import chunks, find_words, shingle_hashes, texts_of, word_hashes
 
 # At similarity 0.8 fingerprints differ in 9.5 bits on average; one pair in 10,000 exceeds 20.
@@ -180,6 +181,6 @@ def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """The documents in which no benchmark item was found, with all their columns."""
     from riskloom.llm.near_duplicates import text_key
 
-    leaks = find_benchmark_passages(documents, benchmark).select(F.col("text_key").alias("_key")).distinct()
-    rows = documents.withColumn("_text_key", text_key(F.col("text")))
-    return rows.join(leaks, rows["_text_key"] == leaks["_key"], "left_anti").select(*documents.columns)
+    leaks = find_benchmark_passages(documents, benchmark).select("text_key").distinct()
+    rows = pack(documents).withColumn("text_key", text_key(F.col("text")))
+    return unpack(rows.join(leaks, "text_key", "left_anti"), documents.columns)

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskloom.llm.passengers import pack, unpack
 from riskloom.llm.text_arrays import Texts, chunks, texts_of
 
 FEATURES = 1024
@@ -147,9 +149,9 @@ def grade_documents(documents: DataFrame, model: GradeModel | None, least: int)
     alone. Columns of the input with these names are replaced; all rows and other columns stay.
     """
     made = {"expected_grade", "good_enough"}
-    rows = documents.select(*[c for c in documents.columns if c.lower() not in made])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(_grade(model, least), f"{schema}, expected_grade double, good_enough double")
+    rows = documents.drop(*[c for c in documents.columns if c.lower() in made])
+    schema = StructType([*rows.schema.fields]).add("expected_grade", "double").add("good_enough", "double")
+    return rows.mapInArrow(_grade(model, least), schema)
 
 
 def rating_of_labels(labels: DataFrame) -> DataFrame:
@@ -160,5 +162,5 @@ def rating_of_labels(labels: DataFrame) -> DataFrame:
 
 def drop_poor_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are more likely than not at least well-formed, with all their columns."""
-    graded = grade_documents(documents, learn_grades(documents, rating_of_labels(labels)), 1)
-    return graded.where("coalesce(good_enough, 1) >= 0.5").select(*documents.columns)
+    graded = grade_documents(pack(documents), learn_grades(documents, rating_of_labels(labels)), 1)
+    return unpack(graded.where("coalesce(good_enough, 1) >= 0.5"), documents.columns)
