@@ -25,7 +25,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskloom.llm.passengers import pack
 from riskloom.llm.text_arrays import Texts, chunks, mix, prefix_hashes, span_hashes, texts_of
 from riskloom.session import checkpoint_root
 
@@ -34,6 +36,7 @@ ANCHOR_BYTES = 22
 # Text whose anchors one sorting task takes: about 900,000 entries.
 BYTES_PER_TASK = 12 << 20
 _POSITION_BITS = np.uint64((1 << 31) - 1)
+_MADE = ["n_bytes", "n_removed", "n_spans", "kept"]
 # Documents without an id come after all others.
 NO_ID = 2**63 - 1
 
@@ -55,7 +58,7 @@ def find_stretches(texts: Texts) -> Stretches:
     prefix = prefix_hashes(texts.data)
     none = np.zeros(0, np.int64)
     if len(texts.data) < WINDOW_BYTES:
-        return Stretches(none, none, none, none.astype(np.uint32), none.astype(np.uint64), prefix)
+        return Stretches(none, none, none, none.astype(np.uint64), none.astype(np.uint64), prefix)
     at = np.arange(len(texts.data) - ANCHOR_BYTES + 1)
     anchors = span_hashes(prefix, at, at + ANCHOR_BYTES)
     # The low bits hold the place, so that of equal anchors in a window the leftmost wins.
@@ -77,7 +80,7 @@ def find_stretches(texts: Texts) -> Stretches:
         np.searchsorted(texts.offsets, first, "right") - 1,
         first,
         last,
-        (anchors[least[first].astype(np.int64)] & np.uint64(0xFFFFFFFF)).astype(np.uint32),
+        mix(anchors[least[first].astype(np.int64)]),
         span_hashes(prefix, first, last + WINDOW_BYTES),
         prefix,
     )
@@ -99,12 +102,15 @@ def _by_document(ids: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
 _ENTRIES = pa.schema(
     [("task", pa.int32()), ("ids", pa.binary()), ("anchor", pa.binary()), ("content", pa.binary()), ("known", pa.int64())]
 )
-_MARKS = pa.schema([("doc_id", pa.int64()), ("removed", pa.binary()), ("open", pa.binary())])
+_MARKS = pa.schema([("id", pa.int64()), ("string", pa.int64()), ("again", pa.bool_())])
 
 
 def _deal(ids: np.ndarray, anchor: np.ndarray, content: np.ndarray, tasks: int) -> pa.RecordBatch:
     """Pack the strings of some texts for the tasks that sort them, one row for each task.
 
+    One half of an anchor's hash chooses the task and the other half tells anchors apart there, so however many
+    tasks there are, few unlike anchors seem equal.
+
     Of equal strings in this lot only the first document's is passed on, so a passage in a
     third of all documents doesn't pile up. The others are known to be repeats: they go along
     under `known`, their document's id, to come out with the other marks.
@@ -115,7 +121,8 @@ def _deal(ids: np.ndarray, anchor: np.ndarray, content: np.ndarray, tasks: int)
     later = ids > ids[np.flatnonzero(new)[np.cumsum(new) - 1]]
     rows = [(doc % tasks, None, None, removed, doc) for doc, removed in _by_document(ids[later], content[later])]
     ids, anchor, content = ids[new], anchor[new], content[new]
-    task = (mix(anchor) % np.uint64(tasks)).astype(np.int32)
+    task = ((anchor >> np.uint64(32)) % np.uint64(tasks)).astype(np.int32)
+    anchor = anchor.astype(np.uint32)
     order = np.lexsort((ids, task))
     for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
         if len(part):
@@ -133,7 +140,7 @@ def _changes(*sorted_values: np.ndarray) -> np.ndarray:
 
 
 def _stretches(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Digits 1 and 2: every stretch of the texts, filed by anchor."""
+    """Steps 1 and 2: every stretch of the texts, filed by anchor."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -144,10 +151,10 @@ def _stretches(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _windows(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Digit 3: the single windows of the open stretches."""
+    """Step 3: the single windows of the open stretches."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(b.filter(b["open"].is_valid()) for b in batches):
+        for batch in chunks(b.filter(pc.greater(pc.list_value_length(b["open"]), 0)) for b in batches):
             found = find_stretches(texts_of(batch["text"]))
             chosen = np.flatnonzero(_in_lists(found.owner, found.content, batch["open"]))
             owner, _, hashes = _single_windows(found, chosen)
@@ -158,17 +165,18 @@ def _windows(tasks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort this task's strings by anchor and content, and mark what repeats.
+    """Sort this task's strings by anchor and content, and mark those of each document that need a look.
 
-    `removed` lists a document's strings that an earlier document has too; `open` those whose
-    anchor also stands in other strings, so that parts of them may be repeats.
+    `again` says that an earlier document has the string too; otherwise only its anchor also stands in other
+    strings, so that parts of it may be repeats.
     """
     parts: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         known = batch.filter(batch["known"].is_valid())
         if known.num_rows:
-            empty = pa.array([b""] * known.num_rows, pa.binary())
-            yield pa.RecordBatch.from_arrays([known["known"], known["content"], empty], schema=_MARKS)
+            strings = np.frombuffer(b"".join(known["content"].to_pylist()), np.uint64)
+            lengths = pc.binary_length(known["content"]).to_numpy(zero_copy_only=False) // 8
+            yield from _marked(np.repeat(known["known"].to_numpy(), lengths), strings, np.ones(len(strings), bool))
         for ids, anchor, content in zip(batch["ids"], batch["anchor"], batch["content"], strict=True):
             if ids.is_valid:
                 parts.append(
@@ -196,28 +204,19 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = np.cumsum(group) - 1
     several = np.bincount(number, weights=new)[number] > 1
     wanted = later | (several & new)
-    rows = [
-        {"doc_id": doc, "removed": _pick(removed, stays, 1), "open": _pick(removed, stays, 0)}
-        for doc, removed, stays in _by_document(ids[wanted], content[wanted], later[wanted])
-    ]
-    for start in range(0, len(rows), 10_000):
-        yield pa.RecordBatch.from_pylist(rows[start : start + 10_000], _MARKS)
+    yield from _marked(ids[wanted], content[wanted], later[wanted])
 
 
-def _pick(values: bytes, flags: bytes, flag: int) -> bytes:
-    return np.frombuffer(values, np.uint64)[np.frombuffer(flags, np.uint8) == flag].tobytes()
+def _marked(ids: np.ndarray, strings: np.ndarray, again: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(ids), 100_000):
+        part = slice(i, i + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[part]), pa.array(strings[part].view(np.int64)), pa.array(again[part])], schema=_MARKS)
 
 
 def _in_lists(owner: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each value is in its owner's list of numbers, or of binaries that pack numbers."""
-    flat = lists.flatten()
+    """Whether each value is in its owner's list."""
     ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-    if pa.types.is_binary(flat.type):
-        lengths = np.append(0, pc.binary_length(flat).to_numpy(zero_copy_only=False)) // 8
-        ends = np.cumsum(lengths)[ends]
-        listed = np.frombuffer(b"".join(flat.to_pylist()), np.uint64)
-    else:
-        listed = flat.to_numpy(zero_copy_only=False).view(np.uint64)
+    listed = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     holder = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(ends).astype(np.int64))
     step = np.uint64(0x9E3779B97F4A7C15)
     return np.isin(values + mix(owner.astype(np.uint64) * step), listed + mix(holder * step))
@@ -256,10 +255,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(texts.data[a:b][~removed[a:b]].tobytes() if n_removed[-1] else texts.data[a:b].tobytes())
         lengths = np.diff(texts.offsets)
         columns = [pa.array(lengths), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())]
-        passed = [n for n in batch.schema.names if n not in ("text", "removed", "open", "windows", "id")]
-        yield pa.RecordBatch.from_arrays(
-            [batch[n] for n in passed] + columns, [*passed, "n_bytes", "n_removed", "n_spans", "kept"]
-        )
+        yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", *_MADE])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -278,27 +274,29 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_TASK + 1)
-    made = {"n_bytes", "n_removed", "n_spans", "kept", "removed", "open", "windows", "id"}
-    texts = documents.select(*[c for c in documents.columns if c.lower() not in made])
+    texts = pack(documents).withColumn("id", F.coalesce("doc_id", F.lit(NO_ID)))
     marks = _marks(texts.select("doc_id", "text").mapInArrow(_stretches(tasks), _ddl(_ENTRIES)), tasks)
-    marked = texts.withColumn("id", F.coalesce("doc_id", F.lit(NO_ID))).join(marks, "id", "left")
+    marked = texts.join(marks, "id", "left")
     # The same columns and rows as below, so that Spark moves texts and marks once for both.
     repeats = _marks(marked.mapInArrow(_windows(tasks), _ddl(_ENTRIES)), tasks)
     repeats = repeats.select("id", F.col("removed").alias("windows"))
-    rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
-    return marked.join(repeats, "id", "left").mapInArrow(
-        _cut, f"{rest}, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    schema = StructType([texts.schema["row"]])
+    for name, kind in zip(_MADE, ("long", "long", "long", "binary"), strict=True):
+        schema = schema.add(name, kind)
+    cut = marked.join(repeats, "id", "left").mapInArrow(_cut, schema)
+    others = [c for c in documents.columns if c != "text" and c.lower() not in _MADE]
+    return cut.select(*[F.col("row").getField(c).alias(c) for c in others], *_MADE)
 
 
 def _marks(entries: DataFrame, tasks: int) -> DataFrame:
-    """The repeats among the entries, one row for each document that has any."""
+    """The marked strings, one row for each document that has any: id, removed and open."""
     marks = entries.repartition(tasks, "task").mapInArrow(_sort, _ddl(_MARKS))
-    return marks.groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list("removed").alias("removed"), F.collect_list("open").alias("open")
+    again = F.col("again")
+    return marks.groupBy("id").agg(
+        F.collect_list(F.when(again, F.col("string"))).alias("removed"), F.collect_list(F.when(~again, F.col("string"))).alias("open")
     )
 
 
 def _ddl(schema: pa.Schema) -> str:
-    kinds = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    kinds = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.bool_(): "boolean"}
     return ", ".join(f"{f.name} {kinds[f.type]}" for f in schema)
