@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_groups, stored
+from riskloom.llm.passengers import pack, unpack
 from riskloom.llm.text_arrays import chunks, find_words, mix, shingle_hashes, texts_of, word_hashes
 
 SHINGLE_WORDS = 5
@@ -30,10 +31,8 @@ MIN_SIMILARITY = 0.8
 # shortened_keys.
 SKETCHES = 24
 SKETCH_SHINGLES = 6
-# Rounds in a row without a new link after which the pairs still open are compared one by one.
-QUIET_ROUNDS = 3
-# Texts of one bucket that a task compares with all others there.
-BLOCK_TEXTS = 1024
+# Rounds that link each bucket's texts through a few of them, before what is left is searched by rare shingles.
+ROUNDS = 3
 PARITY_BITS = 512
 
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -148,6 +147,16 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1000):
+            part = batch.slice(i, 1000)
+            rows = pa.array(np.repeat(np.arange(part.num_rows), part["size"].to_numpy()))
+            shingles = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([part["node"].take(rows), pa.array(shingles)], ["node", "shingle"])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
     """Shingles matched in order, over all shingles of both; 0.0 where it is below `least`.
 
@@ -211,22 +220,21 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
             _sketch, "doc_id long, text_key binary, has_words boolean, sketches array<long>"
         )
     )
-    # A text's node is the number that its digest begins with; copies share it.
-    node = F.conv(F.substring(F.hex("text_key"), 1, 15), 16, 10).cast("long").alias("node")
+    # Copies share a node, the digest of their text.
     distinct = (
         sketched.groupBy("text_key")
         .agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"), F.first("has_words").alias("has_words"))
-        .select("*", node)
+        .withColumn("node", F.col("text_key"))
     )
     members = distinct.where("has_words").select(F.explode("sketches").alias("sketch"), "node")
-    shared = members.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = members.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
     members = stored(members.join(shared.select("sketch"), "sketch"))
     wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     shingles = stored(
         texts.join(wanted, same_row)
         .select("node", F.lower("text").alias("text"))
-        .mapInArrow(_shingles, "node long, shingles binary, size long, parity array<long>")
+        .mapInArrow(_shingles, "node binary, shingles binary, size long, parity array<long>")
         .dropDuplicates(["node"])
     )
     labels = _linked(members, shingles)
@@ -247,12 +255,11 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
     `members` (sketch, node) says which texts share a sketch. In each round every bucket picks one
     of its texts by a random order of that round. A group of texts linked so far is compared with
     a picked text once, whatever its size, so a round's comparisons follow the number of groups.
-    Rounds go on until QUIET_ROUNDS in a row find no new link. By then nearly all links are found;
-    the rest come from comparing all texts that share a sketch but not yet a group.
+    That links large groups quickly. What is left in buckets of several groups is then searched for
+    every similar pair that there is.
     """
     labels = stored(members.select("node", F.col("node").alias("label")).distinct())
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
+    for turn in range(ROUNDS):
         placed = members.join(labels, "node")
         order = F.xxhash64("node", F.lit(turn))
         picked = placed.groupBy("sketch").agg(
@@ -272,15 +279,11 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
         pairs = pairs.select(
             "node", F.col("picked.node").alias("other_node"), F.col("label").alias("a"), F.col("picked.label").alias("b")
         )
-        links = _similar(pairs, shingles)
-        if links.isEmpty():
-            quiet += 1
-        else:
-            quiet = 0
-            labels = _joined(labels, links)
-        turn += 1
-    links = _similar(_open_pairs(members.join(labels, "node"), shingles), shingles)
-    return labels if links.isEmpty() else _joined(labels, links)
+        labels = _joined(labels, _similar(pairs, shingles))
+    placed = members.join(labels, "node")
+    mixed = placed.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    unsettled = placed.join(mixed.select("sketch"), "sketch").select("node", "label").distinct()
+    return _joined(labels, _similar(_rare_pairs(unsettled, shingles), shingles))
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -288,44 +291,49 @@ def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     shingles = shingles.select("node", "shingles")
     other = shingles.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
     compared = pairs.join(shingles, "node").join(other, "other_node")
-    return stored(compared.mapInArrow(_verify, "a long, b long, similarity double").where("similarity > 0").select("a", "b"))
+    return stored(compared.mapInArrow(_verify, "a binary, b binary, similarity double").where("similarity > 0").select("a", "b"))
 
 
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after linking groups; only the groups that found a link are grouped anew."""
+    if links.isEmpty():
+        return labels
     joined = connected_groups(links).select(F.col("node").alias("label"), F.col("label").alias("joined"))
     return stored(labels.join(joined, "label", "left").select("node", F.coalesce("joined", "label").alias("label")))
 
 
-def _open_pairs(placed: DataFrame, shingles: DataFrame) -> DataFrame:
-    """All pairs (node, other_node, a, b) that share a sketch, are in groups a and b, and can be similar.
+def _rare_pairs(texts: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Pairs (node, other_node, a, b) of `texts` (node, label) that can be similar and are in groups a and b.
 
-    `placed` has sketch, node and label. One text of each pair is outside the largest group of its
-    bucket. These texts are dealt in blocks, and each block meets the whole bucket. Pairs whose
-    sizes or parities differ by more than similar texts can are not passed on.
+    With every text's shingles in order of rarity, two similar texts share one among the first of both: the
+    larger text's fifth and the smaller one's ninth, as more than that can't be missing. Pages of one template
+    begin with what only they say, so they don't meet unless they are similar. Pairs whose sizes or parities
+    differ by more than similar texts can are not passed on. No similar pair is lost.
     """
-    groups = placed.groupBy("sketch", "label").agg(F.count("*").alias("texts"))
-    mixed = groups.groupBy("sketch").agg(F.max(F.struct("texts", "label")).alias("largest"), F.sum("texts").alias("texts"))
-    mixed = mixed.where("texts > largest.texts").select(
-        "sketch",
-        F.col("largest.label").alias("largest"),
-        F.ceil((F.col("texts") - F.col("largest.texts")) / BLOCK_TEXTS).cast("int").alias("blocks"),
-    )
-    placed = stored(placed.join(mixed, "sketch")).join(shingles.select("node", "size", "parity"), "node")
-    every = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("every")
-    outside = placed.where("label != largest").withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("outside")
-    one, two = (lambda name: F.col(f"every.{name}")), (lambda name: F.col(f"outside.{name}"))
+    texts = stored(texts.join(shingles, "node"))
+    single = stored(texts.mapInArrow(_single_shingles, "node binary, shingle long"))
+    # A shingle of one text alone comes before all others and is shared with none, so it only has to be counted.
+    common = single.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_text = Window.partitionBy("node")
+    placed = single.join(common, "shingle").select("node", "shingle", "texts")
+    placed = placed.withColumn("place", F.row_number().over(of_text.orderBy("texts", "shingle")) - F.count("*").over(of_text))
+    placed = placed.join(texts.select("node", "label", "size", "parity"), "node")
+    # From 0; a similar text as large or smaller has at least this many shingles in common, one as large or larger more.
+    place, slack = F.col("place") + F.col("size") - 1, 1e-6
+    first = place <= F.col("size") - F.ceil(F.col("size") * MIN_SIMILARITY - slack)
+    of_smaller = place <= F.col("size") - F.ceil(F.col("size") * (2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - slack)
+    columns = ["shingle", "node", "label", "size", "parity"]
+    larger, smaller = placed.where(first).select(*columns).alias("larger"), placed.where(of_smaller).select(*columns).alias("smaller")
+    one, two = (lambda name: F.col(f"larger.{name}")), (lambda name: F.col(f"smaller.{name}"))
     # Of shingles in all, similar texts have at most this share in only one of the two.
-    most = (one("size") + two("size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)) + 1e-6
+    most = (one("size") + two("size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)) + slack
     unlike = sum(F.bit_count(one("parity")[i].bitwiseXOR(two("parity")[i])) for i in range(PARITY_BITS // 64))
-    meet = (one("sketch") == two("sketch")) & (one("block") == two("block")) & (one("label") != two("label"))
-    once = (one("label") == one("largest")) | (one("node") < two("node"))
-    pairs = every.join(outside, meet & once & (F.abs(one("size") - two("size")) <= most) & (unlike <= most))
-    ends = [F.struct(side("node").alias("node"), side("label").alias("label")) for side in (one, two)]
-    pairs = pairs.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct()
+    ordered = F.struct(two("size"), two("node")) < F.struct(one("size"), one("node"))
+    meet = (one("shingle") == two("shingle")) & (one("label") != two("label")) & ordered
+    pairs = larger.join(smaller, meet & (one("size") - two("size") <= most) & (unlike <= most))
     return pairs.select(
-        F.col("x.node").alias("node"), F.col("y.node").alias("other_node"), F.col("x.label").alias("a"), F.col("y.label").alias("b")
-    )
+        one("node").alias("node"), two("node").alias("other_node"), one("label").alias("a"), two("label").alias("b")
+    ).distinct()
 
 
 def keep_first_of_class(documents: DataFrame) -> DataFrame:
@@ -335,10 +343,8 @@ def keep_first_of_class(documents: DataFrame) -> DataFrame:
     the smallest digest). Of repeated rows one stays.
     """
     classes = near_duplicate_classes(documents)
-    kept = classes.select(F.col("class_id").alias("_id"), F.col("class_text_key").alias("_key")).distinct()
-    rows = documents.withColumn("_text_key", text_key(F.col("text")))
-    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_id"]) & (rows["_text_key"] == kept["_key"]))
-    repeated = Window.partitionBy("_key", "_id").orderBy("_key")
-    return (
-        rows.withColumn("_copy", F.row_number().over(repeated)).where("_copy = 1").select(*[rows[c] for c in documents.columns])
-    )
+    kept = classes.select(F.col("class_id").alias("kept_id"), F.col("class_text_key").alias("text_key")).distinct()
+    rows = pack(documents).withColumn("text_key", text_key(F.col("text")))
+    rows = rows.alias("rows").join(kept, (rows["text_key"] == kept["text_key"]) & rows["doc_id"].eqNullSafe(kept["kept_id"]))
+    repeated = Window.partitionBy("rows.text_key", "rows.doc_id").orderBy("rows.text_key")
+    return unpack(rows.withColumn("copy", F.row_number().over(repeated)).where("copy = 1"), documents.columns)
