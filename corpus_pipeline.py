@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import bpe, decontamination, near_duplicates, quality, repeated_passages
+from riskloom.llm.passengers import pack, unpack
 from riskloom.llm.queries import vocabulary_file
 from riskloom.session import output_path
 
@@ -31,11 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A character that a cut runs through goes as a whole; n_chars follows the new text."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    """A character that a cut runs through goes as a whole; n_chars follows the new text. Null texts become empty."""
+    cut = repeated_passages.remove_repeated_passages(pack(docs))
     text = F.col("kept").cast("string")
     text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return unpack(cut, docs.columns, text=text, n_chars=F.length(text).cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
