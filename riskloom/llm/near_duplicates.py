@@ -229,7 +229,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = distinct.where("has_words").select(F.explode("sketches").alias("sketch"), "node")
     shared = members.groupBy("sketch").agg(F.count("*").alias("texts")).where("texts > 1")
     members = stored(members.join(shared.select("sketch"), "sketch"))
-    wanted = distinct.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node")
+    # Written first, so that Spark knows its size and moves the texts only if it is large.
+    wanted = stored(distinct.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node"))
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     shingles = stored(
         texts.join(wanted, same_row)
@@ -287,13 +288,27 @@ def _linked(members: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The groups a and b of those pairs (node, other_node, a, b) whose texts are similar."""
+    """The groups a and b of those pairs (node, other_node, a, b) whose texts are similar.
+
+    Sizes and parities, which are short, rule out most pairs before any shingles are moved.
+    """
+    outline = shingles.select("node", F.struct("size", "parity").alias("one"))
+    other_outline = outline.toDF("other_node", "two")
+    pairs = pairs.join(outline, "node").join(other_outline, "other_node").where(_can_be_similar("one", "two")).drop("one", "two")
     shingles = shingles.select("node", "shingles")
-    other = shingles.select(F.col("node").alias("other_node"), F.col("shingles").alias("other_shingles"))
-    compared = pairs.join(shingles, "node").join(other, "other_node")
+    compared = pairs.join(shingles, "node").join(shingles.toDF("other_node", "other_shingles"), "other_node")
     return stored(compared.mapInArrow(_verify, "a binary, b binary, similarity double").where("similarity > 0").select("a", "b"))
 
 
+def _can_be_similar(one: str, two: str) -> Column:
+    """Whether two texts with these sizes and parities may reach the wanted similarity."""
+    side = lambda name, field: F.col(f"{name}.{field}")
+    # Of shingles in all, similar texts have at most this share in only one of the two.
+    most = (side(one, "size") + side(two, "size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)) + 1e-6
+    unlike = sum(F.bit_count(side(one, "parity")[i].bitwiseXOR(side(two, "parity")[i])) for i in range(PARITY_BITS // 64))
+    return (F.abs(side(one, "size") - side(two, "size")) <= most) & (unlike <= most)
+
+
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after linking groups; only the groups that found a link are grouped anew."""
     if links.isEmpty():
@@ -325,12 +340,9 @@ def _rare_pairs(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     columns = ["shingle", "node", "label", "size", "parity"]
     larger, smaller = placed.where(first).select(*columns).alias("larger"), placed.where(of_smaller).select(*columns).alias("smaller")
     one, two = (lambda name: F.col(f"larger.{name}")), (lambda name: F.col(f"smaller.{name}"))
-    # Of shingles in all, similar texts have at most this share in only one of the two.
-    most = (one("size") + two("size")) * ((1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)) + slack
-    unlike = sum(F.bit_count(one("parity")[i].bitwiseXOR(two("parity")[i])) for i in range(PARITY_BITS // 64))
     ordered = F.struct(two("size"), two("node")) < F.struct(one("size"), one("node"))
     meet = (one("shingle") == two("shingle")) & (one("label") != two("label")) & ordered
-    pairs = larger.join(smaller, meet & (one("size") - two("size") <= most) & (unlike <= most))
+    pairs = larger.join(smaller, meet & _can_be_similar("larger", "smaller"))
     return pairs.select(
         one("node").alias("node"), two("node").alias("other_node"), one("label").alias("a"), two("label").alias("b")
     ).distinct()
