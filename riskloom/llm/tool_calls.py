@@ -20,11 +20,16 @@ _KINDS = {
 }
 
 
+def _is_kind(value: object, kind: str) -> bool:
+    return isinstance(value, _KINDS[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def argument_errors(value: object, schema: dict, at: str = "$") -> list[str]:
     """Departures of a value from a JSON schema: type, enum, required, properties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_kind(value, kind) for kind in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     found = [] if "enum" not in schema or value in schema["enum"] else [f"{at}: not an allowed value"]
     if isinstance(value, dict):
         properties = schema.get("properties", {})
@@ -40,15 +45,22 @@ def argument_errors(value: object, schema: dict, at: str = "$") -> list[str]:
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys, no blanks and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no blanks and characters as they are; a ValueError where JSON has no such value."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def _read(arguments: str) -> object:
+    """The value of a JSON text that can be written again: no NaN, no half characters, no endless nesting."""
+    value = json.loads(arguments)
+    canonical(value).encode()
+    return value
 
 
 def _write(schemas: dict[str, dict]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def message(call: dict) -> tuple[list[str], str]:
         try:
-            arguments = json.loads(call["arguments"] or "")
-        except ValueError:
+            arguments = _read(call["arguments"] or "")
+        except (ValueError, RecursionError):
             arguments, errors = call["arguments"], ["$: not JSON"]
         else:
             known = call["tool"] in schemas

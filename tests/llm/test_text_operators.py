@@ -264,3 +264,15 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert (found["x"].step, found["y"].step, found["z"].step) == (None, None, 0)
     assert found["c1"].message == '{"arguments":{"n":1},"id":"c1","result":"é","tool":"t"}' and found["c1"].answered
     assert (found["x"].errors, found["y"].errors, found["z"].errors) == (["$.n: not of type integer"], ["$: not JSON"], ["unknown tool"])
+
+
+def test_arguments_that_json_cannot_hold_are_reported(spark):
+    # Made up for the test: what models write when they go astray.
+    written = ['{"n":NaN}', '{"n":1e999}', r'{"n":"\ud800"}', "[" * 100_000, '{"n":null}', '{"n":2}', '{"n":"x"}', None]
+    frame = spark.createDataFrame([(1, f"c{i}", None, "t", a) for i, a in enumerate(written)], "conv_id long, call_id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, result string")
+    schema = {"t": {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}}
+    found = {r.call_id: r for r in tool_calls.link_tool_calls(frame, results, schema).collect()}
+    wrong = {i: ["$: not JSON"] for i in (0, 1, 2, 3, 7)} | {4: [], 5: [], 6: ["$.n: not of type integer or null"]}
+    assert {i: found[f"c{i}"].errors for i in range(len(written))} == wrong
+    assert all(json.loads(r.message)["id"] == r.call_id for r in found.values())
