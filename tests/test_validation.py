@@ -114,3 +114,12 @@ def test_text_behind_the_object_makes_a_body_invalid(spark):
 def test_whole_numbers_beyond_the_reach_of_doubles_stay_exact(spark):
     found = _verdicts(spark, [_with(Frequency=9007199254740993, Recency="9007199254740993"), _with(Frequency="4.0")])
     assert (found[1].Frequency, found[1].Recency, found[2].Frequency) == (9007199254740993, 9007199254740993, 4)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    body = json.dumps(VALID)
+    found = _verdicts(spark, [body[:-1] + ', "Recency": 3, "odd": 1, "odd": 2}'])
+    assert found[1].is_valid and found[1].Recency == 3
+    requests = spark.createDataFrame([(1, body[:-1] + ', "odd": 1, "odd": 2}')], "request_id long, body string")
+    record = validation.request_records(requests).first()
+    assert record.is_object and record.extra == ["odd"]
