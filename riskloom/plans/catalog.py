@@ -461,6 +461,20 @@ def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def revalidate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the saved best model still hold for the customers of the current transactions?"""
+    model = jobs.load_model(saved_model_path(spark, data_dir))
+    current = jobs.build_final_dataset(
+        spark, table_path(data_dir, "transactions"), posixpath.join(_out(spark, "revalidation", data_dir), "dataset")
+    )
+    return jobs.revalidate_model(model, labelled_customers_of(spark, data_dir), current)
+
+
+def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each risk model is with and without the features that its label was made from."""
+    return jobs.leakage_report(spark, labelled_customers_of(spark, data_dir), _out(spark, "leakage", data_dir))
+
+
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled customer scored with the saved best model."""
     model = jobs.load_model(saved_model_path(spark, data_dir))
@@ -484,9 +498,10 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict, reasons and typed features of each distinct scoring request.
 
     Rejected requests are also written to a quarantine table with their errors."""
-    validated = scoring.validated_requests(score_requests_of(spark, data_dir))
-    rejects = posixpath.join(_out(spark, "validation", data_dir), "quarantine")
-    scoring.quarantine(validated).write.mode("overwrite").parquet(rejects)
+    out = _out(spark, "validation", data_dir)
+    # Written first, so that the quarantine and the result are read from one validation.
+    validated = jobs.write_and_reload(scoring.validated_requests(score_requests_of(spark, data_dir)), posixpath.join(out, "verdicts"))
+    scoring.quarantine(validated).write.mode("overwrite").parquet(posixpath.join(out, "quarantine"))
     return validated.drop("received_at", "body")
 
 

@@ -10,15 +10,17 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.scalars import round_half_even
 from riskloom.operators import evaluation, features, training
 from riskloom.operators.feature_stages import feature_pipeline
 from riskloom.operators.segmentation import label_segments
-from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, MODEL_FEATURES
+from riskloom.schema import CLUSTER, CUSTOMER_KEY, LABEL, LABEL_SOURCES, MODEL_FEATURES
 from riskloom.session import checkpoint_root, path_exists
 from riskloom.sources import csv_files
 from riskloom.sources.transactions import read_transactions, typed_transactions
@@ -161,6 +163,56 @@ def score_batch(model: PipelineModel, customers: DataFrame) -> DataFrame:
     return training.score(model, customers.select(CUSTOMER_KEY, *MODEL_FEATURES)).select(CUSTOMER_KEY, "risk_probability")
 
 
+def revalidate_model(model: PipelineModel, labelled: DataFrame, current: DataFrame, seed: int = 42) -> DataFrame:
+    """A saved model's quality on newly labelled customers beside its quality when it was trained.
+
+    `labelled` is the table it was trained on, with the same seed: its test part is the population `holdout`.
+    `current` has the same features and label; its customers make up the population `current`. Rows without a label
+    or, in `current`, without a customer are left out. The model is used as it is.
+    """
+    split = training.labelled_split(labelled, seed)
+    known = current.where(F.col(CUSTOMER_KEY).isNotNull() & F.col(LABEL).isNotNull())
+    populations = {"holdout": split.where(F.col("split") == "test"), "current": known}
+    rows = [df.select(F.lit(name).alias("population"), LABEL, *MODEL_FEATURES) for name, df in populations.items()]
+    scored = training.score(model, rows[0].unionByName(rows[1]))
+    # Scored once, for the counts and for the curve.
+    scored = scored.select("population", LABEL, "risk_probability").checkpoint()
+    names = {"model": "population", "label": LABEL, "prob": "risk_probability"}
+    quality = evaluation.binary_metrics(scored, **names).join(evaluation.roc_auc(scored, **names), "population")
+    return quality.select(
+        "population",
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("customers"),
+        (F.col("tp") + F.col("fn")).alias("high_risk"),
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        round_half_even("roc_auc", 4).alias("roc_auc"),
+    )
+
+
+def leakage_report(
+    spark: SparkSession, labelled: DataFrame, out_dir: str, leaking: Sequence[str] = LABEL_SOURCES, seed: int = 42
+) -> DataFrame:
+    """Hold-out quality of each candidate on all features, and on those the label doesn't derive from.
+
+    A model that only does well with the `leaking` features repeats the rule behind the label. Both feature sets
+    use the same training and test rows. The hold-out scores are written to `out_dir`.
+    """
+    checkpoint_root(spark)
+    split = training.labelled_split(labelled, seed).checkpoint(eager=True)
+    sets = {"all": split, "without_rfm": split.drop(*leaking)}
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+        scores = [scored for _, scored in pool.map(_train_all, sets.values())]
+    tagged = [
+        df.withColumn("trained", F.struct(F.col("model_name").alias("Model"), F.lit(name).alias("feature_set")))
+        for name, df in zip(sets, scores, strict=True)
+    ]
+    kept = write_and_reload(tagged[0].unionByName(tagged[1]), posixpath.join(out_dir, "test_scores"))
+    board = evaluation.model_leaderboard(kept, model="trained").withColumnRenamed("Model", "trained")
+    return board.select("trained.*", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
 def model_roundtrip(spark: SparkSession, labelled: DataFrame, out_dir: str) -> DataFrame:
     """Train as `train_and_select` does, then score every customer with the in-memory best
     model and with its reloaded copy."""

@@ -79,6 +79,8 @@ INTEGER_FEATURES = [
 
 LABEL = "is_high_risk"
 CLUSTER = "Cluster"
+# The label derives from the first three; the last one repeats Frequency.
+LABEL_SOURCES = ["Recency", "Frequency", "Monetary", "TotalTransactions"]
 CUSTOMER_KEY = "CustomerId"
 
 # Column names that the customer aggregation reads; constant-column removal never drops these.
