@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scalars import parse_time
 from riskloom.operators import (
     binning,
+    cutoffs,
     evaluation,
     explanations,
     features,
@@ -344,6 +345,16 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_model(test_scores_of(spark, data_dir))
 
 
+def cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every possible cutoff of each model would approve and refuse."""
+    return cutoffs.cutoff_table(test_scores_of(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out scores turned into the share of high-risk customers they stand for."""
+    return cutoffs.calibrate_scores(test_scores_of(spark, data_dir))
+
+
 def risk_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk decision records of the stored scores."""
     ts = test_scores_of(spark, data_dir)
@@ -405,6 +416,11 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_transactions(spark, table_path(data_dir, "transactions"), _out(spark, "typed_transactions", data_dir))
 
 
+def reconcile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-delivered transactions reduced to one row each; contradictory ones are set aside."""
+    return jobs.reconcile_transactions(raw_transactions_of(spark, data_dir), _out(spark, "reconciled", data_dir))
+
+
 def process_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transactions to the written customer feature table."""
     use_utc(spark)

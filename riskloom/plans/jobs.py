@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.scalars import round_half_even
+from riskloom.functions.scalars import nan_to_null, round_half_even
 from riskloom.operators import evaluation, features, training
 from riskloom.operators.feature_stages import feature_pipeline
 from riskloom.operators.segmentation import label_segments
@@ -41,6 +41,30 @@ def ingest_transactions(spark: SparkSession, source: str, target: str, fmt: str
     return write_and_reload(typed_transactions(read_transactions(spark, source, fmt)), target)
 
 
+def reconcile_transactions(transactions: DataFrame, out_dir: str) -> DataFrame:
+    """One row for each transaction, however often it was delivered, with the number of deliveries.
+
+    Deliveries under one TransactionId agree if every column is equal, nulls included (NaN amounts are read as null).
+    All rows of a transaction whose deliveries differ go to `out_dir/quarantine` as they came; the others are written
+    to `out_dir/transactions`. Rows without a TransactionId are kept one by one. Both tables are overwritten.
+    """
+    columns = transactions.columns
+    rows = transactions.withColumn("Amount", nan_to_null(F.col("Amount")) + 0.0)
+    version = F.struct(*columns)
+    # Equal extremes mean equal rows, and both are found before anything is shuffled.
+    found = rows.where("TransactionId is not null").groupBy("TransactionId").agg(
+        F.min(version).alias("low"), F.max(version).alias("high"), F.count("*").alias("deliveries")
+    )
+    found = found.persist()
+    agreed = found.where("low <=> high").select("low.*", "deliveries")
+    single = rows.where("TransactionId is null").withColumn("deliveries", F.lit(1).cast("long"))
+    kept = write_and_reload(agreed.unionByName(single), posixpath.join(out_dir, "transactions"))
+    differing = transactions.join(found.where("not (low <=> high)").select("TransactionId"), "TransactionId", "left_semi")
+    differing.select(columns).write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+    found.unpersist()
+    return kept
+
+
 def process_raw_data(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Raw transactions -> time parts -> constant-column removal -> customer features, written."""
     raw = read_transactions(spark, source, fmt)

@@ -29,6 +29,9 @@ CASES = [
     ("classification_report", ["model_name", "row_name"]),
     ("model_leaderboard", None),
     ("best_model", None),
+    ("cutoff_table", ["model_name", "cutoff"]),
+    ("calibrate_scores", ["score_id"]),
+    ("reconcile_transactions", ["TransactionId", "BatchId", "CustomerId", "TransactionStartTime", "Amount"]),
     ("risk_decisions", ["score_id"]),
     ("rfm_log_scaled", ["CustomerId"]),
     ("cluster_profile", None),
