@@ -24,6 +24,7 @@ from riskloom.operators import (
     profiling,
     sampling,
     scorecard,
+    segment_count,
     segmentation,
     training,
     validation,
@@ -410,6 +411,12 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
+def segment_count_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two to six customer segments fit, and what that number does to the high-risk label."""
+    checkpoint_root(spark)
+    return segment_count.segment_count_study(rfm(spark, data_dir).checkpoint())
+
+
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transactions written as the typed transaction table."""
     use_utc(spark)
