@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import nan_to_null
@@ -64,9 +64,10 @@ def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Per label: customers, balanced weight n / (2 n_label), and the boosting weight
     (negatives / positives for label 1, 1 for label 0)."""
     counts = df.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("customers"))
-    n = counts.agg(F.sum("customers")).scalar()
-    pos = counts.agg(F.sum(F.when(F.col(label) == 1, F.col("customers")))).scalar()
-    neg = counts.agg(F.sum(F.when(F.col(label) == 0, F.col("customers")))).scalar()
+    # The totals are taken over the counts, of which there is one row for each label.
+    both = Window.partitionBy(F.lit(0))
+    n = F.sum("customers").over(both)
+    pos, neg = (F.sum(F.when(F.col(label) == value, F.col("customers"))).over(both) for value in (1, 0))
     out = counts.select(
         label,
         "customers",
