@@ -1,14 +1,16 @@
 """Per-transaction time parts and per-customer behavioural and RFM features.
 
-All customer measures come from one `groupBy(CustomerId)`: Spark's partial aggregation
-combines rows map-side, so a customer holding a large share of the table does not become
-one large task. Distinct counts are planned by Spark as an expand-and-aggregate on
-(customer, value), which also spreads a hot customer. The exact median goes through
-`exact_quantiles`, which splits each customer's values into order-preserving buckets.
+The rows of an ordinary customer meet in one task: one exchange of narrow rows serves the totals,
+the distinct counts and the exact median alike. A customer with more than HOT_CUSTOMER_ROWS rows
+would make one large task, so such customers are aggregated apart: Spark combines their rows
+map-side and spreads their distinct counts over (customer, value), and their median goes
+through `exact_quantiles`, which splits each customer's values into order-preserving buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from riskloom.functions.quantiles import approx_quantiles, exact_quantiles
 from riskloom.functions.scalars import parse_time, safe_ratio, whole_days
 from riskloom.schema import CUSTOMER_FEATURE_TYPES, CUSTOMER_FEATURES, CUSTOMER_KEY, TIME_COLUMN
 
+# A customer with more rows is not aggregated in a single task.
+HOT_CUSTOMER_ROWS = 100_000
 
 
 def _time_of(df: DataFrame) -> Column:
@@ -41,16 +45,18 @@ def time_features(df: DataFrame) -> DataFrame:
     )
 
 
-def customer_rollup(tx: DataFrame) -> DataFrame:
-    """One aggregate per non-null customer holding every measure the features and RFM need.
+def hot_customers(rows: DataFrame, above: int) -> list[str]:
+    """Customers with more than `above` rows: at most one for that many rows of the table."""
+    sizes = rows.groupBy(CUSTOMER_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    return [r[0] for r in sizes.where(F.col("rows") > above).select(CUSTOMER_KEY).collect()]
 
-    `tx` is the typed transaction table (NaN amounts already null).
-    """
+
+def _measures(distinct: Callable[[str], Column]) -> list[Column]:
+    """Every measure but the median, with `distinct` to count a column's distinct values."""
     a = F.col("Amount")
-    t = _time_of(tx)
-    return tx.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY).agg(
-        F.count("TransactionId").alias("TotalTransactions"),
-        F.count_distinct("BatchId").alias("UniqueBatches"),
+    return [
+        F.count_if("identified").alias("TotalTransactions"),
+        distinct("BatchId").alias("UniqueBatches"),
         F.coalesce(F.sum(a), F.lit(0.0)).alias("TotalAmount"),
         F.avg(a).alias("AvgAmount"),
         F.coalesce(F.stddev_samp(a), F.lit(0.0)).alias("StdAmount"),
@@ -59,18 +65,40 @@ def customer_rollup(tx: DataFrame) -> DataFrame:
         F.coalesce(F.sum("Value"), F.lit(0)).cast("bigint").alias("TotalValue"),
         F.avg("Value").alias("AvgValue"),
         F.max("Value").cast("bigint").alias("MaxValue"),
-        F.count_distinct("ProductId").alias("UniqueProducts"),
-        F.count_distinct("ProductCategory").alias("UniqueCategories"),
-        F.count_distinct("ProviderId").alias("UniqueProviders"),
-        F.count_distinct("ChannelId").alias("UniqueChannels"),
+        distinct("ProductId").alias("UniqueProducts"),
+        distinct("ProductCategory").alias("UniqueCategories"),
+        distinct("ProviderId").alias("UniqueProviders"),
+        distinct("ChannelId").alias("UniqueChannels"),
         F.coalesce(F.sum("FraudResult"), F.lit(0)).cast("bigint").alias("FraudCount"),
         F.count_if(a > 0).alias("PositiveCount"),
         F.count_if(a < 0).alias("NegativeCount"),
-        F.min(t).alias("FirstTransaction"),
-        F.max(t).alias("LastTransaction"),
+        F.min(TIME_COLUMN).alias("FirstTransaction"),
+        F.max(TIME_COLUMN).alias("LastTransaction"),
         F.count(F.lit(1)).alias("Frequency"),
         F.coalesce(F.sum(F.when(a > 0, a)), F.lit(0.0)).alias("Monetary"),
+    ]
+
+
+def customer_rollup(tx: DataFrame, approximate_median: bool = False, hot_rows: int = HOT_CUSTOMER_ROWS) -> DataFrame:
+    """One row per non-null customer holding every measure the features and RFM need.
+
+    `tx` is the typed transaction table (NaN amounts already null).
+    """
+    rows = tx.where(F.col(CUSTOMER_KEY).isNotNull()).select(
+        CUSTOMER_KEY, "BatchId", "ProductId", "ProductCategory", "ProviderId", "ChannelId", "Amount", "Value", "FraudResult",
+        F.col("TransactionId").isNotNull().alias("identified"), _time_of(tx).alias(TIME_COLUMN),
+    )
+    hot = hot_customers(rows, hot_rows)
+    usual = rows.where(~F.col(CUSTOMER_KEY).isin(hot)) if hot else rows
+    median = F.percentile_approx("Amount", 0.5, 10_000) if approximate_median else F.median("Amount")
+    rollup = usual.repartition(CUSTOMER_KEY).groupBy(CUSTOMER_KEY).agg(
+        *_measures(lambda c: F.size(F.collect_set(c)).cast("bigint")), median.alias("MedianAmount")
     )
+    if not hot:
+        return rollup
+    spread = rows.where(F.col(CUSTOMER_KEY).isin(hot))
+    medians = customer_medians(spread, approximate=approximate_median)
+    return rollup.unionByName(spread.groupBy(CUSTOMER_KEY).agg(*_measures(F.count_distinct)).join(medians, CUSTOMER_KEY, "left"))
 
 
 def customer_medians(tx: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
@@ -99,10 +127,8 @@ def _derived_features(rollup: DataFrame) -> list[Column]:
 
 def customer_features(tx: DataFrame, approximate_median: bool = False) -> DataFrame:
     """The 22 behavioural features of each non-null customer, in model order."""
-    rollup = customer_rollup(tx)
-    med = customer_medians(tx, approximate=approximate_median)
-    joined = rollup.drop("MedianAmount").join(med, CUSTOMER_KEY, "left")
-    return joined.select(F.col(CUSTOMER_KEY), *_derived_features(joined))
+    rollup = customer_rollup(tx, approximate_median)
+    return rollup.select(CUSTOMER_KEY, *_derived_features(rollup))
 
 
 def _with_snapshot(rollup: DataFrame, snapshot: Column | None, tx: DataFrame | None = None) -> DataFrame:
@@ -149,11 +175,8 @@ def rfm(tx: DataFrame, snapshot: Column | None = None) -> DataFrame:
 
 def customer_features_rfm(tx: DataFrame, snapshot: Column | None = None, approximate_median: bool = False) -> DataFrame:
     """The 22 features and Recency, Frequency, Monetary in one aggregate per customer."""
-    rollup = customer_rollup(tx)
-    with_snap = _with_snapshot(rollup, snapshot, tx)
-    med = customer_medians(tx, approximate=approximate_median)
-    joined = with_snap.drop("MedianAmount").join(med, CUSTOMER_KEY, "left")
-    return joined.select(F.col(CUSTOMER_KEY), *_derived_features(joined), *_rfm_columns())
+    rollup = _with_snapshot(customer_rollup(tx, approximate_median), snapshot, tx)
+    return rollup.select(CUSTOMER_KEY, *_derived_features(rollup), *_rfm_columns())
 
 
 def least_engaged_customers(tx: DataFrame) -> DataFrame:

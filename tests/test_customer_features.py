@@ -110,3 +110,15 @@ def test_skewed_customer_medians_are_exact_and_partition_independent(spark):
             by.setdefault(r["CustomerId"], []).append(a)
     for c, vals in by.items():
         assert got[c] == pytest.approx(float(np.median(vals))), c
+
+
+def test_customers_with_many_rows_get_the_same_measures(spark):
+    rows = typed(spark, AGGREGATION_ROWS)
+    assert by_key(features.customer_rollup(rows, hot_rows=2)) == by_key(features.customer_rollup(rows))
+    assert features.hot_customers(rows, 2) == ["M7"]
+
+
+def test_the_features_of_ordinary_customers_take_one_narrow_exchange(spark):
+    plan = features.customer_features(typed(spark, AGGREGATION_ROWS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Expand" not in plan
