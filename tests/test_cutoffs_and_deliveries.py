@@ -1,5 +1,6 @@
 from riskloom.operators import cutoffs, segment_count
 from riskloom.plans import jobs
+from tests.builders import transactions
 
 
 def test_scores_are_pooled_where_risk_falls(spark):
@@ -41,3 +42,8 @@ def test_three_clear_segments_fit_best_as_three(spark):
     assert sorted(study) == [2, 3, 4, 5, 6] and study[3].same_label == 1 and study[3].high_risk == 20
     assert max(study, key=lambda k: study[k].silhouette) == 3 and study[3].silhouette > 0.9
     assert all(study[k].cost >= study[k + 1].cost for k in (2, 3, 4, 5))
+
+
+def test_only_transactions_in_several_rows_are_compared(spark):
+    given = transactions(spark, [dict(TransactionId=t) for t in ("a", "b", "b", None, None)])
+    assert [r[0] for r in jobs.repeated_ids(given).collect()] == ["b"]
