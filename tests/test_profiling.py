@@ -1,5 +1,6 @@
 import pytest
 
+from riskloom.operators import profiling
 from riskloom.plans import catalog
 from riskloom.sql_statements import sql_text
 from tests.oracle import assert_same
@@ -84,3 +85,10 @@ def test_approx_customer_medians_rank_bound(spark, odd_dir):
         assert ranks, (cust, m)
         tol = max(1, 0.01 * n)
         assert min(abs(r - math.ceil(n / 2)) for r in ranks) <= tol
+
+
+def test_distinct_values_are_counted_without_rows_as_wide_as_all_columns(spark):
+    table = spark.createDataFrame([("a", "x"), ("b", "x"), (None, "x")], "one string, two string")
+    counts = profiling.cardinality(table)
+    assert {tuple(r) for r in counts.collect()} == {("one", 2), ("two", 1)}
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
