@@ -1,7 +1,8 @@
 """An exactly maintained customer feature table, updated batch by batch.
 
 Medians and distinct counts cannot be updated from running totals, so the store keeps a
-ledger of the typed transaction rows it has taken in, in buckets of customers. Applying a batch:
+ledger of the transactions it has taken in, with the columns that the features derive from, in buckets of
+customers. Applying a batch:
 
 1. writes the batch's rows to a new ledger folder of this attempt;
 2. computes the features of the batch's customers, from these rows and what applied batches
@@ -24,10 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.features import customer_features
-from riskloom.schema import CUSTOMER_FEATURES, CUSTOMER_KEY
+from riskloom.schema import AGGREGATION_INPUTS, CUSTOMER_FEATURES, CUSTOMER_KEY
 from riskloom.session import path_exists
 
 APPLIED_SCHEMA = "batch_id string, attempt string, turn long"
+# The typed time stands for its text.
+LEDGER_COLUMNS = [c for c in AGGREGATION_INPUTS if c != "TransactionStartTime"]
+# A batch with more customers has its features picked out after the aggregation, not its rows before.
+FEW_CUSTOMERS = 100_000
 
 
 def bucket_of(key: str, buckets: int):
@@ -63,10 +68,10 @@ class CustomerFeatureStore:
             return
         # Starts with a letter, so that no reader takes the folder's name for a number.
         attempt = f"a{uuid.uuid4().hex}"
-        rows = typed_batch.where(F.col(CUSTOMER_KEY).isNotNull()).withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
+        rows = typed_batch.select(LEDGER_COLUMNS).where(F.col(CUSTOMER_KEY).isNotNull()).withColumn("bucket", bucket_of(CUSTOMER_KEY, self.buckets))
         # Each bucket is written by up to `write_splits` tasks, so a hot customer's bucket is
         # not a single writer and the file count stays near buckets x splits.
-        split = F.pmod(F.xxhash64(*[F.col(c) for c in typed_batch.columns]), F.lit(self.write_splits))
+        split = F.pmod(F.xxhash64(*[F.col(c) for c in LEDGER_COLUMNS]), F.lit(self.write_splits))
         laid_out = rows.repartition(self.buckets * self.write_splits, "bucket", split)
         laid_out.write.partitionBy("bucket").parquet(posixpath.join(self.ledger_path, f"attempt={attempt}"))
 
@@ -75,9 +80,15 @@ class CustomerFeatureStore:
         taken_in = ledger.where(F.col("attempt") == attempt)
         touched = [r[0] for r in taken_in.select("bucket").distinct().collect()]
         earlier = ledger.where(F.col("bucket").isin(touched)).join(applied, "attempt", "left_semi")
-        earlier = earlier.join(taken_in.select(CUSTOMER_KEY).distinct(), CUSTOMER_KEY, "left_semi")
-        history = taken_in.unionByName(earlier).drop("attempt", "bucket")
-        customer_features(history).write.parquet(posixpath.join(self.table_path, f"attempt={attempt}"))
+        customers = taken_in.select(CUSTOMER_KEY).distinct().persist()
+        few = customers.count() <= FEW_CUSTOMERS
+        if few:
+            earlier = earlier.join(F.broadcast(customers), CUSTOMER_KEY, "left_semi")
+        found = customer_features(taken_in.unionByName(earlier).drop("attempt", "bucket"))
+        if not few:
+            found = found.join(customers, CUSTOMER_KEY, "left_semi")
+        found.write.parquet(posixpath.join(self.table_path, f"attempt={attempt}"))
+        customers.unpersist()
         self._mark_applied(str(batch_id), attempt, (last or 0) + 1)
 
     def table(self) -> DataFrame:

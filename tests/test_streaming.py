@@ -5,6 +5,7 @@ from riskloom.operators import features
 from riskloom.sources.transactions import load_transactions, read_transactions
 from riskloom.streaming import jobs as streams
 from riskloom.streaming.feature_store import CustomerFeatureStore
+from tests.builders import AGGREGATION_ROWS, typed
 
 
 def _rows(df):
@@ -95,3 +96,10 @@ def test_stream_scoring_equals_batch_scoring(spark, odd_dir, sf_small):
     streams.score_stream(spark, model, src, state, max_files_per_trigger=1, trigger={"once": True})
     stream = streams.score_stream(spark, model, src, state, max_files_per_trigger=1)
     assert _rows(stream.select(*batch.columns)) == _rows(batch)
+
+
+def test_the_ledger_keeps_only_what_features_derive_from(spark, tmp_path):
+    store = CustomerFeatureStore(spark, str(tmp_path), buckets=1, write_splits=1)
+    store.apply(typed(spark, AGGREGATION_ROWS), "one")
+    kept = set(spark.read.parquet(store.ledger_path).columns)
+    assert "BatchId" in kept and not kept & {"AccountId", "SubscriptionId", "TransactionStartTime"}
