@@ -40,3 +40,20 @@ def test_segment_profile_flags_one_riskiest_segment(spark, sf_small):
     assert bool(top.is_riskiest)
     tx = load_transactions(spark, f"{sf_small}/transactions.parquet")
     assert prof.CustomerCount.sum() == features.rfm(tx).where("Recency IS NOT NULL").count()
+
+
+def test_kmeans_rounds_read_points_in_their_own_form(spark, monkeypatch):
+    """Fits of kept input would decode every point again in each round."""
+    seen = []
+    usual = segmentation.KMeans.fit
+
+    def fit(self, points):
+        seen.append(points.storageLevel.useMemory)
+        return usual(self, points)
+
+    monkeypatch.setattr(segmentation.KMeans, "fit", fit)
+    rows = [(f"c{i}", float(i % 3), float(i), float(i % 7)) for i in range(30)]
+    points = segmentation.kmeans_points(spark.createDataFrame(rows, ["CustomerId", *segmentation.SCALED]))
+    best = segmentation.best_of_kmeans(points, starts=3)
+    assert seen == [False] * 3
+    assert best.summary.trainingCost > 0
