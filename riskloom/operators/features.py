@@ -20,6 +20,8 @@ from riskloom.schema import CUSTOMER_FEATURE_TYPES, CUSTOMER_FEATURES, CUSTOMER_
 
 # A customer with more rows is not aggregated in a single task.
 HOT_CUSTOMER_ROWS = 100_000
+# Rows of ordinary customers that one task aggregates; it sorts them in memory.
+ROWS_PER_TASK = 250_000
 
 
 def _time_of(df: DataFrame) -> Column:
@@ -31,9 +33,10 @@ def time_features(df: DataFrame) -> DataFrame:
     """Adds TransactionHour, TransactionDay, TransactionMonth, TransactionYear,
     TransactionDayOfWeek (Monday 0 .. Sunday 6) and IsWeekend of each row's UTC time.
     A row without a valid time gets null parts and IsWeekend 0."""
-    t = _time_of(df)
+    # A column of its own, so that the text is parsed once and not for each part.
+    t = F.col("_time")
     dow = F.weekday(t)
-    return df.withColumns(
+    return df.withColumn("_time", _time_of(df)).withColumns(
         {
             "TransactionHour": F.hour(t),
             "TransactionDay": F.dayofmonth(t),
@@ -42,13 +45,20 @@ def time_features(df: DataFrame) -> DataFrame:
             "TransactionDayOfWeek": dow,
             "IsWeekend": F.coalesce((dow >= 5).cast("int"), F.lit(0)),
         }
-    )
+    ).drop("_time")
 
 
 def hot_customers(rows: DataFrame, above: int) -> list[str]:
     """Customers with more than `above` rows: at most one for that many rows of the table."""
+    return _hot_and_others(rows, above)[0]
+
+
+def _hot_and_others(rows: DataFrame, above: int) -> tuple[list[str], int]:
+    """The hot customers, and how many rows the others have."""
     sizes = rows.groupBy(CUSTOMER_KEY).agg(F.count(F.lit(1)).alias("rows"))
-    return [r[0] for r in sizes.where(F.col("rows") > above).select(CUSTOMER_KEY).collect()]
+    hot = F.col("rows") > above
+    found = sizes.agg(F.collect_list(F.when(hot, F.col(CUSTOMER_KEY))), F.sum(F.when(~hot, F.col("rows")))).first()
+    return found[0], found[1] or 0
 
 
 def _measures(distinct: Callable[[str], Column]) -> list[Column]:
@@ -88,10 +98,12 @@ def customer_rollup(tx: DataFrame, approximate_median: bool = False, hot_rows: i
         CUSTOMER_KEY, "BatchId", "ProductId", "ProductCategory", "ProviderId", "ChannelId", "Amount", "Value", "FraudResult",
         F.col("TransactionId").isNotNull().alias("identified"), _time_of(tx).alias(TIME_COLUMN),
     )
-    hot = hot_customers(rows, hot_rows)
+    hot, others = _hot_and_others(rows, hot_rows)
     usual = rows.where(~F.col(CUSTOMER_KEY).isin(hot)) if hot else rows
     median = F.percentile_approx("Amount", 0.5, 10_000) if approximate_median else F.median("Amount")
-    rollup = usual.repartition(CUSTOMER_KEY).groupBy(CUSTOMER_KEY).agg(
+    # More rows make more tasks, not larger ones.
+    parts = max(-(-others // ROWS_PER_TASK), tx.sparkSession.sparkContext.defaultParallelism)
+    rollup = usual.repartition(parts, CUSTOMER_KEY).groupBy(CUSTOMER_KEY).agg(
         *_measures(lambda c: F.size(F.collect_set(c)).cast("bigint")), median.alias("MedianAmount")
     )
     if not hot:

@@ -122,3 +122,10 @@ def test_the_features_of_ordinary_customers_take_one_narrow_exchange(spark):
     plan = features.customer_features(typed(spark, AGGREGATION_ROWS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Expand" not in plan
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 1)
+    rows = typed(spark, [dict(CustomerId=f"c{i}") for i in range(23)])
+    plan = features.customer_features(rows)._jdf.queryExecution().executedPlan().toString()
+    assert ", 23), REPARTITION_BY_NUM" in plan

@@ -26,3 +26,9 @@ def test_rfm_match_sql(spark, sf_small, odd_dir):
 def test_least_engaged_order_and_values(spark, sf_small):
     out = features.least_engaged_customers(_tx(spark, sf_small))
     assert_same(out, sql_text("least_engaged_customers"), sf_small, ordered=True)
+
+
+def test_the_time_text_is_parsed_once_for_all_parts(spark):
+    raw = spark.createDataFrame([("2024-03-05T14:02:11Z",)], "TransactionStartTime string")
+    plan = features.time_features(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
