@@ -306,7 +306,8 @@ class DropConstantColumnsModel(Model, _Persist):
 class DropConstantColumns(Estimator, _Persist):
     """Learns the columns with at most one distinct non-null value (all-null counts) and drops them.
 
-    One aggregate of min and max per column decides it. Columns in `protectedCols` are never
+    Equal extremes decide it. Those of text columns are first taken over hashes, which is much cheaper; only text
+    columns with a single hash are compared by value. Columns in `protectedCols` are never
     dropped, so a later aggregation keeps its inputs on a table without, say, any fraud.
     """
 
@@ -327,8 +328,19 @@ class DropConstantColumns(Estimator, _Persist):
             c = F.col(f.name)
             return nan_to_null(c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c
 
-        row = df.agg(*[F.min(val(f)).eqNullSafe(F.max(val(f))).alias(f"c{i}") for i, f in enumerate(cands)]).first()
-        constant = [f.name for i, f in enumerate(cands) if row[f"c{i}"]] if cands else []
+        def hashed(f):
+            return F.when(F.col(f.name).isNotNull(), F.xxhash64(f.name)) if f.dataType == T.StringType() else val(f)
+
+        def single(fields, value):
+            if not fields:
+                return []
+            row = df.agg(*[F.min(value(f)).eqNullSafe(F.max(value(f))).alias(f"c{i}") for i, f in enumerate(fields)]).first()
+            return [f for i, f in enumerate(fields) if row[i]]
+
+        alike = single(cands, hashed)
+        texts = [f for f in alike if isinstance(f.dataType, T.StringType)]
+        same = {f.name for f in single(texts, val)}
+        constant = [f.name for f in alike if f not in texts or f.name in same]
         model = DropConstantColumnsModel()
         model._set(constantCols=constant)
         return model
