@@ -278,21 +278,21 @@ def _one_row_to_long(one: DataFrame, columns: Sequence[str], value_name: str) ->
 
 def _pair_stats(tx: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Co-moments of each pair over rows where both are present, and whether either side is
-    constant there (min = max), which makes the correlation undefined."""
+    constant there (min = max), which makes the correlation undefined. One row.
+
+    The pairs are grouped rows of a long table: an aggregate with a column for each measure of each pair is too
+    large for the JVM to compile."""
     cols = {c: nan_to_null(F.col(c).cast("double")) for pair in pairs for c in pair}
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = cols[a], cols[b]
-        both = y.isNotNull() & x.isNotNull()
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-            (
-                (F.min(F.when(both, x)) == F.max(F.when(both, x))) | (F.min(F.when(both, y)) == F.max(F.when(both, y)))
-            ).alias(f"const{i}"),
-        ]
-    return tx.agg(*aggs)
+    values = F.array(*[F.struct(F.lit(i).alias("pair"), cols[a].alias("y"), cols[b].alias("x")) for i, (a, b) in enumerate(pairs)])
+    measures = {
+        "sxy": F.regr_sxy("y", "x"),
+        "sxx": F.regr_sxx("y", "x"),
+        "syy": F.regr_syy("y", "x"),
+        "const": (F.min("x") == F.max("x")) | (F.min("y") == F.max("y")),
+    }
+    both = tx.select(F.inline(values)).where("x is not null and y is not null")
+    found = both.groupBy("pair").agg(*[m.alias(name) for name, m in measures.items()])
+    return found.agg(*[F.max(F.when(F.col("pair") == i, F.col(m))).alias(f"{m}{i}") for i in range(len(pairs)) for m in measures])
 
 
 def _corr_from(i: int) -> Column:

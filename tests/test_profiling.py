@@ -92,3 +92,10 @@ def test_distinct_values_are_counted_without_rows_as_wide_as_all_columns(spark):
     counts = profiling.cardinality(table)
     assert {tuple(r) for r in counts.collect()} == {("one", 2), ("two", 1)}
     assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_correlations_take_one_group_for_each_pair(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, None, 5.0)], "a double, b double, c double")
+    found = profiling.correlation_matrix(rows, ["a", "b", "c"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().lower().count("regr_sxy(") <= 1
+    assert {(r[0], r[1]): r[2] for r in found.collect() if r[2] is not None} == {(x, y): 1.0 for x in "ab" for y in "ab"}
