@@ -8,7 +8,7 @@ On reading, Spark would turn both kinds of empty field into null, so a quoted em
 is first read as a marker, drawn anew for each read, and then turned back into the empty string.
 
 As values may span lines, Spark reads each file in one task. `write_csv` therefore bounds the rows of
-a file, so that a large table is read in parallel.
+a file, so that a large table is read in parallel. For the same reason compressed files (`gzip`) are read as fast.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    df.write.mode("overwrite").options(**_COMMON, emptyValue='""', maxRecordsPerFile=rows_per_file).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> None:
+    df.write.mode("overwrite").options(**_COMMON, emptyValue='""', maxRecordsPerFile=rows_per_file, compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=TRANSACTION_SCHEMA) -> DataFrame:

@@ -40,3 +40,9 @@ def test_values_on_bin_edges_fall_into_the_bin_that_begins_there(spark):
     edges = histogram(ends, 60).select("series", F.col("lower").alias("value"))
     counts = [r["count"] for r in histogram(edges.unionByName(ends), 60).orderBy("bin").collect()]
     assert counts == [2] + [1] * 58 + [2]
+
+
+def test_the_exported_transactions_are_compressed(spark, sf_small):
+    from riskloom.plans import catalog
+
+    assert all(path.endswith(".csv.gz") for path in catalog.csv_roundtrip(spark, sf_small).inputFiles())
