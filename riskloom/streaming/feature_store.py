@@ -78,6 +78,12 @@ class CustomerFeatureStore:
         columns = T.StructType([*rows.schema.fields, T.StructField("attempt", T.StringType())])
         ledger = self.spark.read.schema(columns).parquet(self.ledger_path)
         taken_in = ledger.where(F.col("attempt") == attempt)
+        found_path = posixpath.join(self.table_path, f"attempt={attempt}")
+        if last is None:
+            # Nothing was taken in before, so that the batch holds all rows of its customers.
+            customer_features(taken_in.drop("attempt", "bucket")).write.parquet(found_path)
+            self._mark_applied(str(batch_id), attempt, 1)
+            return
         touched = [r[0] for r in taken_in.select("bucket").distinct().collect()]
         earlier = ledger.where(F.col("bucket").isin(touched)).join(applied, "attempt", "left_semi")
         customers = taken_in.select(CUSTOMER_KEY).distinct().persist()
@@ -87,9 +93,9 @@ class CustomerFeatureStore:
         found = customer_features(taken_in.unionByName(earlier).drop("attempt", "bucket"))
         if not few:
             found = found.join(customers, CUSTOMER_KEY, "left_semi")
-        found.write.parquet(posixpath.join(self.table_path, f"attempt={attempt}"))
+        found.write.parquet(found_path)
         customers.unpersist()
-        self._mark_applied(str(batch_id), attempt, (last or 0) + 1)
+        self._mark_applied(str(batch_id), attempt, last + 1)
 
     def table(self) -> DataFrame:
         """The current feature table: one row per customer taken in so far."""

@@ -3,6 +3,7 @@ import tempfile
 
 from riskloom.operators import features
 from riskloom.sources.transactions import load_transactions, read_transactions
+from riskloom.streaming import feature_store
 from riskloom.streaming import jobs as streams
 from riskloom.streaming.feature_store import CustomerFeatureStore
 from tests.builders import AGGREGATION_ROWS, typed
@@ -103,3 +104,19 @@ def test_the_ledger_keeps_only_what_features_derive_from(spark, tmp_path):
     store.apply(typed(spark, AGGREGATION_ROWS), "one")
     kept = set(spark.read.parquet(store.ledger_path).columns)
     assert "BatchId" in kept and not kept & {"AccountId", "SubscriptionId", "TransactionStartTime"}
+
+
+def test_the_first_batch_is_aggregated_without_a_join(spark, monkeypatch, tmp_path):
+    seen = []
+    usual = feature_store.customer_features
+
+    def customer_features(rows):
+        seen.append("Join" in rows._jdf.queryExecution().optimizedPlan().toString())
+        return usual(rows)
+
+    monkeypatch.setattr(feature_store, "customer_features", customer_features)
+    store = feature_store.CustomerFeatureStore(spark, str(tmp_path))
+    batch = typed(spark, AGGREGATION_ROWS)
+    store.apply(batch, "first")
+    store.apply(batch, "second")
+    assert seen == [False, True]
