@@ -57,3 +57,10 @@ def test_kmeans_rounds_read_points_in_their_own_form(spark, monkeypatch):
     best = segmentation.best_of_kmeans(points, starts=3)
     assert seen == [False] * 3
     assert best.summary.trainingCost > 0
+
+
+def test_labels_read_the_segments_from_a_kept_copy(spark):
+    rows = [(f"c{i}", i % 9, 1 + i % 5, float(i)) for i in range(30)]
+    labelled = segmentation.label_segments(spark.createDataFrame(rows, "CustomerId string, Recency long, Frequency long, Monetary double"), starts=1)
+    assert "Join" not in labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert labelled.where("is_high_risk = 1").select("Cluster").distinct().count() == 1
