@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.scalars import parse_time, whole_days
 from riskloom.operators.profiling import histogram
+from riskloom.plans import catalog
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.tables import read_table
 from riskloom.sources.transactions import read_transactions
@@ -42,7 +43,6 @@ def test_values_on_bin_edges_fall_into_the_bin_that_begins_there(spark):
     assert counts == [2] + [1] * 58 + [2]
 
 
-def test_the_exported_transactions_are_compressed(spark, sf_small):
-    from riskloom.plans import catalog
-
-    assert all(path.endswith(".csv.gz") for path in catalog.csv_roundtrip(spark, sf_small).inputFiles())
+def test_the_exported_transactions_are_compressed(spark, tmp_path):
+    transactions(spark, AGGREGATION_ROWS).write.parquet(str(tmp_path / "transactions.parquet"))
+    assert all(path.endswith(".csv.gz") for path in catalog.csv_roundtrip(spark, str(tmp_path)).inputFiles())
