@@ -34,6 +34,10 @@ SKETCH_SHINGLES = 6
 # Rounds that link each bucket's texts through a few of them, before what is left is searched by rare shingles.
 ROUNDS = 3
 PARITY_BITS = 512
+# Bits in one of Spark's bitmaps, and how many are spent on finding the texts to compare: 8 MB at most.
+BITMAP_BITS = 32_768
+FILTER_BITS_PER_ROW = 32
+MAX_FILTER_BITS = 2**26
 
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -202,6 +206,21 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def _likely_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `texts` that are in `wanted` (doc_id, text_key), and a few others.
+
+    Each wanted row sets one bit of a broadcast bitmap, which has at most MAX_FILTER_BITS. The more rows are wanted
+    beyond that, the more others stay; no wanted row is lost.
+    """
+    bits = max(min(wanted.count() * FILTER_BITS_PER_ROW, MAX_FILTER_BITS), 1)
+    bit = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(bits))
+    part, place = F.floor(bit / BITMAP_BITS).alias("part"), bit % BITMAP_BITS
+    bitmaps = wanted.groupBy(part).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("part", part).join(F.broadcast(bitmaps), "part")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(texts.columns)
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Group documents whose texts are equal or at least 0.8 similar, directly or by a chain.
 
@@ -231,9 +250,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = stored(members.join(shared.select("sketch"), "sketch"))
     # Written first, so that Spark knows its size and moves the texts only if it is large.
     wanted = stored(distinct.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_key", "node"))
-    same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
+    # Most texts are copies or resemble no other, so they are left out before the join moves them.
+    likely = _likely_among(texts, wanted)
+    same_row = likely["doc_id"].eqNullSafe(wanted["doc_id"]) & (likely["text_key"] == wanted["text_key"])
     shingles = stored(
-        texts.join(wanted, same_row)
+        likely.join(wanted, same_row)
         .select("node", F.lower("text").alias("text"))
         .mapInArrow(_shingles, "node binary, shingles binary, size long, parity array<long>")
         .dropDuplicates(["node"])

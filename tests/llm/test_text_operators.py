@@ -119,6 +119,19 @@ def test_short_texts_that_differ_by_one_word_are_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in classes} == {**{i: i // 2 * 2 for i in range(120)}, 200: 200, 201: 200, 202: 202, 203: 203}
 
 
+def test_few_texts_beside_the_wanted_ones_are_moved(spark, monkeypatch):
+    texts = _documents(spark, [(i if i % 7 else None, f"text {i}") for i in range(3000)])
+    texts = texts.select("doc_id", "text", near_duplicates.text_key(texts["text"]).alias("text_key"))
+    wanted = texts.where("endswith(text, '5')").drop("text")
+    every = {r.text_key for r in wanted.collect()}
+    kept = near_duplicates._likely_among(texts, wanted).collect()
+    assert every <= {r.text_key for r in kept} and len(every) == 300 and len(kept) < 450
+    # About one in 32 of the others stays. A full bitmap leaves nothing out, and nothing is kept when nothing is wanted.
+    monkeypatch.setattr(near_duplicates, "MAX_FILTER_BITS", 1)
+    assert near_duplicates._likely_among(texts, wanted).count() == 3000
+    assert near_duplicates._likely_among(texts, wanted.where("false")).count() == 0
+
+
 def test_benchmark_passages_are_found_inside_documents(spark):
     items = [" ".join(_words(50 + i, 12 + 5 * i)) for i in range(8)]
     rows = [(i, " ".join(_words(200 + i, 80)) + " " + items[i].title() + ", " + " ".join(_words(300 + i, 40))) for i in range(8)]
