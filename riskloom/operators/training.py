@@ -26,9 +26,10 @@ from riskloom.operators.preprocessing import MedianImputer, StandardScaler, _Per
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import CUSTOMER_KEY, LABEL, MODEL_FEATURES
 
-# Rows in one partition while a model is trained. The learners run a job for every step, so a small table
-# split into many tiny tasks would spend its time on starting them.
+# Rows in one partition while a model is trained, at most and at least. The learners run a job for every step, so all
+# cores should share each step, but a small table split into many tiny tasks would spend its time on starting them.
 ROWS_PER_TRAINING_PARTITION = 100_000
+LEAST_ROWS_PER_TRAINING_PARTITION = 10_000
 MODEL_ORDER = ["LogisticRegression", "RandomForest", "BoostedTrees"]
 
 
@@ -156,12 +157,18 @@ def labelled_split(labelled: DataFrame, seed: int = 42, exclude: Sequence[str] =
     return stratified_split(rows, LABEL, CUSTOMER_KEY, 0.2, seed)
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """As many partitions as the cores work off in full turns, unless they would get too few rows."""
+    turns = -(-rows // (ROWS_PER_TRAINING_PARTITION * cores))
+    return max(min(turns * cores, rows // LEAST_ROWS_PER_TRAINING_PARTITION), 1)
+
+
 def weighted_training_rows(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """Labelled rows with both class weights, dealt by customer over as many partitions as they fill."""
     weights = class_weights(rows, label).drop("customers")
-    parts = -(-rows.count() // ROWS_PER_TRAINING_PARTITION)
+    parts = training_partitions(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
     # Two rows of weights, one for each label.
-    return rows.join(F.broadcast(weights), label).repartition(max(parts, 1), CUSTOMER_KEY)
+    return rows.join(F.broadcast(weights), label).repartition(parts, CUSTOMER_KEY)
 
 
 def _fit(train: DataFrame, name: str, version: str | None = None) -> PipelineModel:

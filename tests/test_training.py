@@ -56,3 +56,7 @@ def test_save_and_reload_score_identically(spark, sf_mid, tmp_path):
     before = {r[0]: r[1] for r in training.score(model, rows).select(CUSTOMER_KEY, "risk_probability").collect()}
     after = {r[0]: r[1] for r in training.score(PipelineModel.load(path), rows).select(CUSTOMER_KEY, "risk_probability").collect()}
     assert before == after
+
+
+def test_every_core_takes_an_equal_part_in_training():
+    assert [training.training_partitions(rows, 12) for rows in (0, 4_800, 48_000, 480_000, 2_880_000)] == [1, 1, 4, 12, 36]
