@@ -60,3 +60,14 @@ def test_save_and_reload_score_identically(spark, sf_mid, tmp_path):
 
 def test_every_core_takes_an_equal_part_in_training():
     assert [training.training_partitions(rows, 12) for rows in (0, 4_800, 48_000, 480_000, 2_880_000)] == [1, 1, 4, 12, 36]
+
+
+def test_medians_are_learned_once_for_all_candidates(spark, sf_small, monkeypatch):
+    learned = []
+    learn = training.MedianImputer._fit
+    monkeypatch.setattr(training.MedianImputer, "_fit", lambda self, df: learned.append(1) or learn(self, df))
+    split = training.labelled_split(read_table(spark, sf_small, "labelled_customers"))
+    models = training.fit_all(split, ["LogisticRegression", "RandomForest"])
+    assert len(learned) == 1
+    imputers = [m.stages[0] for m in models.values()]
+    assert [i.getInputCols() for i in imputers] == [MODEL_FEATURES] * 2
